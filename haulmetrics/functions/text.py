@@ -59,12 +59,16 @@ def not_nano(package="package", keep_null: bool = True, substring: bool = False)
     return F.coalesce(~test, F.lit(False))
 
 
-def title_case(x, null_as: str | None = None) -> Column:
-    """Trimmed text with the first letter upper-case and the rest lower-case."""
+def title_case(x, null_as: str | None = None, blank_as_null: bool = True) -> Column:
+    """Trimmed text with the first letter upper-case and the rest lower-case.
+
+    ``null_as`` replaces NULL (and blank text, unless ``blank_as_null`` is off).
+    """
     t = F.trim(c(x))
     out = F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
     if null_as is not None:
-        out = F.when(t.isNull() | (t == ""), F.lit(null_as)).otherwise(out)
+        missing = (t.isNull() | (t == "")) if blank_as_null else t.isNull()
+        out = F.when(missing, F.lit(null_as)).otherwise(out)
     return out
 
 
