@@ -316,9 +316,8 @@ def route_weekly(orders: DataFrame, routes: DataFrame, customers: DataFrame,
     top = (recent.groupBy("label").agg(count_if(done()).alias("n"))
            .withColumn("r", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("label"))))
            .filter(F.col("r") <= k).select("label"))
-    spark = orders.sparkSession
-    spine = top.crossJoin(spark.createDataFrame(
-        [(first + dt.timedelta(weeks=w),) for w in range(weeks)], "week date"))
+    spine = top.select("label", F.explode(F.sequence(
+        F.lit(first), F.lit(monday), F.expr("INTERVAL 7 DAYS"))).alias("week"))
     g = (o.join(top, "label", "left_semi").groupBy("label", week_start("day").alias("week"))
          .agg(F.count("*").alias("placed"), count_if(done()).alias("completed")))
     j = spine.join(g, ["label", "week"], "left").na.fill(0, ["placed", "completed"])
