@@ -245,7 +245,12 @@ def unique_demand_chains(orders: DataFrame, customers: DataFrame, radius_km: flo
     the previous local day, and both pickup and drop points lie within
     ``radius_km`` of it.
     """
-    s = rebooking_candidates(orders, customers, quick_cancel_seconds)
+    return unique_demand_chains_from(rebooking_candidates(orders, customers, quick_cancel_seconds),
+                                     radius_km)
+
+
+def unique_demand_chains_from(s: DataFrame, radius_km: float = 0.1) -> DataFrame:
+    """Chains over already filtered rebooking candidates (see ``rebooking_candidates``)."""
     cols = ["state", "day", "pickup_lat", "pickup_lon", "drop_lat", "drop_lon"]
     s = neighbour(s, "customer_id", "day", ["created", "external_id"], cols, "previous", "p_")
     dup = (F.col("p_day").isNotNull() & (F.col("p_state") != COMPLETED)
