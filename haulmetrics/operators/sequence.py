@@ -44,7 +44,9 @@ def neighbour(df: DataFrame, entity: str, bucket: str, order: Sequence[str],
               .withColumn("__edge", (F.row_number().over(w) == 1) if fwd else
                           (F.row_number().over(w.orderBy(*[F.col(c).desc() for c in order])) == 1))
     pick = F.max_by if fwd else F.min_by
-    summary = (df.filter(F.col(entity).isNotNull())
+    # summarise the already (entity, bucket)-partitioned rows, so both branches
+    # share one exchange of the input
+    summary = (inner.filter(F.col(entity).isNotNull())
                .groupBy(entity, bucket)
                .agg(pick(payload, key).alias("__end")))
     ws = Window.partitionBy(entity).orderBy(bucket)
