@@ -77,6 +77,24 @@ def join_exists_flag(df: DataFrame, other: DataFrame, key: str, flag: str) -> Da
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
+def group_mode(df: DataFrame, key: Sequence[str], value: str, name: str = "mode") -> DataFrame:
+    """Most frequent ``value`` per ``key`` (ties: smallest value), one row per key.
+
+    Counts per (key, value) first, so the ranking window sees one row per
+    distinct value of a key, not every input row.
+    """
+    counts = df.groupBy(*key, value).agg(F.count("*").alias("__n"))
+    best = latest_per_key(counts, key, [F.col("__n").desc(), F.col(value)])
+    return best.select(*key, F.col(value).alias(name))
+
+
+def ordered_concat(value: str, order: str, sep: str = ",") -> Column:
+    """Values of a group joined in ``order`` (an aggregate expression)."""
+    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"),
+                                                                         F.col(value).alias("v")))),
+                                    lambda x: x["v"].cast("string")), sep)
+
+
 def share_of_total(df: DataFrame, value: str, by: Sequence[str], name: str = "share") -> DataFrame:
     """Percent of the per-``by`` total of ``value`` (NULL when the total is 0)."""
     total = F.sum(value).over(Window.partitionBy(*by)) if by else F.sum(value).over(Window.partitionBy())

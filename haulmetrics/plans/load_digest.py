@@ -308,3 +308,99 @@ def run_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness_check(Sources(spark, data_dir).load_orders)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the history and what is computed from it, built from
+# the per-feed statements of ``plans.partload``.
+
+def daily_history_sql(report_day=REPORT_DAY) -> str:
+    d = f"DATE '{as_date(report_day)}'"
+    return f"""
+WITH r AS ({pl.DAILY_REVENUE_SQL}), dm AS ({pl.DAILY_DEMAND_SQL}), u AS ({pl.UTILISATION_SQL}),
+t AS ({pl.ORDERS_PER_TRIP_SQL}), rt AS ({pl.RETURN_TRIPS_SQL}), ud AS ({pl.UNIQUE_DEMAND_SQL}),
+days AS (SELECT day FROM r UNION SELECT day FROM dm UNION SELECT day FROM u UNION SELECT day FROM t
+         UNION SELECT day FROM rt UNION SELECT day FROM ud),
+spine AS (SELECT unnest(generate_series((SELECT min(day) FROM days WHERE day <= {d}), {d},
+                                        INTERVAL 1 DAY))::DATE AS day)
+SELECT spine.day, r.orders, r.net, r.gross, dm.placed, dm.completed, dm.est_revenue,
+  u.weight_kg, u.capacity_kg, t.orders AS trip_orders, t.trips, rt.batches, rt.returns,
+  ud.unique_demand, ud.unique_fulfilled
+FROM spine LEFT JOIN r ON r.day = spine.day LEFT JOIN dm ON dm.day = spine.day
+  LEFT JOIN u ON u.day = spine.day LEFT JOIN t ON t.day = spine.day
+  LEFT JOIN rt ON rt.day = spine.day LEFT JOIN ud ON ud.day = spine.day
+"""
+
+
+def pooled_comparison_sql(report_day=REPORT_DAY) -> str:
+    windows = ", ".join(f"('{n}', DATE '{a}', DATE '{b}', {str(c).lower()})"
+                        for n, a, b, c in comparison_windows(report_day))
+    complete = " AND ".join(f"{f} IS NOT NULL" for f in REQUIRED)
+    points = ", ".join(f"'{m}'" for m in POINT_METRICS)
+    return f"""
+WITH history AS ({daily_history_sql(report_day)}),
+h AS (SELECT *, {complete} AS ok FROM history),
+w AS (SELECT * FROM (VALUES {windows}) t(w, a, b, c)),
+x AS (SELECT w.w, w.c, h.* FROM w JOIN h ON h.day BETWEEN w.a AND w.b WHERE NOT w.c OR h.ok),
+s AS (SELECT w, any_value(c) AS c, count(*) AS n, sum(orders) AS orders, sum(net) AS net,
+        sum(coalesce(gross, net)) AS gross, sum(unique_demand) AS udem,
+        sum(completed) AS comp, sum(placed) AS placed, sum(unique_fulfilled) AS uf,
+        sum(est_revenue) AS est, sum(weight_kg) AS wkg, sum(capacity_kg) AS cap,
+        sum(trip_orders) AS tor, sum(trips) AS trips, sum(returns) AS ret, sum(batches) AS bat
+      FROM x GROUP BY w),
+v AS (SELECT w, 'orders' AS metric, CASE WHEN c THEN orders / n ELSE orders END AS v FROM s
+  UNION ALL SELECT w, 'netrev', CASE WHEN c THEN net / n ELSE net END FROM s
+  UNION ALL SELECT w, 'grossrev', CASE WHEN c THEN gross / n ELSE gross END FROM s
+  UNION ALL SELECT w, 'udem', CASE WHEN c THEN udem / n ELSE udem END FROM s
+  UNION ALL SELECT w, 'ff', 100.0 * comp / nullif(placed, 0) FROM s
+  UNION ALL SELECT w, 'uff', 100.0 * uf / nullif(udem, 0) FROM s
+  UNION ALL SELECT w, 'aov', est / nullif(comp, 0) FROM s
+  UNION ALL SELECT w, 'util', 100.0 * wkg / nullif(cap, 0) FROM s
+  UNION ALL SELECT w, 'opt', tor / nullif(trips, 0) FROM s
+  UNION ALL SELECT w, 'ret', 100.0 * ret / nullif(bat, 0) FROM s),
+m AS (SELECT unnest(['orders', 'netrev', 'grossrev', 'udem', 'ff', 'uff', 'aov', 'util', 'opt', 'ret']) AS metric),
+p AS (SELECT m.metric, max(v) FILTER (WHERE w = 'day') AS day, max(v) FILTER (WHERE w = 'day_lw') AS day_lw,
+        max(v) FILTER (WHERE w = 'day_avg3') AS day_avg3, max(v) FILTER (WHERE w = 'day_avg6') AS day_avg6,
+        max(v) FILTER (WHERE w = 'mtd') AS mtd, max(v) FILTER (WHERE w = 'mtd_lm') AS mtd_lm
+      FROM m LEFT JOIN v ON v.metric = m.metric GROUP BY 1)
+SELECT *, CASE WHEN metric IN ({points}) THEN day - day_lw
+          ELSE 100.0 * (day - day_lw) / nullif(day_lw, 0) END AS delta_day,
+  CASE WHEN metric IN ({points}) THEN mtd - mtd_lm
+       ELSE 100.0 * (mtd - mtd_lm) / nullif(mtd_lm, 0) END AS delta_mtd
+FROM p
+"""
+
+
+def change_bands_sql(report_day=REPORT_DAY) -> str:
+    points = ", ".join(f"'{m}'" for m in POINT_METRICS)
+    return f"""
+WITH p AS ({pooled_comparison_sql(report_day)}),
+c AS (SELECT metric, 'day' AS comparison, delta_day AS change FROM p
+      UNION ALL SELECT metric, 'mtd', delta_mtd FROM p)
+SELECT metric, comparison, change,
+  CASE WHEN change IS NULL THEN NULL
+       WHEN change > CASE WHEN metric IN ({points}) THEN 1 ELSE 2 END THEN 'good'
+       WHEN change < -CASE WHEN metric IN ({points}) THEN 1 ELSE 2 END THEN 'critical'
+       ELSE 'neutral' END AS band
+FROM c
+"""
+
+
+def completeness_sql(report_day=REPORT_DAY) -> str:
+    d = f"DATE '{as_date(report_day)}'"
+    return f"""
+WITH h AS ({daily_history_sql(report_day)}),
+days AS (SELECT unnest(generate_series({d} - 29, {d}, INTERVAL 1 DAY))::DATE AS day),
+j AS (SELECT days.day, {", ".join(f"h.{f}::DOUBLE AS {f}" for f in REQUIRED)}
+      FROM days LEFT JOIN h ON h.day = days.day)
+{" UNION ALL ".join(f"SELECT day, '{f}' AS field FROM j WHERE {f} IS NULL" for f in REQUIRED)}
+"""
+
+
+def freshness_sql(report_day=REPORT_DAY) -> str:
+    d = as_date(report_day)
+    return f"""
+SELECT DATE '{d}' AS report_day, max(created + INTERVAL 330 MINUTE) AS newest,
+  coalesce(max(created + INTERVAL 330 MINUTE) >= TIMESTAMP '{d} 23:00:00', false) AS fresh
+FROM load_orders
+"""

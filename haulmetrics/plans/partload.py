@@ -20,8 +20,8 @@ from haulmetrics.functions.text import is_eq, norm, title_case
 from haulmetrics.functions.time import (as_date, epoch_micros, fractional_minutes,
                                         fractional_seconds, local_day, local_range, month_start,
                                         to_local, week_start)
-from haulmetrics.operators.relational import (count_if, join_exists_flag, latest_per_key, pct,
-                                              ratio, top_k_with_other)
+from haulmetrics.operators.relational import (count_if, group_mode, join_exists_flag, latest_per_key,
+                                              pct, ratio, top_k_with_other)
 from haulmetrics.operators.sequence import chain_groups, neighbour
 from haulmetrics.operators.spatial import near_pairs
 from haulmetrics.sources.tables import Sources
@@ -520,21 +520,94 @@ def reorder_after_cancel(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .withColumn("recovery_rate", pct("completed_reorder", "cancelling"))
 
 
-def allocation_latency(orders: DataFrame, batch_orders: DataFrame) -> DataFrame:
-    """Minutes from order creation to its first and to its final batch assignment."""
-    first = batch_orders.groupBy("order_id").agg(
-        F.min("created").alias("first_at"),
-        F.max_by("created", F.struct("updated", "batch_id")).alias("final_at"))
-    j = orders.select("order_id", "created").join(first, "order_id")
-    j = j.withColumn("first_m", fractional_minutes("created", "first_at")) \
-         .withColumn("final_m", fractional_minutes("created", "final_at")) \
-         .withColumn("month", month_start(to_local("created")))
+def allocation_latency(orders: DataFrame, batch_orders: DataFrame, clock: str = "raw",
+                       batches: DataFrame | None = None, anchor_hour: int = 8) -> DataFrame:
+    """Minutes from order creation to its first and to its final batch assignment.
+
+    ``clock="raw"``: every order with an assignment; minutes from creation,
+    zeros and negatives kept.
+
+    ``clock="slot_anchored"``: completed orders only, on a three-branch clock
+    tied to the local pickup-slot date: an assignment at or before 08:00 on
+    the slot date counts 0; for an order created on its slot date, minutes
+    from creation; otherwise minutes from 08:00 on the slot date, floored at
+    0. When the final assignment's vehicle is the first one's, the final
+    time is the first time (needs ``batches`` for the vehicles).
+    """
+    if clock not in ("raw", "slot_anchored"):
+        raise ValueError(clock)
+    firsts = batch_orders.groupBy("order_id").agg(
+        F.min_by(F.struct("created", "batch_id"), F.struct("created", "batch_id")).alias("f"),
+        F.max_by(F.struct("created", "batch_id"), F.struct("updated", "batch_id")).alias("l"))
+    firsts = firsts.select("order_id", F.col("f.created").alias("first_at"),
+                           F.col("f.batch_id").alias("first_batch"),
+                           F.col("l.created").alias("final_at"), F.col("l.batch_id").alias("final_batch"))
+    o = orders.select("order_id", "created", "state", "slot_start")
+    if clock == "slot_anchored":
+        o = o.filter(done())
+    j = o.join(firsts, "order_id").withColumn("month", month_start(to_local("created")))
+    if clock == "raw":
+        j = j.withColumn("first_m", fractional_minutes("created", "first_at")) \
+             .withColumn("final_m", fractional_minutes("created", "final_at"))
+    else:
+        if batches is not None:
+            veh = batches.select("batch_id", "vehicle_id")
+            j = (j.join(veh.withColumnRenamed("batch_id", "first_batch")
+                        .withColumnRenamed("vehicle_id", "first_vehicle"), "first_batch", "left")
+                 .join(veh.withColumnRenamed("batch_id", "final_batch")
+                       .withColumnRenamed("vehicle_id", "final_vehicle"), "final_batch", "left"))
+            same = F.col("first_vehicle").isNotNull() & (F.col("first_vehicle") == F.col("final_vehicle"))
+            j = j.withColumn("final_at", F.when(same, F.col("first_at")).otherwise(F.col("final_at")))
+        slot_day = local_day("slot_start")
+        anchor = F.make_timestamp_ntz(F.year(slot_day), F.month(slot_day), F.dayofmonth(slot_day),
+                                      F.lit(anchor_hour), F.lit(0), F.lit(0))
+        same_day = local_day("created") == slot_day
+
+        def anchored(at: str) -> Column:
+            local_at = to_local(at)
+            from_anchor = (epoch_micros(local_at) - epoch_micros(anchor)) / F.lit(60_000_000.0)
+            return (F.when(local_at <= anchor, F.lit(0.0))
+                    .when(same_day, fractional_minutes("created", at))
+                    .otherwise(F.greatest(from_anchor, F.lit(0.0))))
+        j = j.filter(F.col("slot_start").isNotNull()) \
+             .withColumn("first_m", anchored("first_at")).withColumn("final_m", anchored("final_at"))
     return j.groupBy("month").agg(
         F.count("*").alias("orders"),
         F.percentile("first_m", 0.5).alias("p50_first"), F.percentile("first_m", 0.8).alias("p80_first"),
         F.percentile("final_m", 0.5).alias("p50_final"), F.percentile("final_m", 0.8).alias("p80_final"))
 
 
+def route_utilisation(orders: DataFrame, batch_orders: DataFrame, batches: DataFrame,
+                      vehicles: DataFrame, routes: DataFrame, customers: DataFrame,
+                      report_day=REPORT_DAY, days: int = 7) -> DataFrame:
+    """Batch utilisation and orders per trip per route over the last ``days`` days.
+
+    A batch belongs to its dominant route: the route most of its orders take
+    (ties: the smaller route label). Batches are dated by their pickup day as
+    in ``utilisation``.
+    """
+    d = as_date(report_day)
+    kept = latest_batch_row(batch_orders).filter(F.col("status") == 3).select("order_id", "batch_id")
+    o = external_orders(orders.filter(done()).select(
+        "order_id", "customer_id", "route_id", "slot_start", "staff_grams", "customer_grams"), customers)
+    ob = o.join(kept, "order_id").join(route_labels(routes), "route_id", "left")
+    dominant = group_mode(ob.filter(F.col("label").isNotNull()), ["batch_id"], "label", "label")
+    per_batch = ob.groupBy("batch_id").agg(F.max(local_day("slot_start")).alias("day"),
+                                           F.sum(order_weight_kg()).alias("weight"),
+                                           F.count_distinct("order_id").alias("size"))
+    good = (batches.filter((F.col("status") == 2) & (F.col("job_status") == 6))
+            .select("batch_id", "vehicle_id")
+            .join(vehicles.filter(F.col("capacity_kg").isNotNull()).select("vehicle_id", "capacity_kg"),
+                  "vehicle_id"))
+    j = (per_batch.filter(F.col("day").between(F.lit(d - dt.timedelta(days=days - 1)), F.lit(d)))
+         .join(good, "batch_id").join(dominant, "batch_id"))
+    g = j.groupBy("label").agg(F.count("*").alias("trips"), F.sum("size").cast("long").alias("orders"),
+                               F.sum("weight").cast("long").alias("weight_kg"),
+                               F.sum("capacity_kg").cast("long").alias("capacity_kg"))
+    return g.withColumn("orders_per_trip", ratio("orders", "trips")) \
+            .withColumn("utilisation", ratio("weight_kg", "capacity_kg"))
+
+
 def margin_and_revisions(orders: DataFrame, fares: DataFrame) -> DataFrame:
     """Realised revenue from the revised fare else the quote, and the share due to revisions.
 
@@ -668,6 +741,17 @@ def run_allocation_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation_latency(s.load_orders, s.batch_orders)
 
 
+def run_allocation_latency_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return allocation_latency(s.load_orders, s.batch_orders, "slot_anchored", s.load_batches)
+
+
+def run_route_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return route_utilisation(s.load_orders, s.batch_orders, s.load_batches, s.load_vehicles,
+                             s.load_routes, s.load_customers)
+
+
 def run_margin_and_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Sources(spark, data_dir)
     return margin_and_revisions(s.load_orders, s.load_fares)

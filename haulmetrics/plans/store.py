@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,20 +177,32 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stage_families(spark: SparkSession, tables, stage_dir: str, first_month=None,
-                   families: Mapping[str, Callable] = FAMILIES) -> tuple[DataFrame, list[str]]:
+                   families: Mapping[str, Callable] = FAMILIES,
+                   parallel: int = 4) -> tuple[DataFrame, list[str]]:
     """Compute and write each family to its own staging folder, then assemble the store.
 
-    A family whose job fails is logged and left out; its metrics are absent
-    rather than NULL. Reading the staged Parquet back cuts the lineage, so
-    the assembly does not recompute the families.
+    Families are independent Spark jobs, submitted ``parallel`` at a time so
+    small families do not wait on each other. A family whose job fails is
+    logged and left out; its metrics are absent rather than NULL. Reading
+    the staged Parquet back cuts the lineage, so the assembly does not
+    recompute the families.
     """
-    parts, failed = [], []
-    for name, build in families.items():
+    def stage(item):
+        name, build = item
         path = f"{stage_dir}/{name}"
         try:
             build(tables).write.mode("overwrite").parquet(path)
-            parts.append(family_long(name, spark.read.parquet(path)))
+            return name, path, None
         except Exception as exc:  # one family's failure must not stop the run
+            return name, path, exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(stage, families.items()))
+    parts, failed = [], []
+    for name, path, exc in results:
+        if exc is None:
+            parts.append(family_long(name, spark.read.parquet(path)))
+        else:
             log.error("family %s failed: %s", name, exc)
             failed.append(name)
     if not parts:

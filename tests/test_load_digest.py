@@ -6,7 +6,6 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from haulmetrics.plans import load_digest as ld
 from haulmetrics.sources import Sources
@@ -146,3 +145,20 @@ def test_change_band_edges(spark):
     assert got == {("ff", "day"): "neutral", ("ff", "mtd"): "critical",
                    ("orders", "day"): "neutral", ("orders", "mtd"): "good",
                    ("uff", "day"): None, ("uff", "mtd"): "good"}
+
+
+@pytest.mark.parametrize("name", ["history", "pooled", "bands", "completeness", "freshness"])
+def test_history_queries_match_reference_sql(spark, sf01, name):
+    from tests.oracle import assert_matches
+    s = Sources(spark, sf01)
+    hist = ld.full_history(s)
+    cases = {
+        "history": (hist, ld.daily_history_sql(), ["day"]),
+        "pooled": (ld.pooled_comparison(hist), ld.pooled_comparison_sql(), ["metric"]),
+        "bands": (ld.change_bands(ld.pooled_comparison(hist)), ld.change_bands_sql(), ["metric", "comparison"]),
+        "completeness": (ld.completeness_check(hist), ld.completeness_sql(), ["day", "field"]),
+        "freshness": (ld.freshness_check(s.load_orders), ld.freshness_sql(), ["report_day"]),
+    }
+    df, sql, keys = cases[name]
+    n = assert_matches(df, sf01, sql, keys)
+    assert n > 0 or name == "completeness"
