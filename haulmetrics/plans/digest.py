@@ -21,7 +21,8 @@ from haulmetrics.functions.time import as_date, local_range, to_local
 from haulmetrics.operators.periods import Windows
 from haulmetrics.operators.relational import SEGMENTS, count_if, pct, ratio, segments
 from haulmetrics.plans import moving as mv
-from haulmetrics.sources.sinks import overwrite_partitions
+from haulmetrics.session import table_path
+from haulmetrics.sources.sinks import write_version
 from haulmetrics.sources.tables import Sources
 
 REPORT_DATE = "2026-03-18"
@@ -471,12 +472,15 @@ def first_order_funnel(leads: DataFrame, orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 def run_daily_digest(spark: SparkSession, data_dir: str, report_date=REPORT_DATE) -> DataFrame:
-    """Compute the digest and write it as the report date's partition (a rerun replaces it)."""
+    """Compute the digest and publish it as the report date's partition.
+
+    Each run adds a new version of ``report_date=<R>``; readers take the
+    newest, so a rerun for the same date supersedes the earlier rows.
+    """
     s = Sources(spark, data_dir)
     d = daily_digest(s.move_leads, s.move_orders, s.crew_actions, report_date)
-    stored = overwrite_partitions(d.withColumn("report_date", F.lit(as_date(report_date))),
-                                  "move_daily_digest", ["report_date"])
-    return stored.filter(F.col("report_date") == F.lit(as_date(report_date))).drop("report_date")
+    base = f"{table_path(spark, 'move_daily_digest')}/report_date={as_date(report_date)}"
+    return write_version(d, base)
 
 
 def _digest(spark, data_dir, report_date=REPORT_DATE):

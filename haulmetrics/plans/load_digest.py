@@ -21,6 +21,7 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StructField, Stru
 from haulmetrics.functions.time import as_date, ntz_literal, to_local
 from haulmetrics.plans import partload as pl
 from haulmetrics.session import table_path
+from haulmetrics.sources.sinks import read_latest, write_version
 from haulmetrics.sources.tables import Sources
 
 REPORT_DAY = "2026-03-18"
@@ -158,35 +159,29 @@ def daily_history_job(spark: SparkSession, sources, history_path: str, report_da
                       strict: bool = True) -> DataFrame:
     """Incremental daily history run.
 
-    Reads the stored history (empty at first), re-reads each feed over its
-    refresh range, merges feed by feed and writes the history back. The merge
-    replaces days rather than adding to them, so a rerun after a stop never
-    double counts. With ``strict``, the run fails when the orders are not
-    fresh on the report day or the report day lacks a required field.
+    Reads the newest stored version of the history (empty at first),
+    re-reads each feed over its refresh range, merges feed by feed and
+    publishes the merged history as a new version. The merge replaces days
+    rather than adding to them, so a rerun after a stop never double counts.
+    With ``strict``, the run fails when the orders are not fresh on the
+    report day or the report day lacks a required field.
     """
     d = as_date(report_day)
-    scratch = f"{history_path}__scratch/{uuid.uuid4().hex}"
     if strict:
         fresh = freshness_check(sources.load_orders, d).first()
         if not fresh["fresh"]:
             raise StaleDataError(f"orders only loaded up to {fresh['newest']}")
-    try:
-        stored = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-        stored.write.mode("overwrite").parquet(f"{scratch}/stored")
-        stored = spark.read.parquet(f"{scratch}/stored")
-    except Exception:  # no history stored yet
+    stored = read_latest(spark, history_path, HISTORY_SCHEMA)
+    if stored is None:
         stored = spark.createDataFrame([], HISTORY_SCHEMA)
     plan = refresh_plan(stored, d, None)
     merged = with_day_spine(history_merge(stored, limited_feeds(sources, plan, d)), d)
-    merged.write.mode("overwrite").parquet(f"{scratch}/merged")
-    merged = spark.read.parquet(f"{scratch}/merged")
-    merged.write.mode("overwrite").parquet(history_path)
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
     if strict:
-        missing = completeness_check(history, d, days=1).collect()
+        merged = write_version(merged, f"{history_path}__candidates")
+        missing = completeness_check(merged, d, days=1).collect()
         if missing:
             raise StaleDataError(f"{d} lacks {sorted(r['field'] for r in missing)}")
-    return history
+    return write_version(merged, history_path)
 
 
 def full_history(sources, report_day=REPORT_DAY) -> DataFrame:

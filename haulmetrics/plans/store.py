@@ -24,6 +24,7 @@ from pyspark.sql.types import (ArrayType, DateType, DoubleType, LongType, String
 from haulmetrics.functions.time import as_date
 from haulmetrics.plans import moving as mv
 from haulmetrics.session import table_path
+from haulmetrics.sources.sinks import append_rows, read_latest, write_version
 from haulmetrics.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -169,11 +170,11 @@ def audit_row(written: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored metric store, or an empty one when nothing is stored yet."""
-    try:
-        return spark.read.schema(STORE_SCHEMA).parquet(path).select("month", "metric", "value")
-    except Exception:  # the path does not exist yet: an empty store
+    """The newest stored version of the metric store, or an empty store."""
+    stored = read_latest(spark, path, STORE_SCHEMA)
+    if stored is None:
         return spark.createDataFrame([], STORE_SCHEMA)
+    return stored.select("month", "metric", "value")
 
 
 def stage_families(spark: SparkSession, tables, stage_dir: str, first_month=None,
@@ -191,7 +192,7 @@ def stage_families(spark: SparkSession, tables, stage_dir: str, first_month=None
         name, build = item
         path = f"{stage_dir}/{name}"
         try:
-            build(tables).write.mode("overwrite").parquet(path)
+            build(tables).write.mode("errorifexists").parquet(path)
             return name, path, None
         except Exception as exc:  # one family's failure must not stop the run
             return name, path, exc
@@ -214,16 +215,17 @@ def monthly_report_job(spark: SparkSession, tables, store_path: str, log_path: s
                        first_month=None, run_at: dt.datetime | None = None) -> DataFrame:
     """Monthly run: compute, drift-check against the stored store, upsert, audit.
 
-    Writes only the months that change: the open (latest) month and months
-    not yet stored, as month partitions under ``store_path``. Returns the
-    store after the run.
+    The stored store is the newest version under ``store_path``; the run
+    publishes a new version in which closed months keep their stored rows and
+    only the open (latest) month and months not yet stored take the new
+    values. Returns the store after the run.
     """
     stage_dir = f"{store_path}__staging/{uuid.uuid4().hex}"
     new, failed = stage_families(spark, tables, stage_dir, first_month)
     new = _materialise(new, f"{stage_dir}/_assembled")
-    stored = _materialise(read_store(spark, store_path), f"{stage_dir}/_stored")
-    alerts = drift_check(new, stored)
-    written = write_upsert(spark, store_path, stored, new, f"{stage_dir}/_changed")
+    stored = read_store(spark, store_path)
+    alerts = _materialise(drift_check(new, stored), f"{stage_dir}/_alerts")
+    written = upsert_store(spark, store_path, stored, new, f"{stage_dir}/_changed")
     if written is None:
         return stored
     at = run_at or dt.datetime.now()
@@ -231,19 +233,17 @@ def monthly_report_job(spark: SparkSession, tables, store_path: str, log_path: s
         F.lit(at).cast("timestamp_ntz").alias("run_at"), "rows_written", "alert_count",
         "alerted_metrics", "status",
         F.array(*[F.lit(f) for f in failed]).cast("array<string>").alias("failed_families"))
-    audit.write.mode("append").parquet(log_path)
+    append_rows(audit, log_path)
     return read_store(spark, store_path)
 
 
-def write_upsert(spark: SparkSession, store_path: str, stored: DataFrame, new: DataFrame,
+def upsert_store(spark: SparkSession, store_path: str, stored: DataFrame, new: DataFrame,
                  scratch: str) -> DataFrame | None:
-    """Apply ``locked_upsert`` to the store at ``store_path``, rewriting only the
-    month partitions that change (the open month and months not yet stored).
+    """Publish ``locked_upsert(stored, new, open month)`` as a new version of the store.
 
-    ``stored`` must already be cut from its files (read back from a copy),
-    since the same folder is overwritten. Returns the written rows, or None
-    when ``new`` is empty. Running it again with the same inputs writes the
-    same rows, so the store is unchanged.
+    Returns the rows this run changed (the open month and months not stored
+    before), or None when ``new`` is empty. Running it again with the same
+    inputs publishes the same rows.
     """
     open_month = new.agg(F.max("month")).first()[0]
     if open_month is None:
@@ -252,13 +252,13 @@ def write_upsert(spark: SparkSession, store_path: str, stored: DataFrame, new: D
     changed = new.join(stored_months, "month", "left_anti").unionByName(
         new.filter(F.col("month") == F.lit(open_month))).dropDuplicates(["month", "metric"])
     written = _materialise(changed.select("month", "metric", "value"), scratch)
-    (written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(store_path))
+    write_version(locked_upsert(stored, new, open_month), store_path, ("month",))
     return written
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write to a fresh scratch folder and read back, cutting the lineage."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

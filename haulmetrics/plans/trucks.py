@@ -158,8 +158,9 @@ def metrics_pack(demand: DataFrame) -> DataFrame:
     """Stage the distance map, write every pack output, return the scorecard.
 
     The staged map is written first; fulfilment, unique fulfilment and
-    revenue read their bands from it. Each output overwrites its table, so a
-    rerun over unchanged input leaves them identical.
+    revenue read their bands from it. Each output is published as a new
+    version of its table, so a rerun over unchanged input yields identical
+    current tables.
     """
     staged = stage_replace(distance_map(demand), "truck_distance_map")
     stage_replace(fulfilment(demand, staged), "truck_fulfilment")

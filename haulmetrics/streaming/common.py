@@ -1,4 +1,4 @@
-"""Shared streaming helpers: sources, batch-keyed sinks and run-to-completion."""
+"""Shared streaming helpers: sources and run-to-completion (batch sinks are in ``sources.sinks``)."""
 
 from __future__ import annotations
 
@@ -28,17 +28,6 @@ def stream_table(spark: SparkSession, location: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows under ``batch_id=<n>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def read_batches(spark: SparkSession, path: str, up_to: int | None = None) -> DataFrame:
-    """All rows written by ``write_batch`` (with their ``batch_id``), optionally up to a batch."""
-    df = spark.read.parquet(path)
-    return df if up_to is None else df.filter(df["batch_id"] <= up_to)
-
-
 def await_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with ``trigger(availableNow=True)`` to finish."""
     query.awaitTermination()

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulmetrics.functions.text import norm
-from haulmetrics.streaming.common import read_batches, await_available, stream_table, write_batch
+from haulmetrics.sources.sinks import read_batches, write_batch
+from haulmetrics.streaming.common import await_available, stream_table
 from haulmetrics.streaming.runs import fresh_run
 
 COLUMNS = ("action_id", "order_id", "action", "acted_at", "lat", "lon", "received", "valid")
@@ -40,6 +41,7 @@ def start_ingest(actions: DataFrame, table: str, checkpoint: str, available_now:
 
 
 def read_clean_actions(spark: SparkSession, table: str) -> DataFrame:
+    """The clean action table: one finished attempt of every micro-batch."""
     return read_batches(spark, table).select(*COLUMNS)
 
 

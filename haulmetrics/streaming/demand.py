@@ -3,8 +3,8 @@
 Orders are filtered against the (static) internal accounts with a
 stream-static anti-join and aggregated per local day in the state store.
 Days are never closed: in update mode each micro-batch carries the full
-current totals of the days it touched, and those day partitions of the
-result table are replaced.
+current totals of the days it touched and writes them as that batch's rows;
+the current result holds, per day, the row of the newest batch.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulmetrics.functions.time import local_day
-from haulmetrics.operators.relational import count_if
+from haulmetrics.operators.relational import count_if, latest_per_key
 from haulmetrics.plans.partload import done, internal_ids
+from haulmetrics.sources.sinks import read_batches, write_batch
 from haulmetrics.sources.tables import Sources
 from haulmetrics.streaming.common import await_available, stream_table
 from haulmetrics.streaming.runs import fresh_run
@@ -34,19 +35,18 @@ def start_daily_demand(orders: DataFrame, customers: DataFrame, table: str, chec
     totals = daily_totals(orders, customers).select(
         "day", "placed", "completed", (F.col("est_minor") / 100.0).alias("est_revenue"))
 
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(table))
-
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert))
+              .foreachBatch(lambda df, bid: write_batch(df, table, bid)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_daily_demand(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("day", "placed", "completed", "est_revenue")
+    """Each day's totals from the newest batch that touched the day."""
+    rows = read_batches(spark, table)
+    return latest_per_key(rows, ["day"], [F.col("batch_id").desc()]).select(
+        "day", "placed", "completed", "est_revenue")
 
 
 def run_daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:

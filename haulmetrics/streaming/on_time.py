@@ -7,9 +7,10 @@ whether it is 60+ minutes late. ``max`` over (time, flag) structs does this
 exactly and ignores retried copies, so no de-duplication state is needed.
 
 Each micro-batch receives the orders whose aggregate changed; their months
-are recomputed from all scored orders of those months and replace the
-month rows of the result table. The first batch computes every month, so
-months whose moves never got an action still appear (all unset).
+are recomputed from all scored orders of those months and written as that
+batch's month rows. The current result holds, per month, the row of the
+newest batch that wrote it. The first batch computes every month, so months
+whose moves never got an action still appear (all unset).
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from haulmetrics.functions.time import epoch_seconds, month_start
 from haulmetrics.operators.relational import count_if, latest_per_key, pct, ratio
 from haulmetrics.plans.moving import completed_moves
 from haulmetrics.sources.tables import Sources
-from haulmetrics.streaming.common import read_batches, await_available, stream_table, write_batch
+from haulmetrics.sources.sinks import read_batches, write_batch
+from haulmetrics.streaming.common import await_available, stream_table
 from haulmetrics.streaming.runs import fresh_run
 
 RESULT_COLUMNS = ("month", "completed", "on_time", "unset", "delayed", "late_60", "on_time_pct",
@@ -72,9 +74,7 @@ def _apply(spark: SparkSession, scored: DataFrame, table: str):
             months = scored.select("month").distinct()
         else:
             months = updated.join(scored, "order_id").select("month").distinct()
-        res = month_results(scored.join(months, "month", "left_semi"), current)
-        (res.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(result_path))
+        write_batch(month_results(scored.join(months, "month", "left_semi"), current), result_path, batch_id)
     return apply
 
 
@@ -91,7 +91,9 @@ def start_on_time(actions: DataFrame, orders: DataFrame, table: str, checkpoint:
 
 
 def read_on_time(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/result").select(*RESULT_COLUMNS)
+    """Each month's row from the newest batch that recomputed it."""
+    rows = read_batches(spark, f"{table}/result")
+    return latest_per_key(rows, ["month"], [F.col("batch_id").desc()]).select(*RESULT_COLUMNS)
 
 
 def run_on_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:

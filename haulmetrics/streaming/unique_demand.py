@@ -11,8 +11,9 @@ business customer can hold a large share of all orders:
 Each micro-batch recomputes the chains of the customers it touched from all
 their orders so far, with the day-bucketed (skew-safe) chain operators, and
 rebuilds the daily counts from each customer's most recent chains. A replay
-of batch n rewrites exactly the batch-n folders from batches up to n, so
-restarts never double count.
+of batch n writes a new attempt of the batch-n outputs from batches up to n,
+and readers take one finished attempt per batch, so restarts never double
+count.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from haulmetrics.operators.relational import count_if
 from haulmetrics.plans.partload import rebooking_candidates, unique_demand_chains_from
 from haulmetrics.sources.tables import Sources
-from haulmetrics.streaming.common import read_batches, await_available, stream_table, write_batch
+from haulmetrics.sources.sinks import read_batches, write_batch
+from haulmetrics.streaming.common import await_available, stream_table
 from haulmetrics.streaming.runs import fresh_run
 
 
@@ -42,7 +44,7 @@ def _apply(spark: SparkSession, customers: DataFrame, table: str):
         current = chains.withColumn("__last", latest).filter(F.col("batch_id") == F.col("__last"))
         daily = current.groupBy("day").agg(F.count("*").alias("unique_demand"),
                                            count_if(F.col("fulfilled")).alias("unique_fulfilled"))
-        daily.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
+        write_batch(daily, result_path, batch_id)
     return apply
 
 
@@ -57,7 +59,7 @@ def start_unique_demand(orders: DataFrame, customers: DataFrame, table: str, che
 
 def read_unique_demand(spark: SparkSession, table: str) -> DataFrame:
     """The daily counts after the latest completed batch."""
-    res = spark.read.parquet(f"{table}/result")
+    res = read_batches(spark, f"{table}/result")
     last = res.agg(F.max("batch_id")).first()[0]
     return res.filter(F.col("batch_id") == last).select("day", "unique_demand", "unique_fulfilled")
 
