@@ -20,6 +20,7 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StructField, Stru
 
 from haulmetrics.functions.time import as_date, ntz_literal, to_local
 from haulmetrics.plans import partload as pl
+from haulmetrics.plans.quality import require_valid_sources
 from haulmetrics.session import table_path
 from haulmetrics.sources.sinks import read_latest, write_version
 from haulmetrics.sources.tables import Sources
@@ -285,6 +286,8 @@ def change_bands(comparison: DataFrame, point_edge: float = 1.0, pct_edge: float
 
 def run_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental job into a new history table and return the history."""
+    require_valid_sources(spark, data_dir, ("load_orders", "load_fares", "batch_orders", "load_batches",
+                                            "load_vehicles", "load_routes", "load_customers"))
     path = table_path(spark, f"load_daily_history/run-{uuid.uuid4().hex}")
     return daily_history_job(spark, Sources(spark, data_dir), path, REPORT_DAY)
 

@@ -79,9 +79,10 @@ def source_schema_check(spark: SparkSession, data_dir: str,
     return out
 
 
-def require_valid_sources(spark: SparkSession, data_dir: str) -> None:
-    """Stop dependent jobs when any source finding exists."""
-    findings = source_schema_check(spark, data_dir).limit(20).collect()
+def require_valid_sources(spark: SparkSession, data_dir: str,
+                          tables: Iterable[str] = SOURCE_TABLES) -> None:
+    """Stop dependent jobs when any source finding exists (raises ``SourceSchemaError``)."""
+    findings = source_schema_check(spark, data_dir, tables).limit(20).collect()
     if findings:
         raise SourceSchemaError("; ".join(f"{r.table_name}.{r.column_name}: {r.problem}" for r in findings))
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import (ArrayType, DateType, DoubleType, LongType, String
 
 from haulmetrics.functions.time import as_date
 from haulmetrics.plans import moving as mv
+from haulmetrics.plans.quality import require_valid_sources
 from haulmetrics.session import table_path
 from haulmetrics.sources.sinks import append_rows, read_latest, write_version
 from haulmetrics.sources.tables import Sources
@@ -265,7 +266,8 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 def run_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monthly job into a new, empty store and return the store."""
+    """Validate the sources, run the monthly job into a new, empty store and return the store."""
+    require_valid_sources(spark, data_dir, ("move_leads", "move_orders", "move_tickets", "crew_actions"))
     run = uuid.uuid4().hex
     store = table_path(spark, f"move_metric_store/run-{run}")
     return monthly_report_job(spark, Sources(spark, data_dir), store,

@@ -14,6 +14,7 @@ from haulmetrics.functions.geo import haversine_km
 from haulmetrics.functions.time import LOCAL_OFFSET_SECONDS, epoch_seconds, month_start
 from haulmetrics.operators.relational import count_if, ratio
 from haulmetrics.operators.sequence import neighbour
+from haulmetrics.plans.quality import require_valid_sources
 from haulmetrics.sources.sinks import stage_replace
 from haulmetrics.sources.tables import Sources
 
@@ -201,6 +202,7 @@ def run_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_metrics_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    require_valid_sources(spark, data_dir, ("truck_demand",))
     return metrics_pack(Sources(spark, data_dir).truck_demand)
 
 
