@@ -551,6 +551,99 @@ def fares(orders: DataFrame, period: Period = MONTH) -> DataFrame:
     return u.groupBy(*keys).agg(*[F.max(c).alias(c) for c in u.columns if c not in keys])
 
 
+# ---------------------------------------------------------------- wallet and edit events
+
+# Service types and excluded package ids that disqualify a vendor configuration
+# from the withdrawal population (labour-only work).
+WALLET_EXCLUDED_SERVICES = ("Labour", "Helper")
+WALLET_EXCLUDED_PACKAGES = (34, 35, 36)
+
+
+def wallet(withdrawals: DataFrame, recharges: DataFrame, owners: DataFrame, vendors: DataFrame,
+           configs: DataFrame, period: Period = MONTH) -> DataFrame:
+    """Vendor wallet withdrawal and recharge failure rates, counts per vendor and median amounts.
+
+    Inputs: ``withdrawals`` (id, owner_id, created, amount, status with
+    'Failure' failing), ``recharges`` (id, owner_id, created, amount, status
+    with 2 failing, flow), ``owners`` (owner_id, vendor_id), ``vendors``
+    (vendor_id: the known moving vendors), ``configs`` (owner_id,
+    service_types array<string>, excluded_package_ids array<int>).
+    Withdrawals count for owners of a known vendor with some configuration
+    that serves neither labour-only service and excludes none of the
+    labour-only packages; NULL array elements are ignored. Recharges count
+    for flow 'VendorWalletRecharge'. Both sides are dated by their own time
+    and aligned on the period.
+    """
+    keys = list(period.keys)
+    svc = F.array(*[F.lit(x) for x in WALLET_EXCLUDED_SERVICES])
+    pkg = F.array(*[F.lit(x) for x in WALLET_EXCLUDED_PACKAGES])
+    eligible = configs.filter(
+        ~F.coalesce(F.arrays_overlap(F.array_compact("service_types"), svc), F.lit(False))
+        & ~F.coalesce(F.arrays_overlap(F.array_compact("excluded_package_ids"), pkg), F.lit(False))
+    ).select("owner_id").distinct()
+    known = owners.join(vendors.select("vendor_id").distinct(), "vendor_id", "left_semi") \
+                  .select("owner_id").distinct()
+    w = (withdrawals.join(known, "owner_id", "left_semi").join(eligible, "owner_id", "left_semi")
+         .dropDuplicates(["id"]))
+    w = _assigned(w, period, "created").groupBy(*keys).agg(
+        F.count("*").alias("withdrawals"), count_if(F.col("status") == "Failure").alias("w_fail"),
+        F.count_distinct("owner_id").alias("w_owners"),
+        F.percentile(F.col("amount").cast("double"), 0.5).alias("p50_withdrawal_amount"))
+    r = recharges.filter(F.col("flow") == "VendorWalletRecharge").join(
+        owners.select("owner_id").distinct(), "owner_id", "left_semi").dropDuplicates(["id"])
+    r = _assigned(r, period, "created").groupBy(*keys).agg(
+        F.count("*").alias("recharges"), count_if(F.col("status") == 2).alias("r_fail"),
+        F.count_distinct("owner_id").alias("r_owners"),
+        F.percentile(F.col("amount").cast("double"), 0.5).alias("p50_recharge_amount"))
+    j = w.join(r, keys, "full")
+    return j.select(*keys, pct("w_fail", "withdrawals").alias("withdrawal_failure_pct"),
+                    ratio("withdrawals", "w_owners").alias("withdrawals_per_vendor"),
+                    "p50_withdrawal_amount",
+                    pct("r_fail", "recharges").alias("recharge_failure_pct"),
+                    ratio("recharges", "r_owners").alias("recharges_per_vendor"),
+                    "p50_recharge_amount")
+
+
+EDIT_CATEGORIES = ("Locations", "ShiftingTime", "Items", "AddOns")
+CUSTOMER_SOURCES = ("customer_app_webview", "customer")
+LATE_PHASES = ("after_shifting_started", "after_pickup_completed")
+
+
+def edits_from_events(orders: DataFrame, modifications: DataFrame, period: Period = MONTH) -> DataFrame:
+    """Order-edit measures from raw modification events instead of the mart's flags.
+
+    ``modifications``: (order_id, category, source, phase). Base: completed,
+    non-labour-only moves by creation period. Events are pre-aggregated per
+    order before the join, so an order with many events never multiplies the
+    base rows. An event not from the customer marks a support edit; late
+    edits are events after shifting started, as a share of all events.
+    """
+    keys = list(period.keys)
+    base = _assigned(orders.filter(is_eq("status", "completed") & not_nano(keep_null=True))
+                     .select("order_id", "created"), period, "created")
+    cat, src = F.col("category"), F.col("source")
+    ev = modifications.filter(cat.isin(*EDIT_CATEGORIES)).groupBy("order_id").agg(
+        F.count("*").alias("events"),
+        F.max(~src.isin(*CUSTOMER_SOURCES)).alias("support"),
+        *[F.max(cat == c).alias(f"c_{c}") for c in EDIT_CATEGORIES],
+        count_if(F.col("phase").isin(*LATE_PHASES)).alias("late"))
+    j = base.join(ev, "order_id", "left")
+    g = j.groupBy(*keys).agg(
+        F.count("*").alias("orders"), count_if(F.col("events") > 0).alias("edited"),
+        F.sum(F.coalesce("events", F.lit(0))).cast("long").alias("edits"),
+        count_if(F.col("support")).alias("support"),
+        *[count_if(F.col(f"c_{c}")).alias(f"n_{c}") for c in EDIT_CATEGORIES],
+        F.sum(F.coalesce("late", F.lit(0))).alias("late"))
+    return g.select(*keys, "orders", "edits", pct("edited", "orders").alias("pct_edited"),
+                    pct("support", "orders").alias("pct_support"),
+                    pct("n_Locations", "orders").alias("pct_location"),
+                    pct("n_Items", "orders").alias("pct_items"),
+                    pct("n_AddOns", "orders").alias("pct_addons"),
+                    pct("n_ShiftingTime", "orders").alias("pct_slot"),
+                    ratio("edits", "orders").alias("edits_per_order"),
+                    pct("late", "edits").alias("pct_late_edits"))
+
+
 # ---------------------------------------------------------------- runners over a data folder
 
 def run_leads_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

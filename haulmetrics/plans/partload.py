@@ -1059,3 +1059,137 @@ SELECT month, count(*) AS orders, quantile_cont(f, 0.5) AS p50_first, quantile_c
   quantile_cont(l, 0.5) AS p50_final, quantile_cont(l, 0.8) AS p80_final
 FROM j GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- batching and service levels
+
+def batching_opportunity(orders: DataFrame, batch_orders: DataFrame,
+                         combos: DataFrame | None = None) -> DataFrame:
+    """Monthly batching rates of completed orders, by local pickup date (slot end + 5:30).
+
+    From the tables alone: ``actual_clubbed`` (completed orders whose latest
+    batch carries two or more completed orders) and ``opportunity`` (completed
+    orders sharing route and pickup date with another completed order: pure
+    demand overlap). With ``combos`` — suggested combinations as rows
+    (combo_id, order_ids comma-separated, inserted) — each order is locked to
+    its largest, then newest, suggestion and the engine measures follow:
+    ``engine_clubbable`` (another member of its combo also completed),
+    ``clubbed`` (engine-clubbable and actually clubbed), ``gap`` (engine-
+    clubbable but not clubbed). Rates are percentages of completed orders
+    (``current_club_pct`` and ``gap_pct`` of engine-clubbable ones).
+    """
+    comp = orders.filter(done()).select("order_id", "route_id",
+                                        local_day("slot_end").alias("pickup_date"))
+    comp = comp.filter(F.col("pickup_date").isNotNull())
+    latest = latest_batch_row(batch_orders).select("order_id", "batch_id")
+    in_batch = comp.join(latest, "order_id", "left")
+    sizes = in_batch.filter(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
+        F.count("*").alias("batch_completed"))
+    # demand overlap per (route, date) as an aggregate joined back: partial
+    # aggregation keeps a busy route-day from landing whole in one task
+    overlap = comp.groupBy("route_id", "pickup_date").agg(F.count("*").alias("same_route_day"))
+    per = (in_batch.join(sizes, "batch_id", "left").join(overlap, ["route_id", "pickup_date"], "left")
+           .withColumn("actual", F.coalesce(F.col("batch_completed") >= 2, F.lit(False)))
+           .withColumn("opportunity", F.coalesce(F.col("same_route_day") >= 2, F.lit(False))))
+    aggs = [F.count("*").alias("completed"), count_if(F.col("actual")).alias("actual_clubbed"),
+            count_if(F.col("opportunity")).alias("opportunity")]
+    if combos is not None:
+        members = combos.select("combo_id", "inserted",
+                                F.explode(F.split("order_ids", r"\s*,\s*")).alias("member")) \
+                        .withColumn("order_id", F.col("member").cast("long"))
+        sizes_c = members.groupBy("combo_id").agg(F.count("*").alias("combo_size"))
+        best = latest_per_key(members.join(sizes_c, "combo_id"), ["order_id"],
+                              [F.col("combo_size").desc(), F.col("inserted").desc(), F.col("combo_id")])
+        done_members = members.join(comp.select("order_id"), "order_id").groupBy("combo_id") \
+                              .agg(F.count("*").alias("done_members"))
+        lock = best.select("order_id", "combo_id").join(done_members, "combo_id", "left")
+        per = per.join(lock, "order_id", "left").withColumn(
+            "engine", F.coalesce(F.col("done_members") >= 2, F.lit(False)))
+        aggs += [count_if(F.col("engine")).alias("engine_clubbable"),
+                 count_if(F.col("engine") & F.col("actual")).alias("clubbed"),
+                 count_if(F.col("engine") & ~F.col("actual")).alias("gap")]
+    g = per.groupBy(month_start("pickup_date").alias("month")).agg(*aggs)
+    g = g.withColumn("actual_club_pct", pct("actual_clubbed", "completed")) \
+         .withColumn("opportunity_pct", pct("opportunity", "completed")) \
+         .withColumn("gap_pct_actual", F.col("opportunity_pct") - F.col("actual_club_pct"))
+    if combos is not None:
+        g = g.withColumn("potential_pct", pct("engine_clubbable", "completed")) \
+             .withColumn("realized_pct", pct("clubbed", "completed")) \
+             .withColumn("current_club_pct", pct("clubbed", "engine_clubbable")) \
+             .withColumn("gap_pct", pct("gap", "engine_clubbable"))
+    return g
+
+
+def batch_size_distribution(orders: DataFrame, batch_orders: DataFrame) -> DataFrame:
+    """Trips by number of orders batched (latest row per order; cancelled orders left out)."""
+    kept = orders.filter(~F.coalesce(F.col("state") == CANCELLED, F.lit(False))).select("order_id")
+    sizes = latest_batch_row(batch_orders).join(kept, "order_id").groupBy("batch_id").agg(
+        F.count_distinct("order_id").alias("orders_batched"))
+    g = sizes.groupBy("orders_batched").agg(F.count("*").alias("trips"))
+    return g.withColumn("share", pct(F.col("trips"), F.sum("trips").over(Window.partitionBy())))
+
+
+MATCH_CLASSES = ("full_match", "partial_match", "no_match", "no_suggestion", "no_batch")
+
+
+def batch_match(orders: DataFrame, batch_orders: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Compare each completed order's actual batch with its top two suggested combinations.
+
+    ``suggestions``: (order_id, rank, order_ids) with the order's ranked
+    suggested combinations (comma-separated order ids); ranks 1 and 2 are
+    used. Batch membership counts every order of the batch, cancelled ones
+    included. Classes: full (equal sets), partial (two or more shared
+    orders), none, no suggestion, no batch. Monthly by local pickup date.
+    """
+    comp = orders.filter(done()).select("order_id", local_day("slot_end").alias("pickup_date"))
+    latest = latest_batch_row(batch_orders).select("order_id", "batch_id")
+    members = latest.groupBy("batch_id").agg(F.array_sort(F.collect_set("order_id")).alias("batch_set"))
+    o = comp.join(latest, "order_id", "left").join(members, "batch_id", "left")
+    sug = (suggestions.filter(F.col("rank") <= 2)
+           .select("order_id", F.array_sort(F.array_distinct(F.transform(
+               F.split("order_ids", r"\s*,\s*"), lambda x: x.cast("long")))).alias("s"))
+           .groupBy("order_id").agg(F.collect_list("s").alias("sets")))
+    o = o.join(sug, "order_id", "left")
+    shared = F.transform(F.coalesce("sets", F.array()), lambda s: F.size(F.array_intersect(s, F.col("batch_set"))))
+    full = F.exists(F.coalesce("sets", F.array()), lambda s: s == F.col("batch_set"))
+    cls = (F.when(F.col("batch_id").isNull(), "no_batch")
+           .when(F.col("sets").isNull(), "no_suggestion")
+           .when(full, "full_match")
+           .when(F.array_max(shared) >= 2, "partial_match")
+           .otherwise("no_match"))
+    g = o.withColumn("class", cls).groupBy(month_start("pickup_date").alias("month")).agg(
+        F.count("*").alias("completed"), *[count_if(F.col("class") == c).alias(c) for c in MATCH_CLASSES])
+    return g.withColumn("match_pct", pct(F.col("full_match") + F.col("partial_match"), F.col("completed")))
+
+
+def sla_compliance(orders: DataFrame, milestones: DataFrame, buffer_minutes: int = 60) -> DataFrame:
+    """On-time pickup, on-time drop and both, over completed orders with a drop time.
+
+    ``milestones``: (order_id, reached_pickup_at, reached_drop_at,
+    estimated_delivery_at), all UTC; repeated rows per order keep the latest
+    drop time. Pickup is on time by slot end plus ``buffer_minutes``
+    (``pickup_pct_no_buffer`` without it); drop by the estimate. Monthly by
+    local creation month.
+    """
+    m = milestones.groupBy("order_id").agg(
+        F.max_by(F.struct("reached_pickup_at", "reached_drop_at", "estimated_delivery_at"),
+                 F.col("reached_drop_at")).alias("x"))
+    j = (orders.filter(done()).select("order_id", "created", "slot_end").join(m, "order_id")
+         .filter(F.col("x.reached_drop_at").isNotNull()))
+    buffer = F.expr(f"INTERVAL {int(buffer_minutes)} MINUTES")
+    pick = F.coalesce(F.col("x.reached_pickup_at") <= F.col("slot_end") + buffer, F.lit(False))
+    pick0 = F.coalesce(F.col("x.reached_pickup_at") <= F.col("slot_end"), F.lit(False))
+    drop = F.coalesce(F.col("x.reached_drop_at") <= F.col("x.estimated_delivery_at"), F.lit(False))
+    g = j.groupBy(month_start(to_local("created")).alias("month")).agg(
+        F.count("*").alias("orders"), count_if(pick).alias("pickup_on_time"),
+        count_if(pick0).alias("pickup_on_time_no_buffer"), count_if(drop).alias("drop_on_time"),
+        count_if(pick & drop).alias("both_on_time"))
+    return g.select("month", "orders", pct("pickup_on_time", "orders").alias("pickup_pct"),
+                    pct("pickup_on_time_no_buffer", "orders").alias("pickup_pct_no_buffer"),
+                    pct("drop_on_time", "orders").alias("drop_pct"),
+                    pct("both_on_time", "orders").alias("both_pct"))
+
+
+def run_batching_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return batching_opportunity(s.load_orders, s.batch_orders)

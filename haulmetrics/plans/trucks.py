@@ -171,6 +171,20 @@ def metrics_pack(demand: DataFrame) -> DataFrame:
     return stage_replace(scorecard(demand), "truck_scorecard")
 
 
+def active_partners(partner_days: DataFrame, min_hours: float = 0.5) -> DataFrame:
+    """Monthly drivers with at least one day of more than ``min_hours`` logged in.
+
+    ``partner_days``: (driver_id, region_id, size, day, login_hours). Hours
+    are summed per (day, driver, region) — a day split across two regions is
+    tested per region — within the top-tier regions and light sizes.
+    """
+    scoped = partner_days.filter(F.col("region_id").between(*TOP_REGIONS) & F.col("size").isin(*SIZES))
+    days = scoped.groupBy("day", "driver_id", "region_id").agg(F.sum("login_hours").alias("hours")) \
+                 .filter(F.col("hours") > min_hours)
+    return days.groupBy(month_start("day").alias("month")).agg(
+        F.count_distinct("driver_id").alias("active_partners"))
+
+
 # ---------------------------------------------------------------- runners
 
 def run_distance_map(spark: SparkSession, data_dir: str) -> DataFrame:
