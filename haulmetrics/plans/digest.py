@@ -399,7 +399,7 @@ def city_weekly_trend(orders: DataFrame, leads: DataFrame, actions: DataFrame, t
         mv.leads_by_channel(l, period, by).select(*keys, "leads"),
         mv.orders_by_channel(o, leads, period, by).select(*keys, "orders"),
         mv.order_value(o, period, by).select(*keys, "aov"),
-        mv.fares(o.drop("region").select("*", reg), period=_RegionWindows(period)).select(*keys, "surge_pct"),
+        mv.fares(o, period=_RegionWindows(period)).select(*keys, "surge_pct"),
         mv.late_cancel(o, period, by).select(*keys, "late_cancel_rate"),
         mv.allocation_rates(o, period, by).select(*keys, "allocation_pct", "deallocation_pct",
                                                   "completion_pct"),
