@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmetrics.functions.calendar import window_days
-from haulmetrics.functions.time import (LOCAL_OFFSET_MINUTES, as_date, local_range, month_start,
-                                        to_local, week_start)
+from haulmetrics.functions.time import as_date, local_range, month_start, to_local, week_start
 
 
 def basis_date(ts: str, utc: bool):
@@ -48,9 +47,18 @@ class Monthly(Period):
 
 
 class Daily(Period):
+    """Local calendar day, optionally restricted to [start, end) on the raw column."""
+
     keys = ("day",)
 
+    def __init__(self, start=None, end_exclusive=None):
+        self.start = as_date(start) if start else None
+        self.end = as_date(end_exclusive) if end_exclusive else None
+
     def assign(self, df, ts, utc=False):
+        if self.start or self.end:
+            df = df.filter(local_range(ts, self.start or dt.date(1900, 1, 1),
+                                       self.end or dt.date(9999, 1, 1), utc))
         return df.withColumn("day", basis_date(ts, utc))
 
 
@@ -135,5 +143,4 @@ MONTH = Monthly()
 DAY = Daily()
 WEEK = Weekly()
 
-__all__ = ["Period", "Monthly", "Daily", "Weekly", "MonthTrend", "Windows", "MONTH", "DAY",
-           "WEEK", "LOCAL_OFFSET_MINUTES"]
+__all__ = ["Period", "Monthly", "Daily", "Weekly", "MonthTrend", "Windows", "MONTH", "DAY", "WEEK"]

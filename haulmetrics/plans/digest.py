@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from haulmetrics.functions.calendar import full_weeks, report_windows, window_days
 from haulmetrics.functions.text import is_eq, lead_channel, norm, starts_nano, title_case
 from haulmetrics.functions.time import as_date, local_range, to_local
-from haulmetrics.operators.periods import Windows
+from haulmetrics.operators.periods import Daily, Windows
 from haulmetrics.operators.relational import SEGMENTS, count_if, pct, ratio, segments
 from haulmetrics.plans import moving as mv
 from haulmetrics.session import table_path
@@ -156,10 +156,10 @@ def _daily_parts(leads: DataFrame, orders: DataFrame, actions: DataFrame, lo: dt
         .groupBy(F.to_date("slot").alias("day"), "segment").agg(
             count_if(is_eq("status", "completed")).cast("double").alias("cs_n"),
             count_if(F.col("vendor_id").isNotNull()).cast("double").alias("cs_d"))
-    ot = mv.on_time(orders.select("*", seg), actions, period=_DayPeriod(lo, hi), by=("segment",)) \
+    ot = mv.on_time(orders.select("*", seg), actions, period=Daily(lo, hi), by=("segment",)) \
         .select("day", "segment", F.col("on_time").cast("double").alias("ot_n"),
                 F.col("completed").cast("double").alias("ot_d"))
-    av = mv.order_value(orders.select("*", seg), period=_DayPeriod(lo, hi, "updated"), by=("segment",)) \
+    av = mv.order_value(orders.select("*", seg), period=Daily(lo, hi), by=("segment",)) \
         .select("day", "segment", F.col("revenue").cast("double").alias("aov_n"),
                 F.col("orders").cast("double").alias("aov_d"))
 
@@ -173,19 +173,6 @@ def _daily_parts(leads: DataFrame, orders: DataFrame, actions: DataFrame, lo: dt
     return out
 
 
-class _DayPeriod(Windows):
-    """Local day, restricted to [lo, hi) on the raw column (pushed to the scan)."""
-
-    keys = ("day",)
-
-    def __init__(self, lo: dt.date, hi: dt.date, _basis: str | None = None):
-        self.lo, self.hi = lo, hi
-
-    def assign(self, df, ts, utc=False):
-        df = df.filter(local_range(ts, self.lo, self.hi, utc))
-        return df.withColumn("day", F.to_date(to_local(ts) if utc else F.col(ts)))
-
-
 RECONCILED = {
     "leads": ("leads", None, 1.0),
     "orders": ("orders", None, 1.0),

@@ -16,7 +16,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DateType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
@@ -121,10 +121,21 @@ def locked_upsert(stored: DataFrame, new: DataFrame, open_month) -> DataFrame:
 
 
 def history_tail(store: DataFrame, n: int = 6) -> DataFrame:
-    """Rows of the ``n`` latest stored months (all months when fewer)."""
-    latest = store.select("month").filter(F.col("month").isNotNull()).distinct() \
-                  .orderBy(F.col("month").desc()).limit(n)
-    return store.join(F.broadcast(latest), "month").select("month", "metric", "value")
+    """Rows of the ``n`` latest stored months (all months when fewer).
+
+    One pass: months are ranked with a window over the store's rows, which
+    number months times metrics (a report-sized table), so the store is not
+    computed a second time to find its months.
+    """
+    rank = F.dense_rank().over(Window.orderBy(F.col("month").desc()))
+    return (store.filter(F.col("month").isNotNull()).withColumn("__r", rank)
+            .filter(F.col("__r") <= n).select("month", "metric", "value"))
+
+
+P50_SHIFTING = "move_stage_durations.p50_shifting_to_complete"
+P80_SHIFTING = "move_stage_durations.p80_shifting_to_complete"
+MIX = ("move_conversion.mix_app", "move_conversion.mix_web", "move_conversion.mix_other")
+CONVERSION_ORDERS = "move_conversion.orders"
 
 
 def metric_invariants(store: DataFrame) -> DataFrame:
@@ -133,31 +144,36 @@ def metric_invariants(store: DataFrame) -> DataFrame:
     * ``pct_range``: percentages, shares and rates (not NPS) lie in 0-100
     * ``p50_le_p80``: the median stage duration is not above its P80
     * ``mix_sum``: order channel mix adds up to 100 whenever there are orders
+
+    One aggregation per month gathers everything the rules need (a month
+    holds at most one row per metric), then one ``explode`` emits the findings.
     """
+    m, v = F.col("metric"), F.col("value")
     col = F.substring_index("metric", ".", -1)
     is_pct = ((col.startswith("pct_") | col.endswith("_pct") | col.endswith("_share")
                | col.endswith("_rate")) & (col != "nps"))
-    rng = store.filter(is_pct & ((F.col("value") < 0) | (F.col("value") > 100))) \
-               .select("month", F.lit("pct_range").alias("rule"), "metric", "value")
-    picks = ["move_stage_durations.p50_shifting_to_complete", "move_stage_durations.p80_shifting_to_complete",
-             "move_conversion.mix_app", "move_conversion.mix_web", "move_conversion.mix_other",
-             "move_conversion.orders"]
-    wide = store.filter(F.col("metric").isin(*picks)).groupBy("month").pivot("metric", picks) \
-                .agg(F.first("value"))
-    p50, p80 = F.col(f"`{picks[0]}`"), F.col(f"`{picks[1]}`")
-    order = wide.filter(p50 > p80).select("month", F.lit("p50_le_p80").alias("rule"),
-                                          F.lit(picks[0]).alias("metric"), p50.alias("value"))
-    total = F.col(f"`{picks[2]}`") + F.col(f"`{picks[3]}`") + F.col(f"`{picks[4]}`")
-    mix = wide.filter((F.col(f"`{picks[5]}`") > 0) & (F.abs(total - 100) > 1e-6)) \
-              .select("month", F.lit("mix_sum").alias("rule"), F.lit(picks[2]).alias("metric"),
-                      total.alias("value"))
-    return rng.unionByName(order).unionByName(mix)
-
-
-AUDIT_SCHEMA = StructType([
-    StructField("run_at", TimestampNTZType()), StructField("rows_written", LongType()),
-    StructField("alert_count", LongType()), StructField("alerted_metrics", ArrayType(StringType())),
-    StructField("status", StringType()), StructField("failed_families", ArrayType(StringType()))])
+
+    def val(name):
+        return F.max(F.when(m == name, v))
+
+    g = store.groupBy("month").agg(
+        F.collect_list(F.when(is_pct & ((v < 0) | (v > 100)), F.struct(m.alias("metric"), v.alias("value"))))
+        .alias("bad"),
+        val(P50_SHIFTING).alias("p50"), val(P80_SHIFTING).alias("p80"),
+        *[val(x).alias(f"mix{k}") for k, x in enumerate(MIX)], val(CONVERSION_ORDERS).alias("orders"))
+    mix_total = F.col("mix0") + F.col("mix1") + F.col("mix2")
+
+    def finding(rule, metric, value):
+        return F.struct(F.lit(rule).alias("rule"), F.lit(metric).alias("metric"), value.alias("value"))
+
+    found = F.concat(
+        F.transform("bad", lambda x: F.struct(F.lit("pct_range").alias("rule"), x["metric"].alias("metric"),
+                                              x["value"].alias("value"))),
+        F.array(F.when(F.col("p50") > F.col("p80"), finding("p50_le_p80", P50_SHIFTING, F.col("p50")))),
+        F.array(F.when((F.col("orders") > 0) & (F.abs(mix_total - 100) > 1e-6),
+                       finding("mix_sum", MIX[0], mix_total))))
+    return (g.select("month", F.explode(F.array_compact(found)).alias("f"))
+            .select("month", "f.rule", "f.metric", "f.value"))
 
 
 def audit_row(written: DataFrame, alerts: DataFrame) -> DataFrame:
