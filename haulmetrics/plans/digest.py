@@ -524,3 +524,83 @@ def run_city_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_first_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Sources(spark, data_dir)
     return first_order_funnel(s.move_leads, s.move_orders)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the window reports; the report windows enter as a
+# VALUES list built from ``report_windows``.
+
+def _windows_values(report_date) -> str:
+    return ", ".join(f"('{n}', DATE '{a}', DATE '{b}')" for n, a, b in report_windows(report_date))
+
+
+def cohort_tickets_sql(report_date=REPORT_DATE) -> str:
+    wins = report_windows(report_date)
+    m6 = [a for n, a, b in wins if n == "m6"][0]
+    return f"""
+WITH w AS (SELECT * FROM (VALUES {_windows_values(report_date)}) t(report_window, s, e)),
+o AS (SELECT o.order_id, o.order_ref, w.report_window,
+        CASE WHEN lower(o.package) LIKE '%nano%' THEN 'only' ELSE 'without' END AS seg
+      FROM move_orders o JOIN w ON o.completed::DATE BETWEEN w.s AND w.e
+      WHERE o.move_type = 'intra_city' AND o.completed IS NOT NULL),
+os AS (SELECT order_id, order_ref, report_window, seg AS segment FROM o
+       UNION ALL SELECT order_id, order_ref, report_window, 'all' FROM o),
+t AS (SELECT DISTINCT ticket_id, order_ref FROM move_tickets
+      WHERE (created + INTERVAL 330 MINUTE)::DATE BETWEEN DATE '{m6}' AND DATE '{as_date(report_date)}'
+        AND (category IS NULL OR lower(trim(category)) <> 'detractor'))
+SELECT report_window, segment, count(DISTINCT order_id) AS orders, count(DISTINCT ticket_id) AS tickets,
+  count(DISTINCT ticket_id) / count(DISTINCT order_id) AS tpo
+FROM os LEFT JOIN t USING (order_ref) GROUP BY 1, 2
+"""
+
+
+def _segmented(rel: str) -> str:
+    return f"""SELECT *, 'all' AS segment FROM {rel}
+  UNION ALL SELECT *, CASE WHEN lower(package) LIKE 'nano%' THEN 'only' ELSE 'without' END FROM {rel}"""
+
+
+def escalations_sql(report_date=REPORT_DATE) -> str:
+    return f"""
+WITH w AS (SELECT * FROM (VALUES {_windows_values(report_date)}) t(report_window, s, e)),
+t AS (SELECT 'MV' || regexp_replace(order_ref, '[^0-9]', '', 'g') AS ref, lower(trim(category)) AS cat,
+        issue, created + INTERVAL 330 MINUTE AS at
+      FROM move_tickets WHERE lower(trim(category)) IN ('escalation', 'damage')),
+e AS (SELECT t.ref, t.cat, t.issue, min(t.at) AS at, any_value(o.package) AS package
+      FROM t JOIN move_orders o ON o.order_ref = t.ref GROUP BY 1, 2, 3),
+es AS ({_segmented("e")}),
+ec AS (SELECT w.report_window, segment, count(*) FILTER (WHERE cat = 'escalation') AS escalations,
+         count(*) FILTER (WHERE cat = 'damage') AS damages
+       FROM es JOIN w ON es.at::DATE BETWEEN w.s AND w.e GROUP BY 1, 2),
+b AS (SELECT order_id, package, completed FROM move_orders
+      WHERE move_type = 'intra_city' AND completed IS NOT NULL),
+bs AS ({_segmented("b")}),
+bc AS (SELECT w.report_window, segment, count(DISTINCT order_id) AS completed
+       FROM bs JOIN w ON bs.completed::DATE BETWEEN w.s AND w.e GROUP BY 1, 2),
+j AS (SELECT coalesce(bc.report_window, ec.report_window) AS report_window,
+        coalesce(bc.segment, ec.segment) AS segment, coalesce(completed, 0) AS completed,
+        coalesce(escalations, 0) AS escalations, coalesce(damages, 0) AS damages
+      FROM bc FULL JOIN ec ON bc.report_window = ec.report_window AND bc.segment = ec.segment)
+SELECT *, 100.0 * escalations / nullif(completed, 0) AS escalation_rate,
+  100.0 * damages / nullif(completed, 0) AS damage_rate
+FROM j
+"""
+
+
+def satisfaction_by_tier_sql(report_date=REPORT_DATE) -> str:
+    return f"""
+WITH w AS (SELECT * FROM (VALUES {_windows_values(report_date)}) t(report_window, s, e)),
+o AS (SELECT order_id, package, completed, lower(trim(rating_class)) AS rc, rating_class,
+        CASE WHEN vendor_tier IS NULL THEN 'Unknown'
+             ELSE upper(substr(trim(vendor_tier), 1, 1)) || lower(substr(trim(vendor_tier), 2)) END AS tier
+      FROM move_orders WHERE move_type = 'intra_city' AND lower(trim(status)) = 'completed'
+        AND completed IS NOT NULL),
+os AS ({_segmented("o")}),
+ot AS (SELECT * FROM os UNION ALL SELECT * REPLACE ('Overall' AS tier) FROM os)
+SELECT w.report_window, segment, tier, count(DISTINCT order_id) AS completed,
+  count(DISTINCT order_id) FILTER (WHERE rating_class IS NOT NULL) AS rated,
+  100.0 * (count(DISTINCT order_id) FILTER (WHERE rc = 'promoter')
+           - count(DISTINCT order_id) FILTER (WHERE rc = 'detractor'))
+    / nullif(count(DISTINCT order_id) FILTER (WHERE rating_class IS NOT NULL), 0) AS nps,
+  100.0 * count(DISTINCT order_id) FILTER (WHERE rc = 'detractor') / count(DISTINCT order_id) AS detractor_pct
+FROM ot JOIN w ON ot.completed::DATE BETWEEN w.s AND w.e GROUP BY 1, 2, 3
+"""

@@ -106,31 +106,19 @@ def test_heat_band_edges(spark):
     assert got == ["much_better", "better", "better", "worse", "much_worse", "worse", None]
 
 
-COHORT_TICKETS_SQL = """
-WITH w AS (SELECT * FROM (VALUES {windows}) t(report_window, s, e)),
-o AS (SELECT o.order_id, o.order_ref, w.report_window,
-        CASE WHEN lower(o.package) LIKE '%nano%' THEN 'only' ELSE 'without' END AS seg
-      FROM move_orders o JOIN w ON o.completed::DATE BETWEEN w.s AND w.e
-      WHERE o.move_type = 'intra_city' AND o.completed IS NOT NULL),
-os AS (SELECT order_id, order_ref, report_window, seg AS segment FROM o
-       UNION ALL SELECT order_id, order_ref, report_window, 'all' FROM o),
-t AS (SELECT DISTINCT ticket_id, order_ref FROM move_tickets
-      WHERE (created + INTERVAL 330 MINUTE)::DATE BETWEEN DATE '{m6}' AND DATE '{r}'
-        AND (category IS NULL OR lower(trim(category)) <> 'detractor'))
-SELECT report_window, segment, count(DISTINCT order_id) AS orders, count(DISTINCT ticket_id) AS tickets,
-  count(DISTINCT ticket_id) / count(DISTINCT order_id) AS tpo
-FROM os LEFT JOIN t USING (order_ref) GROUP BY 1, 2
-"""
-
-
-def test_cohort_tickets_match_reference_sql(spark, sf01):
-    wins = report_windows(dg.REPORT_DATE)
-    values = ", ".join(f"('{n}', DATE '{a}', DATE '{b}')" for n, a, b in wins)
-    m6 = [a for n, a, b in wins if n == "m6"][0]
-    sql = COHORT_TICKETS_SQL.format(windows=values, m6=m6, r=dg.REPORT_DATE)
-    s = Sources(spark, sf01)
-    assert assert_matches(dg.cohort_tickets(s.move_orders, s.move_tickets), sf01, sql,
-                          ["report_window", "segment"]) > 0
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+@pytest.mark.parametrize("name", ["cohort_tickets", "escalations", "satisfaction_by_tier"])
+def test_window_reports_match_reference_sql(spark, request, folder, name):
+    data_dir = request.getfixturevalue(folder)
+    s = Sources(spark, data_dir)
+    cases = {
+        "cohort_tickets": (dg.cohort_tickets(s.move_orders, s.move_tickets), dg.cohort_tickets_sql()),
+        "escalations": (dg.escalations(s.move_tickets, s.move_orders), dg.escalations_sql()),
+        "satisfaction_by_tier": (dg.satisfaction_by_tier(s.move_orders), dg.satisfaction_by_tier_sql()),
+    }
+    df, sql = cases[name]
+    keys = [c for c in ("report_window", "segment", "tier") if c in df.columns]
+    assert assert_matches(df, data_dir, sql, keys) > 0
 
 
 def test_satisfaction_by_tier_overall_counts_every_tier(spark, sf01):
