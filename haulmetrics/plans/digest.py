@@ -604,3 +604,126 @@ SELECT w.report_window, segment, tier, count(DISTINCT order_id) AS completed,
   100.0 * count(DISTINCT order_id) FILTER (WHERE rc = 'detractor') / count(DISTINCT order_id) AS detractor_pct
 FROM ot JOIN w ON ot.completed::DATE BETWEEN w.s AND w.e GROUP BY 1, 2, 3
 """
+
+
+def daily_digest_sql(report_date=REPORT_DATE) -> str:
+    """The digest stated directly in DuckDB: each measure over the rows whose own
+    date falls in the window, per segment."""
+    return f"""
+WITH w AS (SELECT * FROM (VALUES {_windows_values(report_date)}) t(report_window, s, e)),
+so AS ({_segmented("move_orders")}),
+l AS (SELECT DISTINCT lead_id, created::DATE AS d FROM move_leads
+      WHERE lower(user_flag) = 'normal' AND (move_type IS NULL OR move_type = 'intra_city')),
+lw AS (SELECT report_window, count(DISTINCT lead_id) AS leads FROM l JOIN w ON l.d BETWEEN w.s AND w.e
+       GROUP BY 1),
+co AS (SELECT order_id, segment, created::DATE AS d FROM so
+       WHERE lower(user_flag) = 'normal' AND move_type = 'intra_city' AND customer_id IS NOT NULL
+         AND (package IS NULL OR lower(package) NOT LIKE 'nano%')),
+ow AS (SELECT report_window, segment, count(DISTINCT order_id) AS orders
+       FROM co JOIN w ON co.d BETWEEN w.s AND w.e GROUP BY 1, 2),
+conv AS (SELECT lw.report_window, lw.leads, 100.0 * coalesce(ow.orders, 0) / nullif(lw.leads, 0) AS conversion
+         FROM lw LEFT JOIN ow ON ow.report_window = lw.report_window AND ow.segment = 'all'
+         UNION ALL
+         SELECT ow.report_window, 0, NULL FROM ow
+         WHERE ow.segment = 'all' AND ow.report_window NOT IN (SELECT report_window FROM lw)),
+segs AS (SELECT unnest(['all', 'without', 'only']) AS segment),
+slot AS (SELECT w.report_window, so.* FROM so JOIN w ON so.slot::DATE BETWEEN w.s AND w.e),
+alloc AS (SELECT report_window, segment, 100.0 * count(*) FILTER (WHERE allocated = 1) / count(*) AS v
+          FROM slot GROUP BY 1, 2),
+sat AS (SELECT report_window, segment,
+          100.0 * count(*) FILTER (WHERE lower(trim(status)) = 'completed')
+            / nullif(count(*) FILTER (WHERE vendor_id IS NOT NULL), 0) AS v
+        FROM slot WHERE move_type = 'intra_city' AND lower(package) NOT LIKE 'nano%' GROUP BY 1, 2),
+dur AS (SELECT report_window, segment,
+          quantile_cont(date_diff('minute', shifting_started, completed), 0.8) AS v
+        FROM slot WHERE {_COMPLETED_SQL} GROUP BY 1, 2),
+ed AS (SELECT w.report_window, segment, 100.0 * count(*) FILTER (WHERE edits > 0) / count(*) AS v
+       FROM so JOIN w ON so.created::DATE BETWEEN w.s AND w.e WHERE {_COMPLETED_SQL} GROUP BY 1, 2),
+av AS (SELECT w.report_window, segment, sum(total_fare)::DOUBLE / count(*) AS v
+       FROM so JOIN w ON so.updated::DATE BETWEEN w.s AND w.e
+       WHERE lower(trim(status)) = 'completed' AND move_type = 'intra_city'
+         AND (package IS NULL OR lower(package) NOT LIKE 'nano%') GROUP BY 1, 2),
+ot AS (SELECT w.report_window, p.segment, 100.0 * count(*) FILTER (WHERE p.ok) / count(*) AS v
+       FROM ({_on_time_per_order_sql()}) p JOIN w ON p.completed::DATE BETWEEN w.s AND w.e GROUP BY 1, 2),
+longrows AS (
+  SELECT report_window, segment, 'leads' AS metric, leads::DOUBLE AS value FROM conv, segs
+  UNION ALL SELECT report_window, segment, 'conversion', conversion FROM conv, segs
+  UNION ALL SELECT report_window, segment, 'orders', orders::DOUBLE FROM ow
+  UNION ALL SELECT report_window, segment, 'allocation_pct', v FROM alloc
+  UNION ALL SELECT report_window, segment, 'completion_score', v FROM sat
+  UNION ALL SELECT report_window, segment, 'on_time_pct', v FROM ot
+  UNION ALL SELECT report_window, segment, 'p80_shifting_to_complete', v FROM dur
+  UNION ALL SELECT report_window, segment, 'pct_edited', v FROM ed
+  UNION ALL SELECT report_window, segment, 'aov', v FROM av)
+SELECT * FROM longrows WHERE value IS NOT NULL
+"""
+
+
+_COMPLETED_SQL = """lower(trim(status)) = 'completed' AND move_type = 'intra_city'
+  AND lower(package) NOT LIKE 'nano%'"""
+
+
+def _on_time_per_order_sql() -> str:
+    return f"""
+WITH a AS (SELECT DISTINCT action_id, order_id, acted_at, lat, lon FROM crew_actions
+           WHERE lower(trim(action)) = 'start_trip'),
+latest AS (SELECT * FROM a QUALIFY acted_at = max(acted_at) OVER (PARTITION BY order_id)),
+o AS (SELECT * FROM ({_segmented("move_orders")}) WHERE {_COMPLETED_SQL} AND completed IS NOT NULL),
+x AS (SELECT o.order_id, o.segment, o.completed,
+        coalesce(date_diff('second', o.slot, l.acted_at) / 60.0 < 30
+          AND 2 * 6371 * asin(sqrt(least(1.0, pow(sin(radians(l.lat - o.pickup_lat) / 2), 2)
+            + cos(radians(o.pickup_lat)) * cos(radians(l.lat))
+              * pow(sin(radians(l.lon - o.pickup_lon) / 2), 2)))) < 2, false) AS ok
+      FROM o LEFT JOIN latest l ON o.order_id = l.order_id)
+SELECT order_id, segment, any_value(completed) AS completed, bool_or(ok) AS ok FROM x GROUP BY 1, 2
+"""
+
+
+def window_comparison_sql(report_date=REPORT_DATE) -> str:
+    ms = ", ".join(f"'m{k}'" for k in range(1, 7))
+    fs = ", ".join(f"'f{k}'" for k in range(1, 7))
+    return f"""
+WITH d AS ({daily_digest_sql(report_date)})
+SELECT segment, metric,
+  max(value) FILTER (WHERE report_window = 'mtd_this') AS mtd,
+  max(value) FILTER (WHERE report_window = 'mtd_last') AS mtd_last,
+  max(value) FILTER (WHERE report_window = 'wtd_this') AS wtd,
+  max(value) FILTER (WHERE report_window = 'wtd_last') AS wtd_last,
+  max(value) FILTER (WHERE report_window = 'lastwk') AS last_week,
+  avg(value) FILTER (WHERE report_window IN ('m1', 'm2', 'm3')) AS base3,
+  avg(value) FILTER (WHERE report_window IN ({ms})) AS base6,
+  avg(value) FILTER (WHERE report_window IN ('f1', 'f2', 'f3')) AS full3,
+  avg(value) FILTER (WHERE report_window IN ({fs})) AS full6,
+  count(value) FILTER (WHERE report_window IN ({ms})) AS months_present
+FROM d GROUP BY 1, 2
+"""
+
+
+def heat_bands_sql(report_date=REPORT_DATE) -> str:
+    cur = "mtd" if as_date(report_date).weekday() == 0 else "wtd"
+    return f"""
+WITH c AS ({window_comparison_sql(report_date)}),
+x AS (SELECT segment, metric,
+        CASE WHEN metric IN ('leads', 'orders') THEN (mtd - mtd_last) / nullif(mtd_last, 0)
+             ELSE ({cur} - base6) / nullif(base6, 0) END AS rel FROM c),
+y AS (SELECT segment, metric, CASE WHEN metric = 'p80_shifting_to_complete' THEN -rel ELSE rel END AS d FROM x)
+SELECT segment, metric, d,
+  CASE WHEN d IS NULL THEN NULL WHEN d >= 0.2 THEN 'much_better' WHEN d >= 0 THEN 'better'
+       WHEN d > -0.2 THEN 'worse' ELSE 'much_worse' END AS band
+FROM y
+"""
+
+
+def digest_additivity_sql(report_date=REPORT_DATE) -> str:
+    return f"""
+WITH d AS ({daily_digest_sql(report_date)}),
+wide AS (SELECT report_window, metric, max(value) FILTER (WHERE segment = 'all') AS a,
+           max(value) FILTER (WHERE segment = 'without') AS wo, max(value) FILTER (WHERE segment = 'only') AS o
+         FROM d GROUP BY 1, 2)
+SELECT 'segments_sum' AS kind, report_window, metric, coalesce(a, 0) AS value_all,
+  coalesce(wo, 0) + coalesce(o, 0) AS value_other
+FROM wide WHERE metric = 'orders' AND abs(coalesce(a, 0) - coalesce(wo, 0) - coalesce(o, 0)) > 1e-9
+UNION ALL
+SELECT 'segment_free', report_window, metric, a, CASE WHEN wo IS DISTINCT FROM a THEN wo ELSE o END
+FROM wide WHERE metric IN ('leads', 'conversion') AND (wo IS DISTINCT FROM a OR o IS DISTINCT FROM a)
+"""

@@ -137,3 +137,16 @@ def test_escalation_repeats_count_once(spark, sf01):
     a = sorted(dg.escalations(s.move_tickets, s.move_orders).collect())
     b = sorted(dg.escalations(doubled, s.move_orders).collect())
     assert a == b and any(r.escalations for r in a)
+
+
+@pytest.mark.parametrize("name", ["digest", "comparison", "bands"])
+def test_digest_queries_match_reference_sql(spark, sf01, name):
+    s = Sources(spark, sf01)
+    d = dg.daily_digest(s.move_leads, s.move_orders, s.crew_actions)
+    cases = {
+        "digest": (d, dg.daily_digest_sql(), ["report_window", "segment", "metric"]),
+        "comparison": (dg.window_comparison(d), dg.window_comparison_sql(), ["segment", "metric"]),
+        "bands": (dg.heat_bands(dg.window_comparison(d)), dg.heat_bands_sql(), ["segment", "metric"]),
+    }
+    df, sql, keys = cases[name]
+    assert assert_matches(df, sf01, sql, keys) > 0
