@@ -1193,3 +1193,21 @@ def sla_compliance(orders: DataFrame, milestones: DataFrame, buffer_minutes: int
 def run_batching_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Sources(spark, data_dir)
     return batching_opportunity(s.load_orders, s.batch_orders)
+
+BATCHING_OPPORTUNITY_SQL = f"""
+WITH comp AS (SELECT order_id, route_id, (slot_end + INTERVAL 330 MINUTE)::DATE AS pd FROM load_orders
+              WHERE state = 3 AND slot_end IS NOT NULL),
+lb AS ({_LATEST_BATCH}),
+bsz AS (SELECT lb.batch_id, count(*) AS n FROM comp JOIN lb USING (order_id) GROUP BY 1),
+ov AS (SELECT route_id, pd, count(*) AS k FROM comp GROUP BY 1, 2),
+x AS (SELECT comp.pd, coalesce(bsz.n >= 2, false) AS actual, coalesce(ov.k >= 2, false) AS opp
+      FROM comp LEFT JOIN lb USING (order_id) LEFT JOIN bsz ON bsz.batch_id = lb.batch_id
+      LEFT JOIN ov ON ov.route_id = comp.route_id AND ov.pd = comp.pd)
+SELECT date_trunc('month', pd)::DATE AS month, count(*) AS completed,
+  count(*) FILTER (WHERE actual) AS actual_clubbed, count(*) FILTER (WHERE opp) AS opportunity,
+  100.0 * count(*) FILTER (WHERE actual) / count(*) AS actual_club_pct,
+  100.0 * count(*) FILTER (WHERE opp) / count(*) AS opportunity_pct,
+  100.0 * count(*) FILTER (WHERE opp) / count(*) - 100.0 * count(*) FILTER (WHERE actual) / count(*)
+    AS gap_pct_actual
+FROM x GROUP BY 1
+"""
