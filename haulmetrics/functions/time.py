@@ -51,6 +51,21 @@ def epoch_micros(ts: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), col(ts))
 
 
+def hour_index(ts: str | Column) -> Column:
+    """Whole hours since 1970-01-01 of a zone-less timestamp: a monotone hour bucket."""
+    return F.floor(epoch_seconds(ts) / 3600)
+
+
+def local_hour_index(ts: str | Column) -> Column:
+    """Hour bucket of a UTC timestamp on the local clock."""
+    return F.floor((epoch_seconds(ts) + LOCAL_OFFSET_SECONDS) / 3600)
+
+
+def day_of_hour_index(hour: str | Column) -> Column:
+    """Calendar date of an hour bucket."""
+    return F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(col(hour) / 24).cast("int"))
+
+
 def minute_boundaries(start, end) -> Column:
     """Minutes between two times counted as minute boundaries crossed.
 

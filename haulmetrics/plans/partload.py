@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from haulmetrics.functions.geo import haversine_km
 from haulmetrics.functions.text import is_eq, norm, title_case
-from haulmetrics.functions.time import (as_date, epoch_micros, fractional_minutes,
-                                        fractional_seconds, local_day, local_range, month_start,
-                                        to_local, week_start)
+from haulmetrics.functions.time import (as_date, day_of_hour_index, epoch_micros, fractional_minutes,
+                                        fractional_seconds, local_day, local_hour_index, local_range,
+                                        month_start, to_local, week_start)
 from haulmetrics.operators.relational import (count_if, group_mode, join_exists_flag, latest_per_key,
                                               pct, ratio, top_k_with_other)
 from haulmetrics.operators.sequence import chain_groups, neighbour
@@ -250,15 +250,21 @@ def unique_demand_chains(orders: DataFrame, customers: DataFrame, radius_km: flo
 
 
 def unique_demand_chains_from(s: DataFrame, radius_km: float = 0.1) -> DataFrame:
-    """Chains over already filtered rebooking candidates (see ``rebooking_candidates``)."""
+    """Chains over already filtered rebooking candidates (see ``rebooking_candidates``).
+
+    Sequence windows are bucketed by (customer, local hour): a busy customer's
+    orders spread over many small tasks, and hour edges are stitched exactly.
+    """
     cols = ["state", "day", "pickup_lat", "pickup_lon", "drop_lat", "drop_lon"]
-    s = neighbour(s, "customer_id", "day", ["created", "external_id"], cols, "previous", "p_")
+    s = s.withColumn("hour", local_hour_index("created"))
+    s = neighbour(s, "customer_id", "hour", ["created", "external_id"], cols, "previous", "p_")
     dup = (F.col("p_day").isNotNull() & (F.col("p_state") != COMPLETED)
            & (F.datediff("day", "p_day") <= 1)
            & (haversine_km("pickup_lat", "pickup_lon", "p_pickup_lat", "p_pickup_lon") <= radius_km)
            & (haversine_km("drop_lat", "drop_lon", "p_drop_lat", "p_drop_lon") <= radius_km))
     s = s.withColumn("start", ~F.coalesce(dup, F.lit(False))).withColumn("fulfilled", done())
-    return chain_groups(s, "customer_id", "day", ["created", "external_id"], "start", "fulfilled")
+    chains = chain_groups(s, "customer_id", "hour", ["created", "external_id"], "start", "fulfilled")
+    return chains.select("customer_id", day_of_hour_index("hour").alias("day"), "fulfilled")
 
 
 def unique_demand(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -507,9 +513,10 @@ def reorder_after_cancel(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers who cancel and order again later the same day, and whose reorder completes."""
     o = external_orders(orders.select("order_id", "customer_id", "state", "created"), customers) \
         .withColumn("day", local_day("created"))
-    w = Window.partitionBy("customer_id", "day")
-    first_cancel = F.min(F.when(F.col("state") == CANCELLED, F.col("created"))).over(w)
-    o = o.withColumn("fc", first_cancel).filter(F.col("fc").isNotNull())
+    # first cancel per customer-day as an aggregate joined back (skew-safe)
+    first_cancel = (o.filter(F.col("state") == CANCELLED).groupBy("customer_id", "day")
+                    .agg(F.min("created").alias("fc")))
+    o = o.join(first_cancel, ["customer_id", "day"])
     per = o.groupBy("customer_id", "day").agg(
         F.max(F.col("created") > F.col("fc")).alias("reordered"),
         F.max((F.col("created") > F.col("fc")) & done()).alias("recovered"))

@@ -18,8 +18,7 @@ from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DateType, DoubleType, LongType, StringType, StructField,
-                               StructType, TimestampNTZType)
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from haulmetrics.functions.time import as_date
 from haulmetrics.plans import moving as mv

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmetrics.functions.geo import haversine_km
-from haulmetrics.functions.time import LOCAL_OFFSET_SECONDS, epoch_seconds, month_start
+from haulmetrics.functions.time import LOCAL_OFFSET_SECONDS, epoch_seconds, hour_index, month_start
 from haulmetrics.operators.relational import count_if, ratio
 from haulmetrics.operators.sequence import neighbour
 from haulmetrics.plans.quality import require_valid_sources
@@ -89,18 +89,18 @@ def duplicate_flags(demand: DataFrame, within_minutes: int = 60, radius_km: floa
     comes within 60 minute-boundaries with both ends within 100 m.
 
     The next booking is found per customer with the skew-safe neighbour
-    operator (bucketed by booking day), so a very active customer never
+    operator (bucketed by booking hour), so a very active customer never
     forces all its bookings into one task.
     """
-    df = in_scope(demand).withColumn("__day", F.to_date("ordered"))
+    df = in_scope(demand).withColumn("__hour", hour_index("ordered"))
     cols = ["ordered", "pickup_lat", "pickup_lon", "drop_lat", "drop_lon"]
-    df = neighbour(df, "customer_id", "__day", ["ordered", "demand_id"], cols, "next", "n_")
+    df = neighbour(df, "customer_id", "__hour", ["ordered", "demand_id"], cols, "next", "n_")
     gap = F.floor(epoch_seconds("n_ordered") / 60) - F.floor(epoch_seconds("ordered") / 60)
     dup = ((F.col("status") == 5) & F.col("n_ordered").isNotNull() & (gap <= within_minutes)
            & (haversine_km("pickup_lat", "pickup_lon", "n_pickup_lat", "n_pickup_lon") <= radius_km)
            & (haversine_km("drop_lat", "drop_lon", "n_drop_lat", "n_drop_lon") <= radius_km))
     return df.withColumn("duplicate", F.coalesce(dup, F.lit(False))).drop(
-        "__day", *[f"n_{c}" for c in cols])
+        "__hour", *[f"n_{c}" for c in cols])
 
 
 def unique_fulfilment(demand: DataFrame, staged: DataFrame | None = None) -> DataFrame:
