@@ -18,7 +18,7 @@ count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,8 +40,8 @@ def _apply(spark: SparkSession, customers: DataFrame, table: str):
         history = arrived.drop("batch_id").join(touched, "customer_id", "left_semi")
         write_batch(unique_demand_chains_from(history), chains_path, batch_id)
         chains = read_batches(spark, chains_path, batch_id)
-        latest = F.max("batch_id").over(Window.partitionBy("customer_id"))
-        current = chains.withColumn("__last", latest).filter(F.col("batch_id") == F.col("__last"))
+        newest = chains.groupBy("customer_id").agg(F.max("batch_id").alias("batch_id"))
+        current = chains.join(newest, ["customer_id", "batch_id"])
         daily = current.groupBy("day").agg(F.count("*").alias("unique_demand"),
                                            count_if(F.col("fulfilled")).alias("unique_fulfilled"))
         write_batch(daily, result_path, batch_id)
