@@ -3,9 +3,10 @@
 Rebooking and chain rules look at a customer's previous or next order. A
 plain ``Window.partitionBy(customer)`` puts every order of one customer in
 one task, and a single business customer can hold a large share of all
-orders. These operators partition the row-level window by (entity, day)
-instead, and stitch day edges through a per-(entity, day) summary whose size
-is the number of active days, not the number of orders.
+orders. These operators partition the row-level window by (entity, bucket)
+instead — a bucket is a coarse, order-preserving time slot such as the local
+hour — and stitch bucket edges through a per-(entity, bucket) summary whose
+size is the number of active buckets, not the number of orders.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ def neighbour(df: DataFrame, entity: str, bucket: str, order: Sequence[str],
     """Add ``prefix + c`` for each ``c`` in ``cols``: the value on the entity's
     previous (or next) row under the ordering ``(bucket, *order)``.
 
-    ``bucket`` must be a column that is monotone in the ordering (a day of
-    the ordering timestamp). Rows whose entity is NULL get NULL neighbours.
+    ``bucket`` must be a column that is monotone in the ordering (for
+    example the hour or day of the ordering timestamp). Rows whose entity is NULL get NULL neighbours.
     The previous/next row inside the same bucket comes from a window
     partitioned by (entity, bucket); for the first (last) row of a bucket it
     comes from the last (first) row of the entity's nearest earlier (later)
