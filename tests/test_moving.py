@@ -44,13 +44,29 @@ def test_family_matches_reference_sql(spark, request, folder, name, build, sql,
 
 
 def test_stage_duration_estimates_stay_within_rank_bound(spark, sf01):
+    from tests.oracle import duck
+    sql = mv.STAGE_DURATIONS_SQL.replace("quantile_cont(", "list_sort(list(").replace(", 0.8)", "))") \
+        .replace(", 0.5)", "))")
+    cols, rows = duck(sf01, sql)
+    lists = {r[0]: dict(zip(cols, r)) for r in rows}
     exact = {r["month"]: r for r in mv.stage_durations(Sources(spark, sf01).move_orders).collect()}
     approx = mv.stage_durations(Sources(spark, sf01).move_orders, approx=True).collect()
     assert len(approx) == len(exact)
+    checked = 0
     for r in approx:
-        for c in r.asDict():
-            if c != "month":
-                assert (r[c] is None) == (exact[r["month"]][c] is None)
+        for c, got in r.asDict().items():
+            if c == "month":
+                continue
+            assert (got is None) == (exact[r["month"]][c] is None)
+            if got is None:
+                continue
+            vals = [v for v in lists[r["month"]][c] if v is not None]
+            q = 0.5 if c.startswith("p50") else 0.8
+            ranks = [i for i, v in enumerate(vals) if v == got]
+            assert ranks, "an estimate must be an actual duration"
+            assert min(abs(i - q * (len(vals) - 1)) for i in ranks) <= max(1.0, 0.01 * len(vals))
+            checked += 1
+    assert checked > 50
 
 
 def test_channels_add_up(spark, sf01):
