@@ -95,13 +95,22 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{base}/batch_id={batch_id}/attempt={_new_name()}")
 
 
+def finished_batches(spark: SparkSession, base: str) -> list[int]:
+    """Batch ids under ``base`` with at least one finished attempt, ascending."""
+    out = []
+    for batch in _children(spark, base, "batch_id="):
+        if any(_finished(spark, a) for a in _children(spark, batch, "attempt=")):
+            out.append(int(batch.rsplit("batch_id=", 1)[1]))
+    return sorted(out)
+
+
 def read_batches(spark: SparkSession, base: str, up_to: int | None = None,
-                 schema: StructType | None = None) -> DataFrame | None:
-    """Rows of one finished attempt per batch (with ``batch_id``), optionally up to a batch."""
+                 schema: StructType | None = None, after: int | None = None) -> DataFrame | None:
+    """Rows of one finished attempt per batch (with ``batch_id``), for batches in (after, up_to]."""
     paths = []
     for batch in _children(spark, base, "batch_id="):
         n = int(batch.rsplit("batch_id=", 1)[1])
-        if up_to is not None and n > up_to:
+        if (up_to is not None and n > up_to) or (after is not None and n <= after):
             continue
         done = [a for a in _children(spark, batch, "attempt=") if _finished(spark, a)]
         if done:

@@ -25,7 +25,7 @@ from haulmetrics.functions.time import epoch_seconds, month_start
 from haulmetrics.operators.relational import count_if, latest_per_key, pct, ratio
 from haulmetrics.plans.moving import completed_moves
 from haulmetrics.sources.tables import Sources
-from haulmetrics.sources.sinks import read_batches, write_batch
+from haulmetrics.sources.sinks import finished_batches, read_batches, write_batch
 from haulmetrics.streaming.common import await_available, stream_table
 from haulmetrics.streaming.runs import fresh_run
 
@@ -63,13 +63,13 @@ def month_results(scored: DataFrame, latest: DataFrame) -> DataFrame:
             .withColumn("late_60_fraction", ratio("late_60", "completed")).select(*RESULT_COLUMNS)
 
 
-def _apply(spark: SparkSession, scored: DataFrame, table: str):
+def _apply(spark: SparkSession, scored: DataFrame, table: str, snapshot_every: int):
     orders_path, result_path = f"{table}/_orders", f"{table}/result"
+    snap_path = f"{table}/_orders_snapshot"
 
     def apply(updated: DataFrame, batch_id: int) -> None:
         write_batch(updated, orders_path, batch_id)
-        current = latest_per_key(read_batches(spark, orders_path, batch_id), ["order_id"],
-                                 [F.col("batch_id").desc()]).drop("batch_id")
+        current = _current_orders(spark, orders_path, snap_path, batch_id, snapshot_every)
         if batch_id == 0:
             months = scored.select("month").distinct()
         else:
@@ -78,13 +78,32 @@ def _apply(spark: SparkSession, scored: DataFrame, table: str):
     return apply
 
 
+def _current_orders(spark: SparkSession, orders_path: str, snap_path: str, batch_id: int,
+                    snapshot_every: int) -> DataFrame:
+    """Newest aggregate per order after ``batch_id``: the newest snapshot plus later batches.
+
+    Every ``snapshot_every`` batches the result is written once as a
+    snapshot, so later batches never re-read the whole history.
+    """
+    snaps = [b for b in finished_batches(spark, snap_path) if b < batch_id]
+    start = snaps[-1] if snaps else None
+    rows = read_batches(spark, orders_path, batch_id, after=start)
+    if start is not None:
+        rows = rows.unionByName(read_batches(spark, snap_path, start, after=start - 1))
+    current = latest_per_key(rows, ["order_id"], [F.col("batch_id").desc()]).drop("batch_id")
+    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+        write_batch(current, snap_path, batch_id)
+        current = read_batches(spark, snap_path, batch_id, after=batch_id - 1).drop("batch_id")
+    return current
+
+
 def start_on_time(actions: DataFrame, orders: DataFrame, table: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, snapshot_every: int = 20) -> StreamingQuery:
     spark = orders.sparkSession
     scored = scored_moves(orders)
     latest = per_order_latest(actions, scored)
     writer = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_apply(spark, scored, table)))
+              .foreachBatch(_apply(spark, scored, table, snapshot_every)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

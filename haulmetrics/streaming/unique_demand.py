@@ -25,23 +25,46 @@ from pyspark.sql.streaming import StreamingQuery
 from haulmetrics.operators.relational import count_if
 from haulmetrics.plans.partload import rebooking_candidates, unique_demand_chains_from
 from haulmetrics.sources.tables import Sources
-from haulmetrics.sources.sinks import read_batches, write_batch
+from haulmetrics.sources.sinks import finished_batches, read_batches, write_batch
 from haulmetrics.streaming.common import await_available, stream_table
 from haulmetrics.streaming.runs import fresh_run
 
 
-def _apply(spark: SparkSession, customers: DataFrame, table: str):
+def _with_snapshot(spark: SparkSession, path: str, batch_id: int, snapshot_every: int, reduce):
+    """All rows of ``path`` up to ``batch_id``, read as the newest snapshot plus later batches.
+
+    ``reduce`` turns those rows into the current state (with ``batch_id``);
+    every ``snapshot_every`` batches that state is written once as a snapshot.
+    """
+    snap_path = f"{path}_snapshot"
+    snaps = [b for b in finished_batches(spark, snap_path) if b < batch_id]
+    start = snaps[-1] if snaps else None
+    rows = read_batches(spark, path, batch_id, after=start)
+    if start is not None:
+        rows = rows.unionByName(read_batches(spark, snap_path, start, after=start - 1))
+    state = reduce(rows)
+    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+        write_batch(state.drop("batch_id"), snap_path, batch_id)
+        state = read_batches(spark, snap_path, batch_id, after=batch_id - 1)
+    return state
+
+
+def _newest_per_customer(chains: DataFrame) -> DataFrame:
+    newest = chains.groupBy("customer_id").agg(F.max("batch_id").alias("batch_id"))
+    return chains.join(newest, ["customer_id", "batch_id"])
+
+
+def _apply(spark: SparkSession, customers: DataFrame, table: str, snapshot_every: int):
     orders_path, chains_path, result_path = f"{table}/_orders", f"{table}/_chains", f"{table}/result"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(rebooking_candidates(batch, customers), orders_path, batch_id)
-        arrived = read_batches(spark, orders_path, batch_id)
-        touched = arrived.filter(F.col("batch_id") == batch_id).select("customer_id").distinct()
+        touched = read_batches(spark, orders_path, batch_id, after=batch_id - 1) \
+            .select("customer_id").distinct()
+        arrived = _with_snapshot(spark, orders_path, batch_id, snapshot_every, lambda rows: rows)
         history = arrived.drop("batch_id").join(touched, "customer_id", "left_semi")
         write_batch(unique_demand_chains_from(history), chains_path, batch_id)
-        chains = read_batches(spark, chains_path, batch_id)
-        newest = chains.groupBy("customer_id").agg(F.max("batch_id").alias("batch_id"))
-        current = chains.join(newest, ["customer_id", "batch_id"])
+        current = _with_snapshot(spark, chains_path, batch_id, snapshot_every, _newest_per_customer)
         daily = current.groupBy("day").agg(F.count("*").alias("unique_demand"),
                                            count_if(F.col("fulfilled")).alias("unique_fulfilled"))
         write_batch(daily, result_path, batch_id)
@@ -49,9 +72,9 @@ def _apply(spark: SparkSession, customers: DataFrame, table: str):
 
 
 def start_unique_demand(orders: DataFrame, customers: DataFrame, table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, snapshot_every: int = 20) -> StreamingQuery:
     writer = (orders.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_apply(orders.sparkSession, customers, table)))
+              .foreachBatch(_apply(orders.sparkSession, customers, table, snapshot_every)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -62,10 +62,11 @@ def test_crew_ingest_is_exactly_once(spark, sf01, stage):
     assert bad == 0 and out.filter("action <> lower(trim(action))").count() == 0
 
 
-def test_on_time_stream_ends_equal_to_batch(spark, sf01, stage):
+@pytest.mark.parametrize("snapshot_every", [20, 2])
+def test_on_time_stream_ends_equal_to_batch(spark, sf01, stage, snapshot_every):
     orders = Sources(spark, sf01).move_orders
     table = _in_two_runs(spark, stage, os.path.join(sf01, "crew_actions.parquet"), "crew_actions", 8,
-                         lambda s, t, c: on_time.start_on_time(s, orders, t, c))
+                         lambda s, t, c: on_time.start_on_time(s, orders, t, c, snapshot_every=snapshot_every))
     got = sorted(on_time.read_on_time(spark, table).collect())
     want = sorted(mv.on_time(orders, Sources(spark, sf01).crew_actions).collect())
     assert got == want
@@ -83,11 +84,12 @@ def test_daily_demand_stream_ends_equal_to_batch(spark, sf01, stage):
         assert a.est_revenue == pytest.approx(b.est_revenue)
 
 
-def test_unique_demand_stream_ends_equal_to_batch(spark, sf01, stage):
+@pytest.mark.parametrize("snapshot_every", [20, 2])
+def test_unique_demand_stream_ends_equal_to_batch(spark, sf01, stage, snapshot_every):
     customers = Sources(spark, sf01).load_customers
     table = _in_two_runs(spark, stage, os.path.join(sf01, "load_orders.parquet"), "load_orders", 6,
-                         lambda s, t, c: unique_demand.start_unique_demand(s, customers, t, c),
-                         shuffle=True)
+                         lambda s, t, c: unique_demand.start_unique_demand(
+                             s, customers, t, c, snapshot_every=snapshot_every), shuffle=True)
     got = sorted(unique_demand.read_unique_demand(spark, table).collect())
     want = sorted(pl.unique_demand(Sources(spark, sf01).load_orders, customers).collect())
     assert got == want
