@@ -1218,3 +1218,28 @@ SELECT date_trunc('month', pd)::DATE AS month, count(*) AS completed,
     AS gap_pct_actual
 FROM x GROUP BY 1
 """
+
+ALLOCATION_LATENCY_ANCHORED_SQL = """
+WITH f AS (SELECT order_id,
+             arg_min({'at': created, 'b': batch_id}, (created, batch_id)) AS f,
+             arg_max({'at': created, 'b': batch_id}, (updated, batch_id)) AS l
+           FROM batch_orders GROUP BY 1),
+o AS (SELECT o.order_id, o.created, (o.slot_start + INTERVAL 330 MINUTE)::DATE AS sd,
+        f.f.at AS fa, f.l.at AS la, vf.vehicle_id AS fv, vl.vehicle_id AS lv
+      FROM load_orders o JOIN f ON f.order_id = o.order_id
+      LEFT JOIN load_batches vf ON vf.batch_id = f.f.b LEFT JOIN load_batches vl ON vl.batch_id = f.l.b
+      WHERE o.state = 3 AND o.slot_start IS NOT NULL),
+x AS (SELECT *, CASE WHEN fv IS NOT NULL AND fv = lv THEN fa ELSE la END AS la2,
+        sd + INTERVAL 8 HOUR AS anchor FROM o),
+m AS (SELECT date_trunc('month', created + INTERVAL 330 MINUTE)::DATE AS month,
+  CASE WHEN fa + INTERVAL 330 MINUTE <= anchor THEN 0.0
+       WHEN (created + INTERVAL 330 MINUTE)::DATE = sd THEN (epoch_us(fa) - epoch_us(created)) / 6e7
+       ELSE greatest((epoch_us(fa + INTERVAL 330 MINUTE) - epoch_us(anchor)) / 6e7, 0.0) END AS fm,
+  CASE WHEN la2 + INTERVAL 330 MINUTE <= anchor THEN 0.0
+       WHEN (created + INTERVAL 330 MINUTE)::DATE = sd THEN (epoch_us(la2) - epoch_us(created)) / 6e7
+       ELSE greatest((epoch_us(la2 + INTERVAL 330 MINUTE) - epoch_us(anchor)) / 6e7, 0.0) END AS lm
+  FROM x)
+SELECT month, count(*) AS orders, quantile_cont(fm, 0.5) AS p50_first, quantile_cont(fm, 0.8) AS p80_first,
+  quantile_cont(lm, 0.5) AS p50_final, quantile_cont(lm, 0.8) AS p80_final
+FROM m GROUP BY 1
+"""

@@ -45,6 +45,9 @@ CASES = [
      pl.REORDER_AFTER_CANCEL_SQL, ["month"]),
     ("allocation_latency", lambda s: pl.allocation_latency(s.load_orders, s.batch_orders),
      pl.ALLOCATION_LATENCY_SQL, ["month"]),
+    ("allocation_latency_anchored",
+     lambda s: pl.allocation_latency(s.load_orders, s.batch_orders, "slot_anchored", s.load_batches),
+     pl.ALLOCATION_LATENCY_ANCHORED_SQL, ["month"]),
     ("batching_opportunity", lambda s: pl.batching_opportunity(s.load_orders, s.batch_orders),
      pl.BATCHING_OPPORTUNITY_SQL, ["month"]),
 ]
