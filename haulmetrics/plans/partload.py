@@ -1243,3 +1243,28 @@ SELECT month, count(*) AS orders, quantile_cont(fm, 0.5) AS p50_first, quantile_
   quantile_cont(lm, 0.5) AS p50_final, quantile_cont(lm, 0.8) AS p80_final
 FROM m GROUP BY 1
 """
+
+
+def route_utilisation_sql(report_day: str = REPORT_DAY, days: int = 7) -> str:
+    d = f"DATE '{report_day}'"
+    return f"""
+WITH lb AS ({_LATEST_BATCH}),
+o AS (SELECT o.order_id, lb.batch_id, l.label, (o.slot_start + INTERVAL 330 MINUTE)::DATE AS pd,
+        floor((coalesce(o.staff_grams, o.customer_grams) + 500) / 1000) AS w
+      FROM load_orders o JOIN lb ON lb.order_id = o.order_id AND lb.status = 3
+      LEFT JOIN ({_labels_sql()}) l ON l.route_id = o.route_id
+      WHERE o.state = 3 AND o.{_EXTERNAL}),
+dom AS (SELECT batch_id, label FROM (SELECT batch_id, label, count(*) AS n FROM o WHERE label IS NOT NULL
+                                     GROUP BY 1, 2)
+        QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY n DESC, label) = 1),
+pb AS (SELECT batch_id, max(pd) AS day, sum(w) AS weight, count(DISTINCT order_id) AS size FROM o GROUP BY 1),
+g AS (SELECT pb.*, v.capacity_kg, dom.label FROM pb
+      JOIN load_batches b ON b.batch_id = pb.batch_id AND b.status = 2 AND b.job_status = 6
+      JOIN load_vehicles v ON v.vehicle_id = b.vehicle_id AND v.capacity_kg IS NOT NULL
+      JOIN dom ON dom.batch_id = pb.batch_id
+      WHERE pb.day BETWEEN {d} - {days - 1} AND {d})
+SELECT label, count(*) AS trips, sum(size) AS orders, sum(weight)::BIGINT AS weight_kg,
+  sum(capacity_kg) AS capacity_kg, sum(size) / count(*) AS orders_per_trip,
+  sum(weight) / sum(capacity_kg) AS utilisation
+FROM g GROUP BY label
+"""

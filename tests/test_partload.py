@@ -48,6 +48,9 @@ CASES = [
     ("allocation_latency_anchored",
      lambda s: pl.allocation_latency(s.load_orders, s.batch_orders, "slot_anchored", s.load_batches),
      pl.ALLOCATION_LATENCY_ANCHORED_SQL, ["month"]),
+    ("route_utilisation", lambda s: pl.route_utilisation(s.load_orders, s.batch_orders, s.load_batches,
+                                                         s.load_vehicles, s.load_routes, s.load_customers),
+     pl.route_utilisation_sql(), ["label"]),
     ("batching_opportunity", lambda s: pl.batching_opportunity(s.load_orders, s.batch_orders),
      pl.BATCHING_OPPORTUNITY_SQL, ["month"]),
 ]
