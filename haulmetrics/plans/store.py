@@ -295,3 +295,70 @@ def run_history_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_metric_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_invariants(monthly_metrics(Sources(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The store stated in DuckDB from the family statements of ``plans.moving``:
+# every family's columns unpivoted (NULLs kept) onto every reported month.
+
+FAMILY_SQL = {
+    "move_leads_by_channel": mv.LEADS_BY_CHANNEL_SQL,
+    "move_orders_by_channel": mv.ORDERS_BY_CHANNEL_SQL,
+    "move_conversion": mv.CONVERSION_SQL,
+    "move_callback_rate": mv.CALLBACK_RATE_SQL,
+    "move_weekend_share": mv.WEEKEND_SHARE_SQL,
+    "move_late_cancel": mv.LATE_CANCEL_SQL,
+    "move_addons": mv.ADDONS_SQL,
+    "move_satisfaction": mv.SATISFACTION_SQL,
+    "move_stage_durations": mv.STAGE_DURATIONS_SQL,
+    "move_order_edits": mv.ORDER_EDITS_SQL,
+    "move_on_time": mv.ON_TIME_SQL,
+    "move_allocation_rates": mv.ALLOCATION_RATES_SQL,
+    "move_allocation_timing": mv.ALLOCATION_TIMING_SQL,
+    "move_vendor_earnings": mv.VENDOR_EARNINGS_SQL,
+    "move_tickets_per_order": mv.TICKETS_PER_ORDER_SQL,
+    "move_order_value": mv.ORDER_VALUE_SQL,
+}
+
+
+def monthly_store_sql() -> str:
+    parts = []
+    for k, (name, sql) in enumerate(FAMILY_SQL.items()):
+        parts.append(f"""SELECT month, '{name}.' || metric AS metric, nullif(value, 'NaN'::DOUBLE) AS value
+  FROM (UNPIVOT (SELECT month, coalesce(COLUMNS(* EXCLUDE (month))::DOUBLE, 'NaN'::DOUBLE) FROM ({sql}))
+        ON COLUMNS(* EXCLUDE (month)) INTO NAME metric VALUE value)""")
+    union = "\nUNION ALL ".join(parts)
+    return f"""
+WITH u AS ({union}),
+months AS (SELECT DISTINCT month FROM u WHERE month IS NOT NULL),
+names AS (SELECT DISTINCT metric FROM u)
+SELECT months.month, names.metric, u.value
+FROM months CROSS JOIN names LEFT JOIN u ON u.month = months.month AND u.metric = names.metric
+"""
+
+
+def history_tail_sql(n: int = 6) -> str:
+    return f"""
+WITH s AS ({monthly_store_sql()})
+SELECT month, metric, value FROM s
+WHERE month IN (SELECT DISTINCT month FROM s ORDER BY month DESC LIMIT {n})
+"""
+
+
+def metric_invariants_sql() -> str:
+    return f"""
+WITH s AS ({monthly_store_sql()}),
+p AS (SELECT month, split_part(metric, '.', 2) AS col, metric, value FROM s),
+w AS (SELECT month,
+        max(value) FILTER (WHERE metric = '{P50_SHIFTING}') AS p50,
+        max(value) FILTER (WHERE metric = '{P80_SHIFTING}') AS p80,
+        max(value) FILTER (WHERE metric = '{MIX[0]}') + max(value) FILTER (WHERE metric = '{MIX[1]}')
+          + max(value) FILTER (WHERE metric = '{MIX[2]}') AS mix,
+        max(value) FILTER (WHERE metric = '{CONVERSION_ORDERS}') AS orders
+      FROM s GROUP BY 1)
+SELECT month, 'pct_range' AS rule, metric, value FROM p
+WHERE (col LIKE 'pct\\_%' ESCAPE '\\' OR col LIKE '%\\_pct' ESCAPE '\\' OR col LIKE '%\\_share' ESCAPE '\\'
+       OR col LIKE '%\\_rate' ESCAPE '\\') AND col <> 'nps' AND (value < 0 OR value > 100)
+UNION ALL SELECT month, 'p50_le_p80', '{P50_SHIFTING}', p50 FROM w WHERE p50 > p80
+UNION ALL SELECT month, 'mix_sum', '{MIX[0]}', mix FROM w WHERE orders > 0 AND abs(mix - 100) > 1e-6
+"""

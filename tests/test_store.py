@@ -106,3 +106,14 @@ def test_failing_family_is_logged_and_others_land(spark, sf01):
     st, failed = store.stage_families(spark, Sources(spark, sf01), base, families=fams)
     assert failed == ["broken"]
     assert st.filter(F.col("metric").startswith("move_addons.")).count() > 0
+
+
+@pytest.mark.parametrize("name", ["store", "tail", "invariants"])
+def test_store_matches_reference_sql(spark, sf01, name):
+    from tests.oracle import assert_matches
+    st = store.monthly_metrics(Sources(spark, sf01))
+    cases = {"store": (st, store.monthly_store_sql()), "tail": (store.history_tail(st), store.history_tail_sql()),
+             "invariants": (store.metric_invariants(st), store.metric_invariants_sql())}
+    df, sql = cases[name]
+    n = assert_matches(df, sf01, sql, ["month", "metric"] if name != "invariants" else ["month", "rule", "metric"])
+    assert n > 0 or name == "invariants"
