@@ -727,3 +727,27 @@ UNION ALL
 SELECT 'segment_free', report_window, metric, a, CASE WHEN wo IS DISTINCT FROM a THEN wo ELSE o END
 FROM wide WHERE metric IN ('leads', 'conversion') AND (wo IS DISTINCT FROM a OR o IS DISTINCT FROM a)
 """
+
+
+FIRST_ORDER_FUNNEL_SQL = """
+WITH l AS (SELECT DISTINCT lead_id, request_id, date_trunc('month', created)::DATE AS month,
+             CASE WHEN source_details = 'Desktop Website' THEN 'desktop'
+                  WHEN source_details = 'Mobile Website' THEN 'mobile'
+                  WHEN source IN (1, 2, 3) THEN 'app' WHEN source = 4 THEN 'other' ELSE 'mobile' END AS ch
+           FROM move_leads
+           WHERE lower(user_flag) = 'normal' AND (move_type IS NULL OR move_type = 'intra_city')),
+r AS (SELECT month, request_id, count(*) AS leads, bool_or(ch = 'app') AS app, bool_or(ch = 'desktop') AS desktop,
+        bool_or(ch = 'mobile') AS mobile, bool_or(ch = 'other') AS other FROM l GROUP BY 1, 2),
+f AS (SELECT DISTINCT request_id FROM move_orders
+      WHERE NOT coalesce(lower(trim(status)) = 'cancelled', false) AND move_type = 'intra_city'),
+j AS (SELECT r.*, f.request_id IS NOT NULL AS conv FROM r LEFT JOIN f ON f.request_id = r.request_id)
+SELECT month, count(*) AS requests, sum(leads) AS leads, count(*) FILTER (WHERE conv) AS converted,
+  100.0 * count(*) FILTER (WHERE conv) / count(*) AS conversion,
+  count(*) FILTER (WHERE app) AS requests_app, count(*) FILTER (WHERE desktop) AS requests_desktop,
+  count(*) FILTER (WHERE mobile) AS requests_mobile, count(*) FILTER (WHERE other) AS requests_other,
+  100.0 * count(*) FILTER (WHERE app AND conv) / nullif(count(*) FILTER (WHERE app), 0) AS conversion_app,
+  100.0 * count(*) FILTER (WHERE desktop AND conv) / nullif(count(*) FILTER (WHERE desktop), 0) AS conversion_desktop,
+  100.0 * count(*) FILTER (WHERE mobile AND conv) / nullif(count(*) FILTER (WHERE mobile), 0) AS conversion_mobile,
+  100.0 * count(*) FILTER (WHERE other AND conv) / nullif(count(*) FILTER (WHERE other), 0) AS conversion_other
+FROM j GROUP BY month
+"""

@@ -49,3 +49,10 @@ def run_crew_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = fresh_run(spark, "crew_actions_clean")
     await_available(start_ingest(stream_table(spark, data_dir, "crew_actions"), table, checkpoint))
     return read_clean_actions(spark, table)
+
+
+CLEAN_ACTIONS_SQL = """
+SELECT DISTINCT action_id, order_id, lower(trim(action)) AS action, acted_at, lat, lon, received,
+  NOT (lat IS NULL OR lon IS NULL OR (lat = 0 AND lon = 0)) AS valid
+FROM crew_actions
+"""

@@ -150,3 +150,9 @@ def test_digest_queries_match_reference_sql(spark, sf01, name):
     }
     df, sql, keys = cases[name]
     assert assert_matches(df, sf01, sql, keys) > 0
+
+
+def test_first_order_funnel_matches_reference_sql(spark, sf01):
+    s = Sources(spark, sf01)
+    assert assert_matches(dg.first_order_funnel(s.move_leads, s.move_orders), sf01,
+                          dg.FIRST_ORDER_FUNNEL_SQL, ["month"]) > 0

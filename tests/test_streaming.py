@@ -93,3 +93,9 @@ def test_unique_demand_stream_ends_equal_to_batch(spark, sf01, stage, snapshot_e
     got = sorted(unique_demand.read_unique_demand(spark, table).collect())
     want = sorted(pl.unique_demand(Sources(spark, sf01).load_orders, customers).collect())
     assert got == want
+
+
+def test_clean_actions_statement_matches_a_batch_clean(spark, sf01):
+    from tests.oracle import assert_matches
+    df = crew_actions.clean_actions(Sources(spark, sf01).crew_actions.dropDuplicates(["action_id"]))
+    assert assert_matches(df, sf01, crew_actions.CLEAN_ACTIONS_SQL, ["action_id"]) > 0
