@@ -1268,3 +1268,20 @@ SELECT label, count(*) AS trips, sum(size) AS orders, sum(weight)::BIGINT AS wei
   sum(weight) / sum(capacity_kg) AS utilisation
 FROM g GROUP BY label
 """
+
+MARGIN_AND_REVISIONS_SQL = """
+WITH cur AS (SELECT order_id, arg_max_null(total_fare, (created, fare_id)) AS revised,
+               arg_max_null(discount, (created, fare_id)) AS discount
+             FROM load_fares WHERE is_current GROUP BY 1),
+o AS (SELECT date_trunc('month', o.created + INTERVAL 330 MINUTE)::DATE AS month, o.quoted_fare, c.revised,
+        c.discount, coalesce(c.revised, o.quoted_fare) AS realised
+      FROM load_orders o LEFT JOIN cur c ON c.order_id = o.order_id WHERE o.state = 3)
+SELECT month, count(*) AS orders, count(revised) AS revised_orders, sum(quoted_fare) / 100.0 AS quoted_revenue,
+  sum(realised) / 100.0 AS revenue,
+  sum(CASE WHEN revised IS NOT NULL AND quoted_fare IS NOT NULL THEN revised - quoted_fare END) / 100.0
+    AS revision_uplift,
+  sum(discount) / 100.0 AS discounts,
+  100.0 * revision_uplift / nullif(revenue, 0) AS revision_share,
+  100.0 * discounts / nullif(revenue, 0) AS discount_share
+FROM o GROUP BY 1
+"""

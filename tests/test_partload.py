@@ -51,6 +51,8 @@ CASES = [
     ("route_utilisation", lambda s: pl.route_utilisation(s.load_orders, s.batch_orders, s.load_batches,
                                                          s.load_vehicles, s.load_routes, s.load_customers),
      pl.route_utilisation_sql(), ["label"]),
+    ("margin_and_revisions", lambda s: pl.margin_and_revisions(s.load_orders, s.load_fares),
+     pl.MARGIN_AND_REVISIONS_SQL, ["month"]),
     ("batching_opportunity", lambda s: pl.batching_opportunity(s.load_orders, s.batch_orders),
      pl.BATCHING_OPPORTUNITY_SQL, ["month"]),
 ]
