@@ -1072,3 +1072,26 @@ UNION ALL
 SELECT 'week', date_trunc('week', d)::DATE, sum(leads), sum(orders),
   100.0 * sum(orders) / nullif(sum(leads), 0) FROM x GROUP BY 2
 """
+
+FARES_SQL = f"""
+WITH c AS (SELECT date_trunc('month', created)::DATE AS month, count(*) AS orders,
+    count(*) FILTER (WHERE surge IS NOT NULL AND surge <> 1.0) AS surge_orders,
+    count(*) FILTER (WHERE surge > 1.0) AS surge_up, count(*) FILTER (WHERE surge < 1.0) AS surge_down,
+    count(*) FILTER (WHERE trip_started IS NOT NULL) AS started_orders,
+    count(*) FILTER (WHERE trip_started IS NOT NULL AND fare_delta <> 0) AS changed,
+    count(*) FILTER (WHERE trip_started IS NOT NULL AND fare_delta > 0) AS up,
+    count(*) FILTER (WHERE trip_started IS NOT NULL AND fare_delta < 0) AS down,
+    median(fare_delta::DOUBLE) FILTER (WHERE trip_started IS NOT NULL AND fare_delta > 0) AS median_fare_up,
+    median(fare_delta::DOUBLE) FILTER (WHERE trip_started IS NOT NULL AND fare_delta < 0) AS median_fare_down,
+    count(*) FILTER (WHERE edits > 0 AND fare_delta <> 0) AS ewc
+  FROM move_orders WHERE move_type = 'intra_city' AND (package IS NULL OR lower(package) NOT LIKE 'nano%')
+  GROUP BY 1),
+u AS ({ORDER_VALUE_SQL})
+SELECT coalesce(c.month, u.month) AS month, c.orders, surge_orders, surge_up, surge_down, started_orders,
+  100.0 * surge_orders / nullif(c.orders, 0) AS surge_pct,
+  100.0 * changed / nullif(started_orders, 0) AS fare_change_pct,
+  100.0 * up / nullif(started_orders, 0) AS fare_up_pct, 100.0 * down / nullif(started_orders, 0) AS fare_down_pct,
+  median_fare_up, median_fare_down, 100.0 * ewc / nullif(c.orders, 0) AS edited_with_change_pct,
+  u.aov AS updated_aov, u.coupon_pct AS updated_coupon_pct
+FROM c FULL JOIN u ON c.month = u.month
+"""

@@ -30,6 +30,7 @@ CASES = [
     ("revenue_by_tier", lambda s: mv.revenue_by_tier(s.move_orders), mv.REVENUE_BY_TIER_SQL, ["month", "tier"]),
     ("channel_monthly", lambda s: mv.channel_monthly(s.move_leads, s.move_orders),
      mv.CHANNEL_MONTHLY_SQL, ["month", "channel"]),
+    ("fares", lambda s: mv.fares(s.move_orders), mv.FARES_SQL, ["month"]),
     ("conversion_trend", lambda s: mv.conversion_trend(s.move_leads, s.move_orders, "2026-02-01"),
      mv.conversion_trend_sql("2026-02-01"), ["grain", "period"]),
 ]
