@@ -356,8 +356,9 @@ def corridors(orders: DataFrame, routes: DataFrame, customers: DataFrame,
          .filter(F.col("label").isNotNull()))
     lanes = o.groupBy("label").agg(F.count("*").alias("orders"))
     parts = F.split(F.col("label"), r"\s+-\s+")
-    lanes = lanes.withColumn("origin", F.trim(parts[0])).withColumn("dest", F.trim(parts[1])) \
-                 .filter(F.col("dest").isNotNull())
+    lanes = (lanes.withColumn("origin", F.trim(F.try_element_at(parts, F.lit(1))))
+             .withColumn("dest", F.trim(F.try_element_at(parts, F.lit(2))))
+             .filter(F.col("dest").isNotNull()))
     ranked = lanes.withColumn("r", F.row_number().over(
         Window.orderBy(F.col("orders").desc(), F.col("label"))))
     top = ranked.filter(F.col("r") <= top_lanes)
@@ -1285,3 +1286,28 @@ SELECT month, count(*) AS orders, count(revised) AS revised_orders, sum(quoted_f
   100.0 * discounts / nullif(revenue, 0) AS discount_share
 FROM o GROUP BY 1
 """
+
+
+def corridors_sql(report_day: str = REPORT_DAY, days: int = 30, top_lanes: int = 30,
+                  two_way_k: int = 8, one_way_k: int = 3) -> str:
+    """Reference SQL for ``corridors`` without hubs (alphabetical direction)."""
+    d = f"DATE '{report_day}'"
+    return f"""
+WITH o AS (SELECT l.label FROM load_orders o JOIN ({_labels_sql()}) l ON l.route_id = o.route_id
+           WHERE o.{_EXTERNAL} AND {_LOCAL}::DATE BETWEEN {d} - {days - 1} AND {d}),
+lanes AS (SELECT label, count(*) AS orders, trim(regexp_split_to_array(label, '\\s+-\\s+')[1]) AS origin,
+            trim(regexp_split_to_array(label, '\\s+-\\s+')[2]) AS dest FROM o GROUP BY label),
+l2 AS (SELECT *, origin <= dest AS fwd, CASE WHEN origin <= dest THEN origin ELSE dest END AS a,
+         CASE WHEN origin <= dest THEN dest ELSE origin END AS b FROM lanes WHERE dest IS NOT NULL),
+top AS (SELECT label FROM l2 ORDER BY orders DESC, label LIMIT {top_lanes}),
+pairs AS (SELECT DISTINCT a, b FROM l2 WHERE label IN (SELECT label FROM top)),
+agg AS (SELECT a, b, sum(orders) FILTER (WHERE fwd) AS f, sum(orders) FILTER (WHERE NOT fwd) AS r
+        FROM l2 WHERE (a, b) IN (SELECT (a, b) FROM pairs) GROUP BY 1, 2),
+k AS (SELECT a || ' - ' || b AS corridor, coalesce(f, 0) AS forward_orders, coalesce(r, 0) AS return_orders,
+        coalesce(f, 0) + coalesce(r, 0) AS orders,
+        CASE WHEN coalesce(f, 0) > 0 AND coalesce(r, 0) > 0 THEN 'two_way' ELSE 'one_way' END AS kind FROM agg),
+rk AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY orders DESC, corridor) AS rank FROM k)
+SELECT kind, rank::INT AS rank, corridor, forward_orders, return_orders, orders,
+  100.0 * return_orders / nullif(orders, 0) AS return_share
+FROM rk WHERE (kind = 'two_way' AND rank <= {two_way_k}) OR (kind = 'one_way' AND rank <= {one_way_k})
+"""

@@ -53,6 +53,8 @@ CASES = [
      pl.route_utilisation_sql(), ["label"]),
     ("margin_and_revisions", lambda s: pl.margin_and_revisions(s.load_orders, s.load_fares),
      pl.MARGIN_AND_REVISIONS_SQL, ["month"]),
+    ("corridors", lambda s: pl.corridors(s.load_orders, s.load_routes, s.load_customers),
+     pl.corridors_sql(), ["kind", "rank"]),
     ("batching_opportunity", lambda s: pl.batching_opportunity(s.load_orders, s.batch_orders),
      pl.BATCHING_OPPORTUNITY_SQL, ["month"]),
 ]
