@@ -121,10 +121,45 @@ def _long(df: DataFrame, source: str, cut: str, metrics: Sequence[Metric]) -> Da
 def run_evaluate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The example metric sets by month: moving by city, part-load by pickup city, trucks by size."""
     s = Sources(spark, data_dir)
-    moving = evaluate_metrics(s.move_orders.withColumn("cut", F.initcap(F.trim("city"))), MOVING,
+    moving = evaluate_metrics(s.move_orders.withColumn("cut", F.lower(F.trim("city"))), MOVING,
                               "created", by=("cut",), id_col="order_id")
-    load = evaluate_metrics(s.load_orders.withColumn("cut", F.initcap(F.trim("pickup_city"))), PART_LOAD,
+    load = evaluate_metrics(s.load_orders.withColumn("cut", F.lower(F.trim("pickup_city"))), PART_LOAD,
                             "created", by=("cut",), utc=True, id_col="customer_id")
     trucks = evaluate_metrics(s.truck_demand.withColumn("cut", F.col("size")), TRUCKS, "ordered", by=("cut",))
     return (_long(moving, "moving", "cut", MOVING).unionByName(_long(load, "part_load", "cut", PART_LOAD))
             .unionByName(_long(trucks, "truck", "cut", TRUCKS)))
+
+
+def _unpivot_sql(source: str, sql: str) -> str:
+    return f"""SELECT '{source}' AS source, month, cut, metric, nullif(value, 'NaN'::DOUBLE) AS value
+  FROM (UNPIVOT (SELECT month, cut, coalesce(COLUMNS(* EXCLUDE (month, cut))::DOUBLE, 'NaN'::DOUBLE)
+                 FROM ({sql})) ON COLUMNS(* EXCLUDE (month, cut)) INTO NAME metric VALUE value)"""
+
+
+EVALUATE_METRICS_SQL = "\nUNION ALL ".join([
+    _unpivot_sql("moving", """
+SELECT date_trunc('month', created)::DATE AS month, lower(trim(city)) AS cut,
+  count(DISTINCT order_id) FILTER (WHERE move_type = 'intra_city') AS orders,
+  count(DISTINCT order_id) FILTER (WHERE lower(trim(status)) = 'completed') AS completed,
+  sum(total_fare) FILTER (WHERE lower(trim(status)) = 'completed') AS revenue,
+  quantile_cont(allocation_minutes, 0.8) FILTER (WHERE allocated = 1) AS p80_allocation_minutes,
+  100.0 * count(DISTINCT order_id) FILTER (WHERE lower(trim(status)) = 'completed')
+    / nullif(count(DISTINCT order_id) FILTER (WHERE move_type = 'intra_city'), 0) AS completion_pct,
+  sum(total_fare) FILTER (WHERE lower(trim(status)) = 'completed')
+    / nullif(count(DISTINCT order_id) FILTER (WHERE lower(trim(status)) = 'completed'), 0) AS aov
+FROM move_orders GROUP BY 1, 2"""),
+    _unpivot_sql("part_load", """
+SELECT date_trunc('month', created + INTERVAL 330 MINUTE)::DATE AS month, lower(trim(pickup_city)) AS cut,
+  count(*) AS placed, count(*) FILTER (WHERE state = 3) AS completed,
+  count(DISTINCT customer_id) FILTER (WHERE state = 3) AS customers,
+  sum(quoted_fare / 100.0) FILTER (WHERE state = 3) AS quoted,
+  100.0 * count(*) FILTER (WHERE state = 3) / count(*) AS fulfilment,
+  count(*) FILTER (WHERE state = 3)
+    / nullif(count(DISTINCT customer_id) FILTER (WHERE state = 3), 0) AS orders_per_customer
+FROM load_orders GROUP BY 1, 2"""),
+    _unpivot_sql("truck", """
+SELECT date_trunc('month', ordered)::DATE AS month, size AS cut, count(*) AS placed,
+  count(*) FILTER (WHERE driver_id IS NOT NULL) AS allocated, count(*) FILTER (WHERE status = 4) AS completed,
+  quantile_cont(estimate_km, 0.5) AS median_km, count(*) FILTER (WHERE status = 4) / count(*) AS ff
+FROM truck_demand GROUP BY 1, 2"""),
+])

@@ -56,3 +56,8 @@ def test_evaluated_metrics_match_sql(spark, sf01):
 def test_distinct_metric_needs_an_id(spark, sf01):
     with pytest.raises(ValueError):
         me.evaluate_metrics(Sources(spark, sf01).move_orders, [me.Metric("n", "distinct")], "created")
+
+
+def test_example_metric_sets_match_sql(spark, sf01):
+    assert assert_matches(me.run_evaluate_metrics(spark, sf01), sf01, me.EVALUATE_METRICS_SQL,
+                          ["source", "month", "cut", "metric"]) > 0
