@@ -377,9 +377,10 @@ def city_weekly_trend(orders: DataFrame, leads: DataFrame, actions: DataFrame, t
     spark = orders.sparkSession
     wk = [(w0.isoformat(), w0, w1) for w0, w1 in full_weeks(report_date, weeks)]
     period = Windows(spark, wk)
-    reg = F.explode(F.array(F.col("region_id").cast("string"), F.lit("All"))).alias("region")
+    # every row counts for the network; rows without a region count only there
+    reg = F.explode(F.array_compact(F.array(F.col("region_id").cast("string"), F.lit("All")))).alias("region")
     o = orders.select("*", reg)
-    l = leads.filter(F.col("region_id").isNotNull()).select("*", reg)
+    l = leads.select("*", reg)
     by = ("region",)
     keys = ["report_window", "region"]
     parts = [

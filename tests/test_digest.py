@@ -156,3 +156,15 @@ def test_first_order_funnel_matches_reference_sql(spark, sf01):
     s = Sources(spark, sf01)
     assert assert_matches(dg.first_order_funnel(s.move_leads, s.move_orders), sf01,
                           dg.FIRST_ORDER_FUNNEL_SQL, ["month"]) > 0
+
+
+def test_weekly_network_leads_equal_the_weekly_family(spark, sf01):
+    from haulmetrics.operators.periods import WEEK
+    s = Sources(spark, sf01)
+    trend = dg.city_weekly_trend(s.move_orders, s.move_leads, s.crew_actions, s.move_tickets)
+    net = {r.week: r.value for r in trend.filter("region = 'All' AND metric = 'leads'").collect()}
+    weekly = {r.week: r.leads for r in mv.leads_by_channel(s.move_leads, WEEK).collect()}
+    assert len(net) == 13
+    assert all(net[w] == weekly[w] for w in net)
+    regions = trend.filter("region <> 'All' AND metric = 'leads'").groupBy("week").sum("value").collect()
+    assert all(r[1] <= net[r.week] for r in regions)
