@@ -155,8 +155,9 @@ def read_records(index: DataFrame, folder: str, payload: bool = True) -> DataFra
                 yield _rows([_found(*_parse(data[o - start:o - start + n]), payload) for o, n in spans], READ)
 
     place = index.select("file", "offset", "length")
-    return (place.repartition("file", F.floor(F.col("offset") / STRETCH_BYTES)).sortWithinPartitions("file", "offset")
-            .mapInArrow(read, READ))
+    tasks = (place.agg(F.sum("length")).first()[0] or 0) // STRETCH_BYTES + 1
+    return (place.repartition(tasks, "file", F.floor(F.col("offset") / STRETCH_BYTES))
+            .sortWithinPartitions("file", "offset").mapInArrow(read, READ))
 
 
 def _found(fields: dict[str, str], http: dict[str, str], payload: bytes, keep: bool) -> tuple:
