@@ -102,6 +102,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             .where(F.col("rank") <= branches)
             .select(F.col("message_id").alias("branch"), "message_id", F.lit(0).alias("from_end")))
     for k, jump in enumerate(jumps):
+        path = stage(path, "chat-paths")
         path = path.unionByName(path.join(jump, "message_id").select(
             "branch", F.col("up").alias("message_id"), (F.col("from_end") + 2 ** k).alias("from_end")))
     return path.join(messages, "message_id").select("conv_id", "branch", "from_end", "role", "text")
