@@ -27,48 +27,41 @@ WINDOW_NAMES = ("mtd_this", "mtd_last", "wtd_this", "wtd_last", "lastwk",
                 "m1", "m2", "m3", "m4", "m5", "m6", "f1", "f2", "f3", "f4", "f5", "f6")
 
 
-def _month_back(first: dt.date) -> dt.date:
-    return (first - dt.timedelta(days=1)).replace(day=1)
+Span = tuple[dt.date, dt.date]
 
 
-def _clip(first: dt.date, day: int) -> dt.date:
-    return first.replace(day=min(day, calendar.monthrange(first.year, first.month)[1]))
+def calendar_month(day: dt.date, months_before: int = 0) -> Span:
+    """First and last day of the month that lies ``months_before`` months before ``day``'s."""
+    year, month = divmod(12 * day.year + day.month - 1 - months_before, 12)
+    return dt.date(year, month + 1, 1), dt.date(year, month + 1, calendar.monthrange(year, month + 1)[1])
+
+
+def same_days(day: dt.date, months_before: int = 0) -> Span:
+    """The days of an earlier month up to ``day``'s number in the month, or to that month's end."""
+    first, last = calendar_month(day, months_before)
+    return first, min(last, first + dt.timedelta(days=day.day - 1))
 
 
 def report_windows(report_date) -> list[tuple[str, dt.date, dt.date]]:
-    r = as_date(report_date)
-    month0 = r.replace(day=1)
-    last_month = _month_back(month0)
-    week0 = r - dt.timedelta(days=r.weekday())
-    out = [
-        ("mtd_this", month0, r),
-        ("mtd_last", last_month, _clip(last_month, r.day)),
-        ("wtd_this", week0, r),
-        ("wtd_last", week0 - dt.timedelta(days=7), r - dt.timedelta(days=7)),
-        ("lastwk", week0 - dt.timedelta(days=7), week0 - dt.timedelta(days=1)),
-    ]
-    m = month0
-    for k in range(1, 7):
-        m = _month_back(m)
-        out.append((f"m{k}", m, _clip(m, r.day)))
-    m = month0
-    for k in range(1, 7):
-        end = m - dt.timedelta(days=1)
-        m = end.replace(day=1)
-        out.append((f"f{k}", m, end))
-    return out
-
-
-def full_weeks(report_date, n: int = 13) -> list[tuple[dt.date, dt.date]]:
-    """The last ``n`` complete Monday-to-Sunday weeks up to R.
-
-    On a Sunday the current week is complete and is included.
-    """
-    r = as_date(report_date)
-    week0 = r - dt.timedelta(days=r.weekday())
-    last = week0 if r.weekday() == 6 else week0 - dt.timedelta(days=7)
-    return [(last - dt.timedelta(weeks=k), last - dt.timedelta(weeks=k) + dt.timedelta(days=6))
-            for k in range(n - 1, -1, -1)]
+    """(name, first day, last day) of every window, in the order of ``WINDOW_NAMES``."""
+    day, week = as_date(report_date), dt.timedelta(weeks=1)
+    monday = dt.date.fromisocalendar(*day.isocalendar()[:2], 1)
+    spans: dict[str, Span] = {
+        "mtd_this": same_days(day), "mtd_last": same_days(day, 1),
+        "wtd_this": (monday, day), "wtd_last": (monday - week, day - week),
+        "lastwk": (monday - week, monday - dt.timedelta(days=1)),
+        **{f"m{k}": same_days(day, k) for k in range(1, 7)},
+        **{f"f{k}": calendar_month(day, k) for k in range(1, 7)},
+    }
+    return [(name, *spans[name]) for name in WINDOW_NAMES]
+
+
+def full_weeks(report_date, n: int = 13) -> list[Span]:
+    """The latest ``n`` weeks, Monday to Sunday, that end on the report date or before it; oldest first."""
+    day = as_date(report_date)
+    sunday = day - dt.timedelta(days=day.isoweekday() % 7)
+    ends = [sunday - dt.timedelta(weeks=k) for k in reversed(range(n))]
+    return [(end - dt.timedelta(days=6), end) for end in ends]
 
 
 _WINDOW_SCHEMA = StructType([StructField("report_window", StringType(), False),

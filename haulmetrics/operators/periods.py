@@ -27,6 +27,17 @@ class Period:
 
     keys: tuple[str, ...] = ()
 
+    def within(self, df: DataFrame, ts: str, utc: bool = False) -> DataFrame:
+        """The rows that can fall in the period, filtered on the raw column so the scan prunes."""
+        start, end = self.span()
+        if start is None and end is None:
+            return df
+        return df.filter(local_range(ts, start or dt.date(1900, 1, 1), end or dt.date(9999, 1, 1), utc))
+
+    def span(self) -> tuple[dt.date | None, dt.date | None]:
+        """First day and the day after the last; None where open."""
+        return None, None
+
     def assign(self, df: DataFrame, ts: str, utc: bool = False) -> DataFrame:
         raise NotImplementedError
 
@@ -38,12 +49,11 @@ class Monthly(Period):
         self.start = as_date(start) if start else None
         self.end = as_date(end_exclusive) if end_exclusive else None
 
+    def span(self):
+        return self.start, self.end
+
     def assign(self, df, ts, utc=False):
-        if self.start or self.end:
-            lo = self.start or dt.date(1900, 1, 1)
-            hi = self.end or dt.date(9999, 1, 1)
-            df = df.filter(local_range(ts, lo, hi, utc))
-        return df.withColumn("month", month_start(basis_date(ts, utc)))
+        return self.within(df, ts, utc).withColumn("month", month_start(basis_date(ts, utc)))
 
 
 class Daily(Period):
@@ -55,11 +65,11 @@ class Daily(Period):
         self.start = as_date(start) if start else None
         self.end = as_date(end_exclusive) if end_exclusive else None
 
+    def span(self):
+        return self.start, self.end
+
     def assign(self, df, ts, utc=False):
-        if self.start or self.end:
-            df = df.filter(local_range(ts, self.start or dt.date(1900, 1, 1),
-                                       self.end or dt.date(9999, 1, 1), utc))
-        return df.withColumn("day", basis_date(ts, utc))
+        return self.within(df, ts, utc).withColumn("day", basis_date(ts, utc))
 
 
 class Weekly(Period):
@@ -88,9 +98,12 @@ class MonthTrend(Period):
         return (m.replace(year=m.year + 1, month=1) if m.month == 12
                 else m.replace(month=m.month + 1))
 
+    def span(self):
+        return self.month, self.next_month
+
     def assign(self, df, ts, utc=False):
         d = basis_date(ts, utc)
-        df = df.filter(local_range(ts, self.month, self.next_month, utc))
+        df = self.within(df, ts, utc)
         labels = []
         if "day" in self.grains:
             labels.append(F.struct(F.lit("day").alias("grain"), d.alias("period")))
@@ -133,9 +146,11 @@ class Windows(Period):
         self.lo = min(w[1] for w in windows)
         self.hi = max(w[2] for w in windows) + dt.timedelta(days=1)
 
+    def span(self):
+        return self.lo, self.hi
+
     def assign(self, df, ts, utc=False):
-        df = df.filter(local_range(ts, self.lo, self.hi, utc))
-        return (df.withColumn("day", basis_date(ts, utc))
+        return (self.within(df, ts, utc).withColumn("day", basis_date(ts, utc))
                 .join(self.days, "day", "inner").drop("day"))
 
 

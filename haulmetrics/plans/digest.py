@@ -307,62 +307,52 @@ def home_size(package: str = "package") -> Column:
     return out.otherwise("Unknown")
 
 
-def city_size_grid(orders: DataFrame, leads: DataFrame, report_date=REPORT_DATE,
-                   top_cities: int = 6) -> DataFrame:
+def city_size_grid(orders: DataFrame, leads: DataFrame, report_date=REPORT_DATE) -> DataFrame:
     """Month-to-date measures per city and home size against the mean of six same-days months.
 
-    Cities outside the ``top_cities`` busiest (by orders in the reading
-    range) collapse into 'Other'. Rows with size 'All' carry the city's
-    lead and order totals; city 'No city' holds leads without one.
+    Rows with size 'All' carry the city's lead and order totals; city 'No city'
+    holds leads and orders without one. ``d`` is the relative change.
     """
-    spark = orders.sparkSession
-    wins = [w for w in report_windows(report_date) if w[0] == "mtd_this" or w[0] in
-            [f"m{k}" for k in range(1, 7)]]
-    period = Windows(spark, wins)
+    wins = [w for w in report_windows(report_date) if w[0] in ("mtd_this", "m1", "m2", "m3", "m4", "m5", "m6")]
+    period = Windows(orders.sparkSession, wins)
     city = title_case("city", null_as="No city")
-    o = period.assign(orders.filter(F.col("move_type") == INTRA), "created").withColumn("city", city)
-    busiest = (o.groupBy("city").agg(F.count("*").alias("n"))
-               .withColumn("r", F.row_number().over(Window.orderBy(F.col("n").desc(), "city")))
-               .filter(F.col("r") <= top_cities).select("city", F.lit(True).alias("top")))
-    label = F.when(F.col("top"), F.col("city")).otherwise(F.lit("Other"))
-    o = o.join(busiest, "city", "left").withColumn("city", label) \
-         .withColumn("size", F.explode(F.array(home_size(), F.lit("All"))))
-    done = is_eq("status", "completed")
+    o = (period.assign(orders.filter(F.col("move_type") == INTRA), "created").withColumn("city", city)
+         .withColumn("size", F.explode(F.array(home_size(), F.lit("All")))))
+    done, rated = is_eq("status", "completed"), F.col("rating_class")
     g = o.groupBy("report_window", "city", "size").agg(
         F.count("*").alias("orders"), count_if(done).alias("completed"),
-        count_if(is_eq("status", "cancelled")).alias("cancelled"),
-        F.sum(F.when(done, F.col("total_fare"))).alias("revenue"),
-        F.avg(F.when(done, F.col("surge"))).alias("surge"))
+        count_if(is_eq("status", "cancelled")).alias("cancelled"), count_if(F.col("deallocations") > 0).alias("deallocated"),
+        F.sum(F.when(done, F.col("total_fare"))).alias("revenue"), F.avg(F.when(done, F.col("surge"))).alias("surge"),
+        count_if(done & rated.isNotNull()).alias("rated"), count_if(done & is_eq("rating_class", "promoter")).alias("promoters"),
+        count_if(done & is_eq("rating_class", "detractor")).alias("detractors"))
     g = g.select("report_window", "city", "size", F.col("orders").cast("double").alias("orders"),
-                 pct("completed", "orders").alias("completion_pct"),
-                 pct("cancelled", "orders").alias("cancel_pct"),
-                 ratio("revenue", "completed").alias("aov"), "surge")
-    l = period.assign(mv.counted_leads(leads), "created").withColumn("city", city) \
-        .join(busiest, "city", "left") \
-        .withColumn("city", F.when(F.col("city") == "No city", F.col("city")).otherwise(label)) \
-        .groupBy("report_window", "city").agg(F.count("*").cast("double").alias("leads")) \
-        .withColumn("size", F.lit("All"))
-    metrics = ["orders", "completion_pct", "cancel_pct", "aov", "surge"]
-    long = g.unpivot(["report_window", "city", "size"], metrics, "metric", "value") \
-        .unionByName(l.unpivot(["report_window", "city", "size"], ["leads"], "metric", "value"))
-    w = F.col("report_window")
+                 pct("completed", "orders").alias("completion_pct"), pct("cancelled", "orders").alias("cancel_pct"),
+                 pct("deallocated", "orders").alias("deallocation_pct"),
+                 ratio("revenue", "completed").cast("double").alias("aov"), "surge",
+                 pct(F.col("promoters") - F.col("detractors"), F.col("rated")).alias("nps"))
+    l = (mv.counted_leads(period.within(leads, "created")).withColumn("city", city))
+    l = (period.assign(l, "created").groupBy("report_window", "city").agg(F.count("*").cast("double").alias("leads"))
+         .withColumn("size", F.lit("All")))
+    keys = ["report_window", "city", "size"]
+    long = g.unpivot(keys, [c for c in g.columns if c not in keys], "metric", "value") \
+        .unionByName(l.unpivot(keys, ["leads"], "metric", "value"))
+    now = F.col("report_window") == "mtd_this"
     cmp = long.groupBy("city", "size", "metric").agg(
-        F.max(F.when(w == "mtd_this", F.col("value"))).alias("mtd"),
-        F.avg(F.when(w != "mtd_this", F.col("value"))).alias("base6"),
-        F.max(F.when((w == "mtd_this") & (F.col("metric") == "orders"), F.col("value"))).alias("mtd_orders"))
-    mo = F.max("mtd_orders").over(Window.partitionBy("city", "size"))
-    return cmp.withColumn("mtd_orders", F.coalesce(mo, F.lit(0.0)).cast("long")) \
-              .withColumn("d", F.when(F.col("base6") != 0, (F.col("mtd") - F.col("base6")) / F.col("base6")))
+        F.max(F.when(now, F.col("value"))).alias("mtd"), F.avg(F.when(~now, F.col("value"))).alias("base6"))
+    counts = cmp.filter(F.col("metric") == "orders").select("city", "size", F.col("mtd").cast("long").alias("mtd_orders"))
+    return cmp.join(counts, ["city", "size"], "left").select(
+        "city", "size", "metric", "mtd", "base6", F.coalesce("mtd_orders", F.lit(0)).cast("long").alias("mtd_orders"),
+        F.when(F.col("base6") != 0, (F.col("mtd") - F.col("base6")) / F.col("base6")).alias("d"))
 
 
 def grid_summary(grid: DataFrame, thin: int = 30) -> DataFrame:
     """Per metric: grid cells, cells under ``thin`` orders, and cells worse or better than base.
 
-    Cancellations are better when lower; every other measure when higher.
+    Cancellations and deallocations are better when lower; every other measure when higher.
     Thin cells are flagged and left out of the worse/better counts.
     """
     cells = grid.filter(F.col("size") != "All")
-    sign = F.when(F.col("metric") == "cancel_pct", -1.0).otherwise(1.0)
+    sign = F.when(F.col("metric").isin("cancel_pct", "deallocation_pct"), -1.0).otherwise(1.0)
     d = F.col("d") * sign
     thin_c = F.col("mtd_orders") < thin
     return cells.groupBy("metric").agg(

@@ -125,8 +125,7 @@ def with_day_spine(history: DataFrame, report_day) -> DataFrame:
     """One row per day from the first day with any field up to the report day."""
     d = as_date(report_day)
     h = history.filter(F.col("day") <= F.lit(d))
-    any_field = F.coalesce(*[F.col(f).isNotNull() for f in FIELDS])
-    first = h.filter(any_field).agg(F.min("day").alias("lo"))
+    first = h.filter(F.coalesce(*[F.col(f).cast("double") for f in FIELDS]).isNotNull()).agg(F.min("day").alias("lo"))
     spine = first.select(F.explode(F.sequence("lo", F.lit(d))).alias("day"))
     return spine.join(h, "day", "left").select("day", *FIELDS)
 

@@ -66,9 +66,9 @@ def counted_leads(leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def leads_by_channel(leads: DataFrame, period: Period = MONTH, by: Sequence[str] = ()) -> DataFrame:
     """Distinct counted leads per period, total and per acquisition channel."""
-    df = _assigned(counted_leads(leads.select("lead_id", "created", "source", "source_details",
-                                              "user_flag", "move_type", *by), by),
-                   period, "created")
+    columns = leads.select("lead_id", "created", "source", "source_details", "user_flag", "move_type", *by)
+    # the date range comes before removing copies (which are equal), so that it reaches the scan
+    df = _assigned(counted_leads(period.within(columns, "created"), by), period, "created")
     ch = lead_channel()
     return (df.groupBy(*_keys(period, by))
             .agg(F.count("*").alias("leads"),
@@ -399,7 +399,7 @@ def vendor_earnings(orders: DataFrame, period: Period = MONTH, by: Sequence[str]
     df = _assigned(df, period, "updated")
     keys = _keys(period, by)
     per_vendor = df.groupBy(*keys, "vendor_id").agg(
-        F.sum("vendor_fare").alias("earnings"), F.count("*").alias("n"))
+        F.sum(_zero("vendor_fare")).alias("earnings"), F.count("*").alias("n"))
     return per_vendor.groupBy(*keys).agg(
         F.count("*").alias("active_vendors"), F.sum("n").cast("long").alias("orders"),
         _percentile(F.col("earnings"), 0.5, approx).alias("p50_earnings"),
@@ -960,7 +960,7 @@ FROM o GROUP BY month
 
 VENDOR_EARNINGS_SQL = """
 WITH v AS (
-  SELECT date_trunc('month', updated)::DATE AS month, vendor_id, sum(vendor_fare) AS earnings,
+  SELECT date_trunc('month', updated)::DATE AS month, vendor_id, sum(coalesce(vendor_fare, 0)) AS earnings,
          count(DISTINCT order_id) AS n
   FROM move_orders
   WHERE lower(trim(status)) = 'completed' AND (package IS NULL OR lower(package) NOT LIKE 'nano%')

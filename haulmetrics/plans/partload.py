@@ -148,8 +148,7 @@ def daily_demand(orders: DataFrame, customers: DataFrame) -> DataFrame:
                         customers)
     return o.groupBy(local_day("created").alias("day")).agg(
         F.count("*").alias("placed"), count_if(done()).alias("completed"),
-        (F.sum(F.when(done(), F.col("quoted_fare")).otherwise(F.lit(0))) / 100.0)
-        .alias("est_revenue"))
+        (F.coalesce(F.sum(F.when(done(), F.col("quoted_fare"))), F.lit(0)) / 100.0).alias("est_revenue"))
 
 
 def order_weight_kg(rounded: bool = True) -> Column:
@@ -339,14 +338,14 @@ def route_weekly(orders: DataFrame, routes: DataFrame, customers: DataFrame,
 
 def corridors(orders: DataFrame, routes: DataFrame, customers: DataFrame,
               report_day=REPORT_DAY, days: int = 30, top_lanes: int = 30,
-              hubs: Sequence[str] = (), two_way_k: int = 8, one_way_k: int = 3) -> DataFrame:
+              hubs: Sequence[str] | None = None, n_hubs: int = 3) -> DataFrame:
     """Pair the busiest lanes with their reverse lanes.
 
-    A lane label reads "Origin - Destination"; its reverse swaps the halves.
-    Each pair gets a canonical direction: a hub origin first, otherwise the
-    alphabetically smaller origin. Output: the top two-way corridors (both
-    directions carried orders) and the top one-way lanes, with the share of
-    the pair's orders running in the return direction.
+    A lane label reads "Origin - Destination"; its reverse swaps the halves. A
+    corridor that runs both ways starts at its hub, else at the end that comes
+    first in the alphabet; ``hubs`` are by default the ``n_hubs`` cities where
+    most orders start. A corridor that runs one way is named as it runs. Ranks
+    count by orders within each kind.
     """
     d = as_date(report_day)
     lo = d - dt.timedelta(days=days - 1)
@@ -359,33 +358,28 @@ def corridors(orders: DataFrame, routes: DataFrame, customers: DataFrame,
     lanes = (lanes.withColumn("origin", F.trim(F.try_element_at(parts, F.lit(1))))
              .withColumn("dest", F.trim(F.try_element_at(parts, F.lit(2))))
              .filter(F.col("dest").isNotNull()))
-    ranked = lanes.withColumn("r", F.row_number().over(
-        Window.orderBy(F.col("orders").desc(), F.col("label"))))
-    top = ranked.filter(F.col("r") <= top_lanes)
-    hub = F.col("origin").isin(list(hubs)) if hubs else F.lit(False)
-    hub_d = F.col("dest").isin(list(hubs)) if hubs else F.lit(False)
-    forward = (hub & ~hub_d) | ((hub == hub_d) & (F.col("origin") <= F.col("dest")))
-    keyed = lanes.withColumn("a", F.when(forward, F.col("origin")).otherwise(F.col("dest"))) \
-                 .withColumn("b", F.when(forward, F.col("dest")).otherwise(F.col("origin"))) \
-                 .withColumn("fwd", forward)
-    pairs = keyed.join(top.select("label"), "label", "left_semi").select("a", "b").distinct()
-    agg = (keyed.join(pairs, ["a", "b"]).groupBy("a", "b").agg(
-        F.sum(F.when(F.col("fwd"), F.col("orders")).otherwise(0)).alias("forward_orders"),
-        F.sum(F.when(~F.col("fwd"), F.col("orders")).otherwise(0)).alias("return_orders")))
-    agg = agg.withColumn("orders", F.col("forward_orders") + F.col("return_orders")) \
-             .withColumn("kind", F.when((F.col("forward_orders") > 0) & (F.col("return_orders") > 0),
-                                        "two_way").otherwise("one_way")) \
-             .withColumn("corridor", F.concat_ws(" - ", "a", "b")) \
-             .withColumn("return_share", pct("return_orders", "orders"))
-    agg = agg.withColumn("rank", F.row_number().over(
-        Window.partitionBy("kind").orderBy(F.col("orders").desc(), F.col("corridor"))))
-    keep = ((F.col("kind") == "two_way") & (F.col("rank") <= two_way_k)) | \
-           ((F.col("kind") == "one_way") & (F.col("rank") <= one_way_k))
-    return agg.filter(keep).select(
-        "kind", F.col("rank").cast("int").alias("rank"), "corridor",
-        F.col("forward_orders").cast("long").alias("forward_orders"),
-        F.col("return_orders").cast("long").alias("return_orders"),
-        F.col("orders").cast("long").alias("orders"), "return_share")
+    if hubs is None:
+        starts = lanes.groupBy(F.col("origin").alias("hub")).agg(F.sum("orders").alias("n"))
+        hub = starts.orderBy(F.desc("n"), "hub").limit(n_hubs).agg(F.collect_list("hub").alias("hubs"))
+        lanes = lanes.crossJoin(F.broadcast(hub))  # one row
+    else:
+        lanes = lanes.withColumn("hubs", F.array(*map(F.lit, hubs)).cast("array<string>"))
+    start_hub, end_hub = F.array_contains("hubs", F.col("origin")), F.array_contains("hubs", F.col("dest"))
+    ahead = (start_hub & ~end_hub) | ((start_hub == end_hub) & (F.col("origin") <= F.col("dest")))
+    keyed = lanes.select("label", "orders", ahead.alias("ahead"), F.when(ahead, F.col("origin")).otherwise(F.col("dest")).alias("a"),
+                         F.when(ahead, F.col("dest")).otherwise(F.col("origin")).alias("b"))
+    top = keyed.orderBy(F.desc("orders"), "label").limit(top_lanes).select("a", "b").distinct()
+    way = lambda ahead: F.coalesce(F.sum(F.when(F.col("ahead") == ahead, F.col("orders"))), F.lit(0))
+    g = keyed.join(top, ["a", "b"]).groupBy("a", "b").agg(way(True).alias("out"), way(False).alias("back"))
+    backwards = F.col("out") == 0
+    g = g.select(F.when((F.col("out") > 0) & (F.col("back") > 0), "two_way").otherwise("one_way").alias("kind"),
+                 F.when(backwards, F.concat_ws(" - ", "b", "a")).otherwise(F.concat_ws(" - ", "a", "b")).alias("corridor"),
+                 F.when(backwards, F.col("back")).otherwise(F.col("out")).alias("forward_orders"),
+                 F.when(backwards, F.lit(0)).otherwise(F.col("back")).cast("long").alias("return_orders"))
+    g = g.withColumn("orders", F.col("forward_orders") + F.col("return_orders"))
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.col("orders").desc(), F.col("corridor")))
+    return g.select("kind", rank.alias("rank"), "corridor", "forward_orders", "return_orders", "orders",
+                    pct("return_orders", "orders").alias("return_share"))
 
 
 # ---------------------------------------------------------------- order profiles
@@ -1288,26 +1282,25 @@ FROM o GROUP BY 1
 """
 
 
-def corridors_sql(report_day: str = REPORT_DAY, days: int = 30, top_lanes: int = 30,
-                  two_way_k: int = 8, one_way_k: int = 3) -> str:
-    """Reference SQL for ``corridors`` without hubs (alphabetical direction)."""
+def corridors_sql(report_day: str = REPORT_DAY, days: int = 30, top_lanes: int = 30, n_hubs: int = 3) -> str:
+    """Reference SQL for ``corridors`` with its default hubs."""
     d = f"DATE '{report_day}'"
     return f"""
 WITH o AS (SELECT l.label FROM load_orders o JOIN ({_labels_sql()}) l ON l.route_id = o.route_id
            WHERE o.{_EXTERNAL} AND {_LOCAL}::DATE BETWEEN {d} - {days - 1} AND {d}),
 lanes AS (SELECT label, count(*) AS orders, trim(regexp_split_to_array(label, '\\s+-\\s+')[1]) AS origin,
             trim(regexp_split_to_array(label, '\\s+-\\s+')[2]) AS dest FROM o GROUP BY label),
-l2 AS (SELECT *, origin <= dest AS fwd, CASE WHEN origin <= dest THEN origin ELSE dest END AS a,
-         CASE WHEN origin <= dest THEN dest ELSE origin END AS b FROM lanes WHERE dest IS NOT NULL),
-top AS (SELECT label FROM l2 ORDER BY orders DESC, label LIMIT {top_lanes}),
-pairs AS (SELECT DISTINCT a, b FROM l2 WHERE label IN (SELECT label FROM top)),
-agg AS (SELECT a, b, sum(orders) FILTER (WHERE fwd) AS f, sum(orders) FILTER (WHERE NOT fwd) AS r
-        FROM l2 WHERE (a, b) IN (SELECT (a, b) FROM pairs) GROUP BY 1, 2),
-k AS (SELECT a || ' - ' || b AS corridor, coalesce(f, 0) AS forward_orders, coalesce(r, 0) AS return_orders,
-        coalesce(f, 0) + coalesce(r, 0) AS orders,
-        CASE WHEN coalesce(f, 0) > 0 AND coalesce(r, 0) > 0 THEN 'two_way' ELSE 'one_way' END AS kind FROM agg),
-rk AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY orders DESC, corridor) AS rank FROM k)
-SELECT kind, rank::INT AS rank, corridor, forward_orders, return_orders, orders,
-  100.0 * return_orders / nullif(orders, 0) AS return_share
-FROM rk WHERE (kind = 'two_way' AND rank <= {two_way_k}) OR (kind = 'one_way' AND rank <= {one_way_k})
+hubs AS (SELECT origin FROM lanes WHERE dest IS NOT NULL GROUP BY 1 ORDER BY sum(orders) DESC, 1 LIMIT {n_hubs}),
+e AS (SELECT *, CASE WHEN origin IN (FROM hubs) AND dest NOT IN (FROM hubs) THEN true
+                     WHEN dest IN (FROM hubs) AND origin NOT IN (FROM hubs) THEN false ELSE origin <= dest END AS ahead
+      FROM lanes WHERE dest IS NOT NULL),
+k AS (SELECT *, CASE WHEN ahead THEN origin ELSE dest END AS a, CASE WHEN ahead THEN dest ELSE origin END AS b FROM e),
+top AS (SELECT a || '|' || b AS pair FROM k ORDER BY orders DESC, label LIMIT {top_lanes}),
+g AS (SELECT a, b, coalesce(sum(orders) FILTER (WHERE ahead), 0) AS f, coalesce(sum(orders) FILTER (WHERE NOT ahead), 0) AS r
+      FROM k WHERE a || '|' || b IN (FROM top) GROUP BY 1, 2),
+n AS (SELECT CASE WHEN f > 0 AND r > 0 THEN 'two_way' ELSE 'one_way' END AS kind, f + r AS orders,
+        CASE WHEN f = 0 THEN b || ' - ' || a ELSE a || ' - ' || b END AS corridor,
+        CASE WHEN f = 0 THEN r ELSE f END AS forward_orders, CASE WHEN f = 0 THEN 0 ELSE r END AS return_orders FROM g)
+SELECT *, row_number() OVER (PARTITION BY kind ORDER BY orders DESC, corridor) AS rank,
+  100.0 * return_orders / orders AS return_share FROM n
 """

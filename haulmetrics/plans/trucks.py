@@ -116,7 +116,7 @@ def revenue(demand: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Completed orders, revenue (fare rounded up plus discounts) and order value per band."""
     df = _with_band(in_scope(demand).filter((F.col("status") == 4) & F.col("order_id").isNotNull()),
                     staged)
-    row_rev = (F.ceil("final_fare") + F.coalesce("coupon_discount", F.lit(0))
+    row_rev = (F.coalesce(F.ceil("final_fare"), F.lit(0)) + F.coalesce("coupon_discount", F.lit(0))
                + F.coalesce("referral_discount", F.lit(0)) + F.coalesce("subscription_discount", F.lit(0)))
     g = df.groupBy("month", "band").agg(
         F.count_distinct("order_id").alias("completed"),
@@ -274,7 +274,7 @@ FROM c GROUP BY 1, 2
 
 REVENUE_SQL = f"""
 SELECT date_trunc('month', ordered)::DATE AS month, {_BAND} AS band, count(DISTINCT order_id) AS completed,
-  sum(ceil(final_fare) + coalesce(coupon_discount, 0) + coalesce(referral_discount, 0)
+  sum(coalesce(ceil(final_fare), 0) + coalesce(coupon_discount, 0) + coalesce(referral_discount, 0)
       + coalesce(subscription_discount, 0)) AS revenue,
   coalesce(revenue / nullif(completed, 0), 0) AS aov
 FROM truck_demand WHERE {_SCOPE} AND status = 4 AND order_id IS NOT NULL

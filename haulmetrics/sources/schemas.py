@@ -9,7 +9,7 @@ tables whose first column never repeats; jobs rely on nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
 _T = {
@@ -20,6 +20,11 @@ _T = {
     "boolean": BooleanType(),
     "ts": TimestampNTZType(),
     "money": DecimalType(14, 2),
+    "date": DateType(),
+    "hours": DecimalType(6, 2),
+    "ids": ArrayType(LongType()),
+    "configs": ArrayType(StructType([StructField("service_types", ArrayType(StringType())),
+                                     StructField("excluded_package_ids", ArrayType(LongType()))])),
 }
 
 
@@ -32,6 +37,15 @@ def _schema(spec: str) -> StructType:
 
 
 SCHEMAS: dict[str, StructType] = {
+    "order_modifications": _schema(
+        "modification_id bigint,order_id bigint,created ts,category string,source string,phase string"),
+    "vendor_wallet_entries": _schema(
+        "entry_id bigint,kind string,owner_id bigint,created ts,amount money,withdrawal_status string,"
+        "recharge_status int,flow string,owner_known boolean,vendor_id bigint,configs configs"),
+    "load_trip_log": _schema(
+        "entry_id bigint,kind string,recorded ts,order_id bigint,picked_up_at ts,dropped_at ts,drop_estimate_at ts,"
+        "order_ids ids,distance_km double,batch_id bigint,trip_cost bigint"),
+    "partner_days": _schema("driver_id bigint,region_id bigint,size string,day date,login_hours hours"),
     "move_leads": _schema(
         "lead_id bigint, request_id bigint, created ts, source int, source_details string,"
         " user_flag string, move_type string, city string, region_id bigint, latest_score int"),
@@ -117,4 +131,6 @@ UNIQUE_KEY: dict[str, str] = {
     "truck_demand": "demand_id",
 }
 
-SOURCE_TABLES = tuple(name for name in SCHEMAS if name != "events")
+# The tables that daily jobs depend on, checked before they run.
+SOURCE_TABLES = ("move_leads", "move_orders", "move_tickets", "crew_actions", "load_orders", "load_fares", "batch_orders",
+                 "load_batches", "load_vehicles", "load_routes", "load_customers", "truck_demand")

@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from haulmetrics.sources.schemas import SCHEMAS
 
 
-def stream_table(spark: SparkSession, location: str, name: str,
+def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a source table with its declared schema.
 
-    ``location`` is either a folder of the table's files or a folder holding
-    ``<name>.parquet`` next to other tables (then only that file is read).
+    ``<data_dir>/<name>.parquet`` may be one file or a folder of files, on any
+    file system that Spark reads. It is given as a pattern, since Spark takes
+    a plain stream path for a folder.
     Files are taken in arrival order; ``max_files_per_trigger`` bounds the
     size of each micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(location, name)
-    if os.path.isdir(folder):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
 def await_available(query: StreamingQuery) -> StreamingQuery:

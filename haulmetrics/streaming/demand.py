@@ -27,7 +27,7 @@ def daily_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
          .join(internal_ids(customers), "customer_id", "left_anti"))
     return o.groupBy(local_day("created").alias("day")).agg(
         F.count("*").alias("placed"), count_if(done()).alias("completed"),
-        F.sum(F.when(done(), F.col("quoted_fare")).otherwise(F.lit(0))).alias("est_minor"))
+        F.coalesce(F.sum(F.when(done(), F.col("quoted_fare"))), F.lit(0)).alias("est_minor"))
 
 
 def start_daily_demand(orders: DataFrame, customers: DataFrame, table: str, checkpoint: str,

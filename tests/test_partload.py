@@ -66,3 +66,25 @@ def test_partload_matches_reference_sql(spark, request, folder, name, build, sql
     data_dir = request.getfixturevalue(folder)
     n = assert_matches(build(Sources(spark, data_dir)), data_dir, sql, keys)
     assert n > 0
+
+
+def test_corridors_start_at_hubs_and_name_one_way_lanes_as_they_run(spark):
+    # rows made up for this test
+    routes = spark.createDataFrame([(1, "Agra - Pune"), (2, "Pune - Agra"), (3, "Thane - Goa"), (4, "Pune - Surat")],
+                                   "route_id bigint, label string") \
+        .selectExpr("*", "'x' AS drop_city", "'True' AS is_active", "timestamp_ntz'2026-01-01' AS updated")
+    trips = [(1, 1), (2, 3), (3, 2), (4, 1)]
+    orders = spark.createDataFrame([(100 * r + i, r) for r, n in trips for i in range(n)], "order_id bigint, route_id bigint") \
+        .selectExpr("*", "1L AS customer_id", "timestamp_ntz'2026-03-10' AS created")
+    customers = spark.createDataFrame([(9, True)], "customer_id bigint, is_internal boolean")
+    rows = {r.corridor: (r.kind, r.forward_orders, r.return_orders)
+            for r in pl.corridors(orders, routes, customers, n_hubs=1).collect()}
+    assert rows == {"Pune - Agra": ("two_way", 3, 1), "Thane - Goa": ("one_way", 2, 0), "Pune - Surat": ("one_way", 1, 0)}
+
+
+def test_null_fares_count_as_zero_revenue(spark):
+    # rows made up for this test: a day on which every order was completed without a fare
+    orders = spark.sql("SELECT 1L AS order_id, 1L AS customer_id, timestamp_ntz'2026-03-10' AS created, 3 AS state, "
+                       "CAST(NULL AS bigint) AS quoted_fare")
+    customers = spark.createDataFrame([(9, True)], "customer_id bigint, is_internal boolean")
+    assert pl.daily_demand(orders, customers).first().est_revenue == 0

@@ -37,7 +37,7 @@ def stage(spark):
 def _in_two_runs(spark, stage, src, name, parts, start, shuffle=False):
     """Run the stream over the first half of the files, stop, add the rest, resume."""
     pending = tempfile.mkdtemp(dir=stage)
-    live = os.path.join(stage, "in", name)
+    live = os.path.join(stage, "in", f"{name}.parquet")
     os.makedirs(live)
     files = _split(src, pending, parts, shuffle)
     half = len(files) // 2
@@ -99,3 +99,17 @@ def test_clean_actions_statement_matches_a_batch_clean(spark, sf01):
     from tests.oracle import assert_matches
     df = crew_actions.clean_actions(Sources(spark, sf01).crew_actions.dropDuplicates(["action_id"]))
     assert assert_matches(df, sf01, crew_actions.CLEAN_ACTIONS_SQL, ["action_id"]) > 0
+
+
+def test_registered_streams_read_tables_of_many_files(spark, sf001, stage):
+    for name in ("crew_actions", "load_orders", "load_customers", "move_orders"):
+        folder = os.path.join(stage, f"{name}.parquet")
+        os.makedirs(folder)
+        _split(os.path.join(sf001, f"{name}.parquet"), folder, 3)
+    pairs = [(on_time.run_on_time_stream, mv.run_on_time), (demand.run_daily_demand_stream, pl.run_daily_demand),
+             (unique_demand.run_unique_demand_stream, pl.run_unique_demand)]
+    for stream, batch in pairs:
+        got, want = stream(spark, stage), batch(spark, stage)
+        assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+    ids = crew_actions.run_crew_actions_ingest(spark, stage).select("action_id")
+    assert ids.count() == Sources(spark, stage).crew_actions.select("action_id").distinct().count() > 0
