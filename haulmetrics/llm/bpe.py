@@ -20,7 +20,6 @@ from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -129,9 +128,9 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(path)
         for rows in small_batches(batches):
-            yield pa.RecordBatch.from_pandas(
-                pd.DataFrame({"doc_id": rows["doc_id"], "ids": [codec.encode(t) for t in rows["text"]]}),
-                pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())]), preserve_index=False)
+            ids = [codec.encode(text) for text in rows["text"]]
+            yield pa.RecordBatch.from_arrays([pa.array(rows["doc_id"], pa.int64()), pa.array(ids, pa.binary())],
+                                             ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +41,8 @@ def word_list(text: Column) -> Column:
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pd.DataFrame]:
-    """Arrow batches as pandas frames of at most ``rows`` rows, so that one batch of long texts stays small."""
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[dict[str, list]]:
+    """Arrow batches as lists by column, at most ``rows`` rows at a time, so that results over long texts stay small."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows).to_pandas()
+            yield batch.slice(start, rows).to_pydict()

@@ -17,7 +17,7 @@ similarity of 0.75 or more; linked documents form groups.
 
 Documents without words have an empty set and are linked with nothing; those of
 fewer than five words have their whole word sequence as the only shingle. Rows
-that repeat a ``doc_id`` share its verdict. Extra columns play no part.
+that repeat a ``doc_id`` share its verdict; rows without one are kept. Extra columns play no part.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 found = shingles(text)
                 bands = _bands(found) if len(found) else np.empty(0, np.int64)
                 sizes.append(len(found))
-                digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else b"%d" % doc_id)
+                digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else str(doc_id).encode())
                 left.append(bands[:BANDS])
                 right.append(bands[BANDS:])
             bands = pa.list_(pa.int64())

@@ -162,7 +162,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text = F.array_join(F.zip_with(between, "mentions", lambda plain, mention: F.concat(
         plain, F.when(mention.isNull(), "").otherwise(_dressed(mention, F.col("known"))))), "")
     new = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}
-    replaced = (private.join(known, F.col("row.doc_id") == F.col("id")).select("row", text.alias("new"))
+    replaced = (private.join(known, F.col("row.doc_id").eqNullSafe(F.col("id"))).select("row", text.alias("new"))
                 .select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]))
     return clean.unionByName(replaced)
 

@@ -62,16 +62,16 @@ def _lines(first: str, fields: dict[str, object]) -> bytes:
     return (first + "\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None) + "\r\n").encode()
 
 
-def _record(page, date: str) -> bytes:
+def _record(page: dict, date: str) -> bytes:
     """One gzipped WARC record. Revisits keep the HTTP header, which holds the payload's length, and no payload."""
-    revisit = page.record_type == "revisit"
-    block = _lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": page.payload_bytes})
-    block += b"" if revisit else page.payload
-    target = _record_id(page.page_id) if page.url is None else quote(page.url, safe="%/:=&?~#+!$,;'@()*[]")
+    revisit = page["record_type"] == "revisit"
+    block = _lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["payload_bytes"]})
+    block += b"" if revisit else page["payload"]
+    target = _record_id(page["page_id"]) if page["url"] is None else quote(page["url"], safe="%/:=&?~#+!$,;'@()*[]")
     head = _lines("WARC/1.1", {
-        "WARC-Type": page.record_type, "WARC-Record-ID": f"<{_record_id(page.page_id)}>", "WARC-Date": date,
-        "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha1:{_digest(page.sha1)}",
-        "WARC-Refers-To": f"<{_record_id(int(page.refers_to))}>" if revisit else None,
+        "WARC-Type": page["record_type"], "WARC-Record-ID": f"<{_record_id(page['page_id'])}>", "WARC-Date": date,
+        "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha1:{_digest(page['sha1'])}",
+        "WARC-Refers-To": f"<{_record_id(page['refers_to'])}>" if revisit else None,
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None,
         "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)})
     return gzip.compress(head + block + b"\r\n\r\n", 6, mtime=0)
@@ -120,7 +120,7 @@ def write_archives(records: DataFrame, folder: str, date: datetime | None = None
         out, name, offset = None, "", 0
         for rows in small_batches(batches):
             index = []
-            for page in rows.itertuples(index=False):
+            for page in (dict(zip(rows, values)) for values in zip(*rows.values())):
                 if out is None or offset > FILE_BYTES:
                     if out is not None:
                         out.close()
@@ -128,9 +128,8 @@ def write_archives(records: DataFrame, folder: str, date: datetime | None = None
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
                 record = _record(page, date)
                 out.write(record)
-                refers_to = None if pd.isna(page.refers_to) else int(page.refers_to)
-                index.append((page.page_id, page.record_type, refers_to, page.url, _digest(page.sha1), name, offset,
-                              len(record)))
+                index.append((page["page_id"], page["record_type"], page["refers_to"], page["url"], _digest(page["sha1"]),
+                              name, offset, len(record)))
                 offset += len(record)
             yield _rows(index, INDEX)
         if out is not None:
