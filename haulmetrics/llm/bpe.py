@@ -25,13 +25,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmetrics.llm.common import small_batches, table
+from haulmetrics.llm.common import Remembered, small_batches, table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Pre-tokens whose ids a Python worker remembers; the store is emptied when full, which bounds its memory.
-REMEMBERED = 500_000
+#: Pre-tokens whose ids a Python worker remembers, in each of two generations.
+REMEMBERED = 250_000
 LEAF_BITS = 8
 LEAF_MASK = (1 << LEAF_BITS) - 1
 
@@ -87,25 +87,22 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Codec(dict):
-    """Encodes and decodes by one rank file; as a dict it maps known pre-tokens to their ids as bytes."""
+class Codec:
+    """Encodes and decodes by one rank file."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN).findall
+        self.ids = Remembered(self._merged, REMEMBERED)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[piece] = b"".join(
-            [rank.to_bytes(4, "little") for rank in merge(piece.encode(), self.ranks)])
-        return ids
+    def _merged(self, piece: str) -> bytes:
+        return b"".join([rank.to_bytes(4, "little") for rank in merge(piece.encode(), self.ranks)])
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, self.split(text or "")))
+        return b"".join(map(self.ids.__getitem__, self.split(text or "")))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -46,3 +46,22 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterat
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows).to_pydict()
+
+
+class Remembered(dict):
+    """A dict that computes missing values and keeps those in use, ``2 * size`` at most.
+
+    When ``size`` values have been added, they become the older generation;
+    those asked for again move on, the others go with the next change.
+    """
+
+    def __init__(self, compute: Callable, size: int):
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, key):
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        self[key] = value = self.compute(key) if value is None else value
+        return value

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from haulmetrics.llm.common import small_batches, stage, table
+from haulmetrics.llm.common import Remembered, small_batches, stage, table
 
 CAPACITY = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -41,27 +41,29 @@ EPOCHS = 2
 POPULATION = 6
 CHILDREN = 30
 
-#: Words whose ids a Python worker remembers; the store is emptied when full, which bounds its memory.
+#: Words whose ids a Python worker remembers, in each of two generations.
 REMEMBERED = 500_000
+#: The tokenizer parts these from a letter before them.
+SENTENCE_MARKS = frozenset(".,;:!?")
 
 Packing = list[list[int]]
 
 
-class WordIds(dict):
-    """Ids of texts by a tokenizer that never joins words: each different word is encoded once."""
+class WordIds:
+    """Ids of texts by a tokenizer that never joins words, so that each different word is encoded once."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.ids = Remembered(self._encoded, REMEMBERED)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+    def _encoded(self, word: str) -> bytes:
+        if word[-1:] in SENTENCE_MARKS and word[-2:-1].isalpha():
+            return self.ids[word[:-1]] + self.ids[word[-1]]
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        return b"".join(map(self.ids.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)

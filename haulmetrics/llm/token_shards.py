@@ -18,18 +18,21 @@ dropped.
 
 from __future__ import annotations
 
+import base64
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import xxhash
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmetrics.llm.bpe import encode, rank_file
-from haulmetrics.llm.common import stage, table
+from haulmetrics.llm.bpe import SPLIT_PATTERN, rank_file
+from haulmetrics.llm.common import small_batches, stage, table
 from haulmetrics.session import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -40,6 +43,13 @@ SHARD_SEQUENCES = 8192
 ROUNDS = 4
 
 
+@lru_cache(maxsize=2)
+def _encoding(path: str) -> tiktoken.Encoding:
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def slots(numbers: np.ndarray, total: int, key: str) -> np.ndarray:
     """A permutation of ``0 .. total - 1``: the slot of each of ``numbers``."""
     half = np.uint64(max(1, ((total - 1).bit_length() + 1) // 2))
@@ -64,6 +74,7 @@ def token_sequences(docs: DataFrame, path: str, length: int = SEQUENCE_TOKENS) -
     """Documents joined to sequences: ``part``, ``n`` in it, ``doc_ids`` that it holds, and ``tokens``.
 
     ``part`` is the task that made it. Only its last sequence is filled up.
+    ``path`` names a rank file that every executor has.
     """
     schema = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("tokens", pa.binary())])
     closing = np.array([CLOSING_ID], TOKEN_TYPE).tobytes()
@@ -72,11 +83,12 @@ def token_sequences(docs: DataFrame, path: str, length: int = SEQUENCE_TOKENS) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        encode = _encoding(path).encode_ordinary
         part, n, held, rest = TaskContext.get().partitionId(), 0, [], b""
-        for batch in batches:
+        for rows in small_batches(batches):
             out = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
-                rest += np.frombuffer(ids, "<u4").astype(TOKEN_TYPE).tobytes() + closing
+            for doc_id, text in zip(rows["doc_id"], rows["text"]):
+                rest += np.array(encode(text or ""), TOKEN_TYPE).tobytes() + closing
                 held.append(doc_id)
                 whole = len(rest) // size
                 for at in range(0, whole * size, size):
@@ -89,7 +101,7 @@ def token_sequences(docs: DataFrame, path: str, length: int = SEQUENCE_TOKENS) -
             yield pa.RecordBatch.from_pylist([{
                 "part": part, "n": n, "doc_ids": held, "tokens": rest + closing * ((size - len(rest)) // len(closing))}], schema)
 
-    return encode(docs, path).mapInArrow(run, "part int, n long, doc_ids array<long>, tokens binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "part int, n long, doc_ids array<long>, tokens binary")
 
 
 def in_training_order(sequences: DataFrame, key: str) -> DataFrame:
