@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Pre-tokens whose ids a Python worker remembers, in each of two generations.
-REMEMBERED = 250_000
+REMEMBERED = 300_000
 LEAF_BITS = 8
 LEAF_MASK = (1 << LEAF_BITS) - 1
 

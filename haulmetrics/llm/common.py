@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmetrics.session import table_path
-from haulmetrics.sources.sinks import write_version
 
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 WORD_SPACE = " \t\n\x0b\f\r"
@@ -23,9 +23,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared work folder and return it read back.
 
     What follows starts from files every executor can reach, so a lost
-    executor costs the tasks it ran and not the stages before them.
+    executor costs the tasks it ran and not the stages before them. Every call
+    takes a new folder.
     """
-    return write_version(df, table_path(df.sparkSession, f"llm/{name}"))
+    path = f"{table_path(df.sparkSession, f'llm/{name}')}/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 import xxhash
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +105,12 @@ def token_sequences(docs: DataFrame, path: str, length: int = SEQUENCE_TOKENS) -
     return docs.select("doc_id", "text").mapInArrow(run, "part int, n long, doc_ids array<long>, tokens binary")
 
 
-def in_training_order(sequences: DataFrame, key: str) -> DataFrame:
-    """``sequences`` with their ``slot``. They are numbered by the sizes of the parts before theirs."""
+def in_training_order(sequences: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """``slot``, ``doc_ids`` and ``packed``, the compressed tokens, of each sequence, ready to be moved.
+
+    Sequences are numbered by the sizes of the parts before theirs. Their number
+    is returned too.
+    """
     sizes = sorted(sequences.groupBy("part").count().collect())  # one row per task that made sequences
     starts, total = {}, 0
     for part, count in sizes:
@@ -113,16 +118,17 @@ def in_training_order(sequences: DataFrame, key: str) -> DataFrame:
         total += count
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
         for batch in batches:
             first = np.array([starts[p] for p in batch["part"].to_pylist()], np.int64)
             slot = slots(first + batch["n"].to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), batch["doc_ids"], batch["tokens"]],
-                                             ["slot", "doc_ids", "tokens"])
+            packed = pa.array([compress(tokens) for tokens in batch["tokens"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slot), batch["doc_ids"], packed], ["slot", "doc_ids", "packed"])
 
-    return sequences.mapInArrow(run, "slot long, doc_ids array<long>, tokens binary")
+    return sequences.mapInArrow(run, "slot long, doc_ids array<long>, packed binary"), total
 
 
-def write_shards(ordered: DataFrame, folder: str, per_shard: int = SHARD_SEQUENCES) -> DataFrame:
+def write_shards(ordered: DataFrame, total: int, folder: str, per_shard: int = SHARD_SEQUENCES) -> DataFrame:
     """Write one file per ``per_shard`` slots; return ``slot``, ``file``, ``offset`` and ``doc_ids``, staged.
 
     Files get fresh names, and the table returned names those of successful
@@ -133,6 +139,7 @@ def write_shards(ordered: DataFrame, folder: str, per_shard: int = SHARD_SEQUENC
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
+        decompress = zstandard.ZstdDecompressor().decompress
         shard, out, name, offset = None, None, "", 0
         for batch in batches:
             places = []
@@ -143,16 +150,16 @@ def write_shards(ordered: DataFrame, folder: str, per_shard: int = SHARD_SEQUENC
                     shard, offset = row["slot"] // per_shard, 0
                     name = f"{shard:08d}-{uuid.uuid4().hex}.bin"
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                out.write(row["tokens"])
+                tokens = decompress(row["packed"])
+                out.write(tokens)
                 places.append({"slot": row["slot"], "file": name, "offset": offset, "doc_ids": row["doc_ids"]})
-                offset += len(row["tokens"])
+                offset += len(tokens)
             yield pa.RecordBatch.from_pylist(places, schema)
         if out is not None:
             out.close()
 
     shard = F.floor(F.col("slot") / per_shard)
-    shards = ordered.agg(F.max("slot")).first()[0]
-    tasks = 1 if shards is None else shards // per_shard + 1
+    tasks = -(-total // per_shard) or 1
     sorted_shards = ordered.repartitionById(tasks, shard.cast("int")).sortWithinPartitions("slot")
     return stage(sorted_shards.mapInArrow(run, "slot long, file string, offset long, doc_ids array<long>"), "shard-index")
 
@@ -175,4 +182,4 @@ def run_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{table_path(spark, 'llm/token-shards')}/{uuid.uuid4().hex}"
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     sequences = stage(token_sequences(table(spark, data_dir, "documents"), rank_file()), "token-sequences")
-    return write_shards(in_training_order(sequences, "epoch 1"), folder)
+    return write_shards(*in_training_order(sequences, "epoch 1"), folder)
