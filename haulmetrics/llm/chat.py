@@ -91,10 +91,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         jumps.append(reach.where("up is not null").select("message_id", "up"))
         further = reach.select(F.col("message_id").alias("up"), F.col("up").alias("next"),
                                F.col("turns").alias("more_turns"), F.col("total").alias("more"))
-        reach = stage(reach.join(further, "up", "left").select(
+        longer = reach.where("up is not null").join(further, "up", "left").select(
             "conv_id", "message_id", F.col("next").alias("up"),
             (F.col("turns") + F.coalesce("more_turns", F.lit(0))).alias("turns"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), "chat-reach")
+            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
+        reach = stage(reach.where("up is null").unionByName(longer), "chat-reach")
 
     answered = messages.select(F.col("parent_id").alias("message_id")).where("message_id is not null").distinct()
     rank = Window.partitionBy("conv_id").orderBy((F.col("total") / F.col("turns")).desc(), "message_id")
