@@ -644,8 +644,50 @@ def edits_from_events(orders: DataFrame, modifications: DataFrame, period: Perio
                     pct("late", "edits").alias("pct_late_edits"))
 
 
+def cancel_attribution(orders: DataFrame) -> DataFrame:
+    """Monthly deallocations, orders without a vendor before the slot, and who cancelled after allocation.
+
+    One row per booking bucket and one for all orders. Completion and
+    cancellations are shares of the clean orders.
+    """
+    df = _assigned(orders.filter(F.col("move_type") == INTRA), MONTH, "slot")
+    known = F.when(norm("bucket").isin("spot", "scheduled"), norm("bucket"))
+    df = df.withColumn("bucket", F.explode(F.array_compact(F.array(F.lit("all"), known))))
+    clean, by = _clean(), norm("cancelled_by")
+    cancelled = clean & is_eq("status", "cancelled") & (F.col("allocated") == 1)
+    early = F.coalesce(F.col("vendor_accepted") < F.col("slot"), F.lit(False))
+    g = df.groupBy("month", "bucket").agg(
+        F.count("*").alias("orders"), count_if(clean).alias("clean_orders"),
+        count_if(F.col("deallocations") >= 1).alias("deallocated"), count_if(~early).alias("no_vendor"),
+        count_if(clean & is_eq("status", "completed")).alias("done"), count_if(cancelled & (by == "customer")).alias("customer"),
+        count_if(cancelled & (by == "vendor")).alias("vendor"), count_if(cancelled & by.isin("ops", "system")).alias("platform"))
+    return g.select("month", "bucket", "orders", "clean_orders", pct("deallocated", "orders").alias("deallocation_pct"),
+                    pct("no_vendor", "orders").alias("no_vendor_pct"), pct("done", "clean_orders").alias("completion_pct"),
+                    *[pct(c, "clean_orders").alias(f"{c}_pct") for c in ("customer", "vendor", "platform")])
+
+
 # ---------------------------------------------------------------- runners over a data folder
 
+def run_cancel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancel_attribution(Sources(spark, data_dir).move_orders)
+
+
+def run_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallet measures; a vendor is known when an order of the house-moving mart names it."""
+    s = Sources(spark, data_dir)
+    e = s.vendor_wallet_entries
+    entries = lambda kind, status: e.filter(F.col("kind") == kind).select(
+        F.col("entry_id").alias("id"), "owner_id", "created", "amount", F.col(status).alias("status"), "flow")
+    owners = e.filter("owner_known").select("owner_id", "vendor_id").distinct()
+    return wallet(entries("withdrawal", "withdrawal_status"), entries("recharge", "recharge_status"), owners,
+                  s.move_orders.select("vendor_id"), e.select("owner_id", F.inline("configs")))
+
+
+def run_edits_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return edits_from_events(s.move_orders, s.order_modifications.dropDuplicates(["modification_id"]))
+
+
 def run_leads_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads_by_channel(Sources(spark, data_dir).move_leads)
 
@@ -1095,3 +1137,21 @@ SELECT coalesce(c.month, u.month) AS month, c.orders, surge_orders, surge_up, su
   u.aov AS updated_aov, u.coupon_pct AS updated_coupon_pct
 FROM c FULL JOIN u ON c.month = u.month
 """
+
+CANCEL_ATTRIBUTION_SQL = """
+WITH o AS (SELECT *, date_trunc('month', slot)::DATE AS month, lower(trim(bucket)) AS b, lower(trim(status)) AS st,
+             lower(trim(cancelled_by)) AS who, (package IS NULL OR lower(trim(package)) NOT LIKE 'nano%')
+               AND coalesce(test_user, 0) <> 1 AS clean FROM move_orders WHERE move_type = 'intra_city'),
+x AS (SELECT *, 'all' AS k FROM o UNION ALL SELECT *, b FROM o WHERE b IN ('spot', 'scheduled'))
+SELECT month, k AS bucket, count(*) AS orders, count(*) FILTER (WHERE clean) AS clean_orders,
+  100.0 * count(*) FILTER (WHERE deallocations >= 1) / count(*) AS deallocation_pct,
+  100.0 * count(*) FILTER (WHERE vendor_accepted IS NULL OR vendor_accepted >= slot) / count(*) AS no_vendor_pct,
+  100.0 * count(*) FILTER (WHERE clean AND st = 'completed') / nullif(clean_orders, 0) AS completion_pct,
+  100.0 * count(*) FILTER (WHERE clean AND st = 'cancelled' AND allocated = 1 AND who = 'customer')
+    / nullif(clean_orders, 0) AS customer_pct,
+  100.0 * count(*) FILTER (WHERE clean AND st = 'cancelled' AND allocated = 1 AND who = 'vendor')
+    / nullif(clean_orders, 0) AS vendor_pct,
+  100.0 * count(*) FILTER (WHERE clean AND st = 'cancelled' AND allocated = 1 AND who IN ('ops', 'system'))
+    / nullif(clean_orders, 0) AS platform_pct
+FROM x GROUP BY 1, 2
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from haulmetrics.functions.geo import haversine_km
 from haulmetrics.functions.text import is_eq, norm, title_case
-from haulmetrics.functions.time import (as_date, day_of_hour_index, epoch_micros, fractional_minutes,
+from haulmetrics.functions.time import (LOCAL_OFFSET_MINUTES, as_date, day_of_hour_index, epoch_micros, fractional_minutes,
                                         fractional_seconds, local_day, local_hour_index, local_range,
                                         month_start, to_local, week_start)
 from haulmetrics.operators.relational import (count_if, group_mode, join_exists_flag, latest_per_key,
@@ -1073,7 +1073,7 @@ def batching_opportunity(orders: DataFrame, batch_orders: DataFrame,
     batch carries two or more completed orders) and ``opportunity`` (completed
     orders sharing route and pickup date with another completed order: pure
     demand overlap). With ``combos`` — suggested combinations as rows
-    (combo_id, order_ids comma-separated, inserted) — each order is locked to
+    (combo_id, order_ids, inserted) — each order is locked to
     its largest, then newest, suggestion and the engine measures follow:
     ``engine_clubbable`` (another member of its combo also completed),
     ``clubbed`` (engine-clubbable and actually clubbed), ``gap`` (engine-
@@ -1096,9 +1096,7 @@ def batching_opportunity(orders: DataFrame, batch_orders: DataFrame,
     aggs = [F.count("*").alias("completed"), count_if(F.col("actual")).alias("actual_clubbed"),
             count_if(F.col("opportunity")).alias("opportunity")]
     if combos is not None:
-        members = combos.select("combo_id", "inserted",
-                                F.explode(F.split("order_ids", r"\s*,\s*")).alias("member")) \
-                        .withColumn("order_id", F.col("member").cast("long"))
+        members = combos.select("combo_id", "inserted", F.explode("order_ids").alias("order_id"))
         sizes_c = members.groupBy("combo_id").agg(F.count("*").alias("combo_size"))
         best = latest_per_key(members.join(sizes_c, "combo_id"), ["order_id"],
                               [F.col("combo_size").desc(), F.col("inserted").desc(), F.col("combo_id")])
@@ -1122,15 +1120,6 @@ def batching_opportunity(orders: DataFrame, batch_orders: DataFrame,
     return g
 
 
-def batch_size_distribution(orders: DataFrame, batch_orders: DataFrame) -> DataFrame:
-    """Trips by number of orders batched (latest row per order; cancelled orders left out)."""
-    kept = orders.filter(~F.coalesce(F.col("state") == CANCELLED, F.lit(False))).select("order_id")
-    sizes = latest_batch_row(batch_orders).join(kept, "order_id").groupBy("batch_id").agg(
-        F.count_distinct("order_id").alias("orders_batched"))
-    g = sizes.groupBy("orders_batched").agg(F.count("*").alias("trips"))
-    return g.withColumn("share", pct(F.col("trips"), F.sum("trips").over(Window.partitionBy())))
-
-
 MATCH_CLASSES = ("full_match", "partial_match", "no_match", "no_suggestion", "no_batch")
 
 
@@ -1138,8 +1127,7 @@ def batch_match(orders: DataFrame, batch_orders: DataFrame, suggestions: DataFra
     """Compare each completed order's actual batch with its top two suggested combinations.
 
     ``suggestions``: (order_id, rank, order_ids) with the order's ranked
-    suggested combinations (comma-separated order ids); ranks 1 and 2 are
-    used. Batch membership counts every order of the batch, cancelled ones
+    suggested combinations; ranks 1 and 2 are used. Batch membership counts every order of the batch, cancelled ones
     included. Classes: full (equal sets), partial (two or more shared
     orders), none, no suggestion, no batch. Monthly by local pickup date.
     """
@@ -1148,8 +1136,7 @@ def batch_match(orders: DataFrame, batch_orders: DataFrame, suggestions: DataFra
     members = latest.groupBy("batch_id").agg(F.array_sort(F.collect_set("order_id")).alias("batch_set"))
     o = comp.join(latest, "order_id", "left").join(members, "batch_id", "left")
     sug = (suggestions.filter(F.col("rank") <= 2)
-           .select("order_id", F.array_sort(F.array_distinct(F.transform(
-               F.split("order_ids", r"\s*,\s*"), lambda x: x.cast("long")))).alias("s"))
+           .select("order_id", F.array_sort(F.array_distinct("order_ids")).alias("s"))
            .groupBy("order_id").agg(F.collect_list("s").alias("sets")))
     o = o.join(sug, "order_id", "left")
     shared = F.transform(F.coalesce("sets", F.array()), lambda s: F.size(F.array_intersect(s, F.col("batch_set"))))
@@ -1192,9 +1179,39 @@ def sla_compliance(orders: DataFrame, milestones: DataFrame, buffer_minutes: int
                     pct("both_on_time", "orders").alias("both_pct"))
 
 
+def ranked_suggestions(trip_log: DataFrame) -> DataFrame:
+    """Each order's suggested combinations from the trip log, shortest distance first, then newest."""
+    each = trip_log.filter(F.col("kind") == "suggestion").select(
+        "entry_id", "recorded", "distance_km", "order_ids", F.explode(F.array_distinct("order_ids")).alias("order_id"))
+    rank = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("distance_km"), F.desc("recorded"), F.desc("entry_id"))
+    return each.select("order_id", F.row_number().over(rank).alias("rank"), "order_ids")
+
+
+def recorded_milestones(trip_log: DataFrame) -> DataFrame:
+    """Each order's latest pickup and drop entry, on the UTC clock of the orders."""
+    utc = lambda c: F.col(c) - F.expr(f"INTERVAL {LOCAL_OFFSET_MINUTES} MINUTES")
+    rows = latest_per_key(trip_log.filter(F.col("kind") == "milestone"), ["order_id"],
+                          [F.desc("recorded"), F.desc("entry_id")])
+    return rows.select("order_id", utc("picked_up_at").alias("reached_pickup_at"), utc("dropped_at").alias("reached_drop_at"),
+                       F.col("drop_estimate_at").alias("estimated_delivery_at"))
+
+
 def run_batching_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Sources(spark, data_dir)
-    return batching_opportunity(s.load_orders, s.batch_orders)
+    combos = s.load_trip_log.filter(F.col("kind") == "suggestion").select(
+        F.col("entry_id").alias("combo_id"), "order_ids", F.col("recorded").alias("inserted"))
+    return batching_opportunity(s.load_orders, s.batch_orders, combos)
+
+
+def run_batch_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return batch_match(s.load_orders, s.batch_orders, ranked_suggestions(s.load_trip_log))
+
+
+def run_sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return sla_compliance(s.load_orders, recorded_milestones(s.load_trip_log))
+
 
 BATCHING_OPPORTUNITY_SQL = f"""
 WITH comp AS (SELECT order_id, route_id, (slot_end + INTERVAL 330 MINUTE)::DATE AS pd FROM load_orders
@@ -1202,15 +1219,26 @@ WITH comp AS (SELECT order_id, route_id, (slot_end + INTERVAL 330 MINUTE)::DATE
 lb AS ({_LATEST_BATCH}),
 bsz AS (SELECT lb.batch_id, count(*) AS n FROM comp JOIN lb USING (order_id) GROUP BY 1),
 ov AS (SELECT route_id, pd, count(*) AS k FROM comp GROUP BY 1, 2),
-x AS (SELECT comp.pd, coalesce(bsz.n >= 2, false) AS actual, coalesce(ov.k >= 2, false) AS opp
+s AS (SELECT entry_id, recorded, len(order_ids) AS n, unnest(order_ids) AS order_id FROM load_trip_log
+      WHERE kind = 'suggestion'),
+best AS (SELECT order_id, entry_id FROM s
+         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY n DESC, recorded DESC, entry_id) = 1),
+dm AS (SELECT entry_id, count(*) AS k FROM s JOIN comp USING (order_id) GROUP BY 1),
+x AS (SELECT comp.pd, coalesce(bsz.n >= 2, false) AS actual, coalesce(ov.k >= 2, false) AS opp,
+        coalesce(dm.k >= 2, false) AS engine
       FROM comp LEFT JOIN lb USING (order_id) LEFT JOIN bsz ON bsz.batch_id = lb.batch_id
-      LEFT JOIN ov ON ov.route_id = comp.route_id AND ov.pd = comp.pd)
+      LEFT JOIN ov ON ov.route_id = comp.route_id AND ov.pd = comp.pd
+      LEFT JOIN best ON best.order_id = comp.order_id LEFT JOIN dm ON dm.entry_id = best.entry_id)
 SELECT date_trunc('month', pd)::DATE AS month, count(*) AS completed,
   count(*) FILTER (WHERE actual) AS actual_clubbed, count(*) FILTER (WHERE opp) AS opportunity,
   100.0 * count(*) FILTER (WHERE actual) / count(*) AS actual_club_pct,
   100.0 * count(*) FILTER (WHERE opp) / count(*) AS opportunity_pct,
   100.0 * count(*) FILTER (WHERE opp) / count(*) - 100.0 * count(*) FILTER (WHERE actual) / count(*)
-    AS gap_pct_actual
+    AS gap_pct_actual,
+  count(*) FILTER (WHERE engine) AS engine_clubbable, count(*) FILTER (WHERE engine AND actual) AS clubbed,
+  count(*) FILTER (WHERE engine AND NOT actual) AS gap, 100.0 * engine_clubbable / count(*) AS potential_pct,
+  100.0 * clubbed / count(*) AS realized_pct, 100.0 * clubbed / nullif(engine_clubbable, 0) AS current_club_pct,
+  100.0 * gap / nullif(engine_clubbable, 0) AS gap_pct
 FROM x GROUP BY 1
 """
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulmetrics.functions.geo import haversine_km
 from haulmetrics.functions.time import LOCAL_OFFSET_SECONDS, epoch_seconds, hour_index, month_start
-from haulmetrics.operators.relational import count_if, ratio
+from haulmetrics.operators.relational import count_if, pct, ratio
 from haulmetrics.operators.sequence import neighbour
 from haulmetrics.plans.quality import require_valid_sources
 from haulmetrics.sources.sinks import stage_replace
@@ -171,8 +171,8 @@ def metrics_pack(demand: DataFrame) -> DataFrame:
     return stage_replace(scorecard(demand), "truck_scorecard")
 
 
-def active_partners(partner_days: DataFrame, min_hours: float = 0.5) -> DataFrame:
-    """Monthly drivers with at least one day of more than ``min_hours`` logged in.
+def active_drivers(partner_days: DataFrame, min_hours: float = 0.5) -> DataFrame:
+    """(month, driver_id) of drivers with at least one day of more than ``min_hours`` logged in.
 
     ``partner_days``: (driver_id, region_id, size, day, login_hours). Hours
     are summed per (day, driver, region) — a day split across two regions is
@@ -181,12 +181,37 @@ def active_partners(partner_days: DataFrame, min_hours: float = 0.5) -> DataFram
     scoped = partner_days.filter(F.col("region_id").between(*TOP_REGIONS) & F.col("size").isin(*SIZES))
     days = scoped.groupBy("day", "driver_id", "region_id").agg(F.sum("login_hours").alias("hours")) \
                  .filter(F.col("hours") > min_hours)
-    return days.groupBy(month_start("day").alias("month")).agg(
-        F.count_distinct("driver_id").alias("active_partners"))
+    return days.select(month_start("day").alias("month"), "driver_id").distinct()
+
+
+def active_partners(partner_days: DataFrame, min_hours: float = 0.5) -> DataFrame:
+    """Monthly number of active drivers."""
+    return active_drivers(partner_days, min_hours).groupBy("month").agg(F.count("*").alias("active_partners"))
+
+
+def partner_engagement(partner_days: DataFrame, demand: DataFrame) -> DataFrame:
+    """Monthly drivers who logged in against drivers who completed orders, and the share left idle."""
+    scope = (F.col("status") == 4) & ~F.col("is_test_customer") & F.col("region_id").between(*TOP_REGIONS)
+    serving = (demand.filter(scope & F.col("size").isin(*SIZES) & F.col("driver_id").isNotNull())
+               .select(month_start("ordered").alias("month"), "driver_id", F.lit(True).alias("served")).distinct())
+    both = (active_drivers(partner_days).withColumn("active", F.lit(True)).join(serving, ["month", "driver_id"], "full")
+            .groupBy("month").agg(count_if(F.col("active")).alias("logged_in"), count_if(F.col("served")).alias("serving"),
+                                  count_if(F.col("active") & F.col("served")).alias("both")))
+    idle = F.col("logged_in") - F.col("both")
+    return both.withColumn("idle", idle).withColumn("idle_pct", pct("idle", "logged_in"))
 
 
 # ---------------------------------------------------------------- runners
 
+def run_active_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return active_partners(Sources(spark, data_dir).partner_days)
+
+
+def run_partner_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return partner_engagement(s.partner_days, s.truck_demand)
+
+
 def run_distance_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_replace(distance_map(Sources(spark, data_dir).truck_demand), "truck_distance_map")
 
@@ -291,3 +316,20 @@ SELECT month, category, count(*) AS orders, quantile_cont(secs, 0.5) AS p50,
   quantile_cont(secs, 0.75) AS p75, quantile_cont(secs, 0.9) AS p90
 FROM d WHERE secs BETWEEN 0 AND 3600 GROUP BY 1, 2
 """
+
+_ACTIVE_DRIVERS = """SELECT DISTINCT date_trunc('month', day)::DATE AS month, driver_id FROM (
+  SELECT day, driver_id, region_id FROM partner_days
+  WHERE region_id BETWEEN 1 AND 6 AND size IN ('9ft', '10ft', '14ft', '17ft', '19ft')
+  GROUP BY ALL HAVING sum(login_hours) > 0.5)"""
+
+ACTIVE_PARTNERS_SQL = f"SELECT month, count(*) AS active_partners FROM ({_ACTIVE_DRIVERS}) GROUP BY 1"
+
+PARTNER_ENGAGEMENT_SQL = f"""
+WITH a AS ({_ACTIVE_DRIVERS}),
+s AS (SELECT DISTINCT date_trunc('month', ordered)::DATE AS month, driver_id FROM truck_demand
+      WHERE status = 4 AND NOT is_test_customer AND region_id BETWEEN 1 AND 6 AND driver_id IS NOT NULL
+        AND size IN ('9ft', '10ft', '14ft', '17ft', '19ft'))
+SELECT month, count(a.driver_id) AS logged_in, count(s.driver_id) AS serving,
+  count(*) FILTER (WHERE a.driver_id = s.driver_id) AS "both", logged_in - "both" AS idle, 100.0 * idle / nullif(logged_in, 0) AS idle_pct
+FROM a FULL JOIN s USING (month, driver_id) GROUP BY 1
+"""

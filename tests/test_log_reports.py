@@ -1,8 +1,9 @@
-"""Operators whose input tables are not in the shipped data, on small rows made up for these tests."""
+"""Wallet, driver, milestone and suggestion reports on small rows made up for these tests."""
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulmetrics.plans import moving as mv
 from haulmetrics.plans import partload as pl
@@ -118,13 +119,12 @@ def test_batching_and_match_classes(spark):
     ], BATCH_COLS)
     suggestions = spark.createDataFrame([
         (1, 1, "1,2"), (2, 1, "2, 1"), (3, 1, "3,4,7"), (4, 2, "3,4"), (5, 1, "6,7"), (7, 1, "5,7")],
-        "order_id bigint, rank int, order_ids string")
+        "order_id bigint, rank int, order_ids string").withColumn("order_ids", F.split("order_ids", ", ?").cast("array<bigint>"))
     r = pl.batch_match(orders, batches, suggestions).first()
     assert (r.completed, r.full_match, r.partial_match, r.no_match, r.no_suggestion, r.no_batch) == (8, 2, 2, 1, 1, 2)
     combos = spark.createDataFrame([(1, "1,2", t), (2, "3,4,7", t), (3, "5,9", t)],
-                                   "combo_id bigint, order_ids string, inserted timestamp_ntz")
+                                   "combo_id bigint, order_ids string, inserted timestamp_ntz") \
+        .withColumn("order_ids", F.split("order_ids", ",").cast("array<bigint>"))
     b = pl.batching_opportunity(orders, batches, combos).first()
     assert b.completed == 8 and b.actual_clubbed == 4 and b.opportunity == 7
     assert b.engine_clubbable == 7 and b.clubbed == 4 and b.gap == 3
-    dist = {r.orders_batched: r.trips for r in pl.batch_size_distribution(orders, batches).collect()}
-    assert dist == {2: 2, 1: 2}
