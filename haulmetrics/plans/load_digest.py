@@ -9,7 +9,6 @@ report day and month with prior periods and pooled baselines.
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
 import uuid
 from typing import Mapping, Sequence
@@ -18,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StructField, StructType)
 
-from haulmetrics.functions.time import as_date, ntz_literal, to_local
+from haulmetrics.functions.calendar import same_days
+from haulmetrics.functions.time import as_date, local_range, ntz_literal, to_local
+from haulmetrics.operators.relational import count_if
 from haulmetrics.plans import partload as pl
 from haulmetrics.plans.quality import require_valid_sources
 from haulmetrics.session import table_path
@@ -45,13 +46,19 @@ HISTORY_SCHEMA = StructType([StructField("day", DateType())] + [
     for fields in FEEDS.values() for f, t in fields])
 
 
-def feed_frames(sources) -> dict[str, DataFrame]:
-    """Each feed as (day, its fields), over the whole tables."""
-    s = sources
+def feed_frames(sources, plan: Mapping[str, dt.date | None], report_day) -> dict[str, DataFrame]:
+    """Each feed as (day, its fields), for days from its first day in ``plan`` to the report day.
+
+    Revenue and demand are dated by one order's own time, so their orders are
+    limited at the scan. The other feeds date a batch or a chain by several
+    orders, which may lie before the range; they are limited afterwards.
+    """
+    s, end = sources, as_date(report_day) + dt.timedelta(days=1)
+    dated = lambda feed, ts: s.load_orders.filter(local_range(ts, plan[feed] or dt.date(1900, 1, 1), end, utc=True))
     return {
-        "revenue": pl.daily_revenue(s.load_orders, s.load_fares, s.load_customers)
+        "revenue": pl.daily_revenue(dated("revenue", "updated"), s.load_fares, s.load_customers)
         .select("day", "orders", "net", "gross"),
-        "demand": pl.daily_demand(s.load_orders, s.load_customers)
+        "demand": pl.daily_demand(dated("demand", "created"), s.load_customers)
         .select("day", "placed", "completed", "est_revenue"),
         "utilisation": pl.utilisation(s.load_orders, s.batch_orders, s.load_batches, s.load_vehicles,
                                       s.load_customers).select("day", "weight_kg", "capacity_kg"),
@@ -111,7 +118,7 @@ def refresh_plan(stored: DataFrame, report_day, floor: dt.date | None) -> dict[s
 
 def limited_feeds(sources, plan: Mapping[str, dt.date | None], report_day) -> dict[str, DataFrame]:
     d = as_date(report_day)
-    frames = feed_frames(sources)
+    frames = feed_frames(sources, plan, d)
     out = {}
     for feed, start in plan.items():
         f = frames[feed].filter(F.col("day") <= F.lit(d))
@@ -204,36 +211,19 @@ POINT_METRICS = ("ff", "uff", "util", "ret")
 METRICS = tuple(SUMS) + tuple(RATIOS)
 
 
-def _clip_day(first: dt.date, day: int) -> dt.date:
-    return first.replace(day=min(day, calendar.monthrange(first.year, first.month)[1]))
-
-
 def comparison_windows(report_day) -> list[tuple[str, dt.date, dt.date, bool]]:
     """(name, first day, last day, complete days only) of each compared window."""
     d = as_date(report_day)
-    m0 = d.replace(day=1)
-    lm = (m0 - dt.timedelta(days=1)).replace(day=1)
     return [
         ("day", d, d, False), ("day_lw", d - dt.timedelta(days=7), d - dt.timedelta(days=7), False),
-        ("mtd", m0, d, False), ("mtd_lm", lm, _clip_day(lm, d.day), False),
+        ("mtd", *same_days(d), False), ("mtd_lm", *same_days(d, 1), False),
         ("day_avg3", d - dt.timedelta(days=90), d - dt.timedelta(days=1), True),
         ("day_avg6", d - dt.timedelta(days=180), d - dt.timedelta(days=1), True),
     ]
 
 
-def pooled_comparison(history: DataFrame, report_day=REPORT_DAY) -> DataFrame:
-    """Ten headline metrics for the report day and month to date against prior periods
-    and pooled baselines of complete days.
-
-    A window's value sums its days; ratios divide the summed numerator by the
-    summed denominator (pooled, not a mean of daily ratios). Baselines use
-    only complete days and average the sums per day.
-    """
-    spark = history.sparkSession
-    wins = comparison_windows(report_day)
-    cal = spark.createDataFrame([(n, a, b, c) for n, a, b, c in wins],
-                                "w string, a date, b date, complete_only boolean") \
-        .select("w", "complete_only", F.explode(F.sequence("a", "b")).alias("day"))
+def _metric_parts(history: DataFrame) -> DataFrame:
+    """Per day and metric the numerator and denominator, and whether the day is complete."""
     complete = F.lit(True)
     for f in REQUIRED:
         complete = complete & F.col(f).isNotNull()
@@ -241,29 +231,80 @@ def pooled_comparison(history: DataFrame, report_day=REPORT_DAY) -> DataFrame:
                       F.lit(1.0).alias("den")) for m, cols in SUMS.items()]
     parts += [F.struct(F.lit(m).alias("metric"), F.col(n).cast("double").alias("num"),
                        F.col(dn).cast("double").alias("den")) for m, (n, dn, _) in RATIOS.items()]
-    h = history.select("day", complete.alias("complete"), F.explode(F.array(*parts)).alias("p"))
-    j = h.join(F.broadcast(cal), "day").filter(~F.col("complete_only") | F.col("complete"))
-    g = j.groupBy("w", "p.metric").agg(F.sum("p.num").alias("num"),
-                                       F.sum("p.den").alias("den"), F.count("*").alias("n"))
-    is_sum = F.col("metric").isin(*SUMS)
-    avg = F.col("w").isin("day_avg3", "day_avg6")
-    scale = F.lit(1.0)
+    return history.select("day", complete.alias("complete"), F.inline(F.array(*parts)))
+
+
+def _window_values(sums: DataFrame, windows: Sequence[str], averaged: Sequence[str]) -> DataFrame:
+    """One row per metric with the value of each window.
+
+    ``sums``: ``w``, ``metric``, ``num``, ``den`` and ``n``, by which the sums
+    of the ``averaged`` windows are divided. Ratios are pooled.
+    """
+    is_sum, scale = F.col("metric").isin(*SUMS), F.lit(1.0)
     for m, (_, _, sc) in RATIOS.items():
         scale = F.when(F.col("metric") == m, F.lit(sc)).otherwise(scale)
-    value = (F.when(is_sum & avg, F.col("num") / F.col("n"))
-             .when(is_sum, F.col("num"))
+    value = (F.when(is_sum & F.col("w").isin(*averaged), F.col("num") / F.col("n")).when(is_sum, F.col("num"))
              .otherwise(F.try_divide(F.col("num") * scale, F.col("den"))))
-    wide = g.withColumn("v", value).groupBy("metric").pivot("w", [w[0] for w in wins]).agg(F.first("v"))
-    points = F.col("metric").isin(*POINT_METRICS)
+    wide = sums.withColumn("v", value).groupBy("metric").pivot("w", list(windows)).agg(F.first("v"))
+    metrics = sums.sparkSession.createDataFrame([(m,) for m in METRICS], "metric string")
+    return metrics.join(wide, "metric", "left")
+
+
+def _change(a: str, b: str) -> Column:
+    """From ``b`` to ``a``: in points for rates, else in percent."""
+    return F.when(F.col("metric").isin(*POINT_METRICS), F.col(a) - F.col(b)).otherwise(
+        F.try_divide(100.0 * (F.col(a) - F.col(b)), F.col(b)))
 
-    def delta(a: str, b: str) -> Column:
-        return F.when(points, F.col(a) - F.col(b)).otherwise(
-            F.try_divide(100.0 * (F.col(a) - F.col(b)), F.col(b)))
 
-    metrics = spark.createDataFrame([(m,) for m in METRICS], "metric string")
-    return metrics.join(wide, "metric", "left").select(
+def pooled_comparison(history: DataFrame, report_day=REPORT_DAY) -> DataFrame:
+    """Ten headline metrics for the report day and month to date against prior periods
+    and pooled baselines of complete days.
+
+    A window's value sums its days; ratios divide the summed numerator by the
+    summed denominator (pooled, not a mean of daily ratios). Baselines use
+    only complete days and average the sums per day.
+    """
+    wins = comparison_windows(report_day)
+    cal = history.sparkSession.createDataFrame(wins, "w string, a date, b date, complete_only boolean") \
+        .select("w", "complete_only", F.explode(F.sequence("a", "b")).alias("day"))
+    j = _metric_parts(history).join(F.broadcast(cal), "day").filter(~F.col("complete_only") | F.col("complete"))
+    sums = j.groupBy("w", "metric").agg(F.sum("num").alias("num"), F.sum("den").alias("den"), F.count("*").alias("n"))
+    return _window_values(sums, [w[0] for w in wins], ("day_avg3", "day_avg6")).select(
         "metric", "day", "day_lw", "day_avg3", "day_avg6", "mtd", "mtd_lm",
-        delta("day", "day_lw").alias("delta_day"), delta("mtd", "mtd_lm").alias("delta_mtd"))
+        _change("day", "day_lw").alias("delta_day"), _change("mtd", "mtd_lm").alias("delta_mtd"))
+
+
+def period_windows(report_day) -> list[tuple[str, int, dt.date, dt.date, bool]]:
+    """(name, number, first day, last day, only if all days are complete) of each compared window."""
+    d = as_date(report_day)
+    monday, back = d - dt.timedelta(days=d.weekday()), dt.timedelta(days=28)
+    out = [("day", 0, d, d, False), ("day_4w", 0, d - back, d - back, False),
+           ("wtd", 0, monday, d, False), ("wtd_4w", 0, monday - back, d - back, False)]
+    for name, weeks, months in (("avg3", 13, 3), ("avg6", 26, 6)):
+        out += [(f"wtd_{name}", k, monday - dt.timedelta(weeks=k), d - dt.timedelta(weeks=k), True)
+                for k in range(1, weeks + 1)]
+        out += [(f"mtd_{name}", k, *same_days(d, k), True) for k in range(1, months + 1)]
+    return out
+
+
+def period_comparison(history: DataFrame, report_day=REPORT_DAY) -> DataFrame:
+    """Ten headline metrics for the report day against four weeks back, and for the week and month
+    to date against the same days of earlier weeks and months.
+
+    Baselines average the windows whose days are all complete; ratios are pooled over their days.
+    """
+    wins = period_windows(report_day)
+    cal = history.sparkSession.createDataFrame(wins, "w string, k int, a date, b date, whole boolean") \
+        .select("w", "k", "whole", (F.datediff("b", "a") + 1).alias("days"), F.explode(F.sequence("a", "b")).alias("day"))
+    each = _metric_parts(history).join(F.broadcast(cal), "day").groupBy("w", "k", "metric").agg(
+        F.sum("num").alias("num"), F.sum("den").alias("den"),
+        F.first(~F.col("whole")).alias("any"), (count_if(F.col("complete")) == F.first("days")).alias("full"))
+    sums = each.filter(F.col("any") | F.col("full")).groupBy("w", "metric").agg(
+        F.sum("num").alias("num"), F.sum("den").alias("den"), F.count("*").alias("n"))
+    baselines = [f"{w}_{n}" for w in ("wtd", "mtd") for n in ("avg3", "avg6")]
+    plain = ["day", "day_4w", "wtd", "wtd_4w"]
+    return _window_values(sums, plain + baselines, baselines).select(
+        "metric", *plain, *baselines, _change("day", "day_4w").alias("delta_day_4w"), _change("wtd", "wtd_4w").alias("delta_wtd"))
 
 
 def change_bands(comparison: DataFrame, point_edge: float = 1.0, pct_edge: float = 2.0) -> DataFrame:
@@ -295,6 +336,10 @@ def run_pooled_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_comparison(full_history(Sources(spark, data_dir)))
 
 
+def run_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return period_comparison(full_history(Sources(spark, data_dir)))
+
+
 def run_change_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_bands(pooled_comparison(full_history(Sources(spark, data_dir))))
 
@@ -368,6 +413,34 @@ FROM p
 """
 
 
+def period_comparison_sql(report_day=REPORT_DAY) -> str:
+    windows = ", ".join(f"('{n}', {k}, DATE '{a}', DATE '{b}', {str(w).lower()})" for n, k, a, b, w in period_windows(report_day))
+    complete = " AND ".join(f"{f} IS NOT NULL" for f in REQUIRED)
+    fields = ["orders", "net", "gross", "unique_demand", "placed", "completed", "est_revenue", "weight_kg", "capacity_kg",
+              "trip_orders", "trips", "batches", "returns", "unique_fulfilled"]
+    sums = ", ".join(f"sum({f}) AS {f}" for f in fields)
+    ratios = {"ff": "100.0 * completed / nullif(placed, 0)", "uff": "100.0 * unique_fulfilled / nullif(unique_demand, 0)",
+              "aov": "est_revenue / nullif(completed, 0)", "util": "100.0 * weight_kg / nullif(capacity_kg, 0)",
+              "opt": "trip_orders / nullif(trips, 0)", "ret": "100.0 * returns / nullif(batches, 0)"}
+    totals = {"orders": "orders", "netrev": "net", "grossrev": "gross", "udem": "unique_demand"}
+    values = " UNION ALL ".join(f"SELECT w, '{m}' AS metric, {v} / CASE WHEN whole THEN n ELSE 1 END AS v FROM s"
+                                for m, v in totals.items())
+    values += "".join(f" UNION ALL SELECT w, '{m}', {v} FROM s" for m, v in ratios.items())
+    names = list(dict.fromkeys(w[0] for w in period_windows(report_day)))
+    points = ", ".join(f"'{m}'" for m in POINT_METRICS)
+    change = lambda a, b: f"CASE WHEN metric IN ({points}) THEN {a} - {b} ELSE 100.0 * ({a} - {b}) / nullif({b}, 0) END"
+    return f"""
+WITH h AS (SELECT * REPLACE (coalesce(gross, net) AS gross), {complete} AS ok FROM ({daily_history_sql(report_day)})),
+w AS (SELECT * FROM (VALUES {windows}) t(w, k, a, b, whole)),
+x AS (SELECT w, k, any_value(whole) AS whole, count(*) FILTER (WHERE ok) = any_value(b - a) + 1 AS complete, {sums}
+      FROM w JOIN h ON h.day BETWEEN a AND b GROUP BY 1, 2),
+s AS (SELECT w, any_value(whole) AS whole, count(*) AS n, {sums} FROM x WHERE NOT whole OR complete GROUP BY 1),
+v AS ({values}),
+p AS (SELECT metric, {", ".join(f"max(v) FILTER (WHERE w = '{n}') AS {n}" for n in names)} FROM v GROUP BY 1)
+SELECT *, {change("day", "day_4w")} AS delta_day_4w, {change("wtd", "wtd_4w")} AS delta_wtd FROM p
+"""
+
+
 def change_bands_sql(report_day=REPORT_DAY) -> str:
     points = ", ".join(f"'{m}'" for m in POINT_METRICS)
     return f"""
