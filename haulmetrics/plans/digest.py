@@ -129,48 +129,50 @@ def digest_additivity(digest: DataFrame) -> DataFrame:
     return sums.unionByName(diff)
 
 
+# Per day and segment the numerators and denominators of the reconciled metrics. The rules are
+# stated once more here, apart from the report families, so that an error there shows.
+_DAILY_PARTS_SQL = """
+WITH booked AS (
+  SELECT *, lower(package) LIKE 'nano%' AS labour, lower(trim(status)) = 'completed' AS done,
+    explode(CASE WHEN lower(package) LIKE 'nano%' THEN array('all', 'only') ELSE array('all', 'without') END) AS segment
+  FROM {orders}),
+start AS (SELECT order_id, acted_at, lat, lon FROM {actions} WHERE lower(trim(action)) = 'start_trip'),
+newest AS (SELECT order_id, max(acted_at) AS acted_at FROM start GROUP BY order_id),
+arrived AS (
+  SELECT DISTINCT o.order_id FROM {orders} o JOIN start s ON s.order_id = o.order_id
+    JOIN newest n ON n.order_id = s.order_id AND n.acted_at = s.acted_at
+  WHERE date_trunc('SECOND', s.acted_at) < date_trunc('SECOND', o.slot) + INTERVAL 30 MINUTES
+    AND 2 * 6371 * asin(sqrt(pow(sin(radians(s.lat - o.pickup_lat) / 2), 2) + cos(radians(o.pickup_lat))
+        * cos(radians(s.lat)) * pow(sin(radians(s.lon - o.pickup_lon) / 2), 2))) < 2),
+moved AS (SELECT b.*, a.order_id IS NOT NULL AS in_time FROM booked b LEFT JOIN arrived a ON a.order_id = b.order_id
+          WHERE done AND move_type = 'intra_city'),
+parts AS (
+  SELECT to_date(created) AS day, explode(array('all', 'without', 'only')) AS segment,
+    map('leads', count(DISTINCT lead_id)) AS part
+  FROM {leads} WHERE lower(user_flag) = 'normal' AND coalesce(move_type, 'intra_city') = 'intra_city' GROUP BY 1
+  UNION ALL
+  SELECT to_date(created), segment, map('orders', count(*)) FROM booked
+  WHERE lower(user_flag) = 'normal' AND move_type = 'intra_city' AND customer_id IS NOT NULL
+    AND NOT coalesce(labour, false) GROUP BY 1, 2
+  UNION ALL
+  SELECT to_date(slot), segment, map('alloc_n', count_if(allocated = 1), 'alloc_d', count(*),
+    'cs_n', count_if(done AND move_type = 'intra_city' AND NOT labour),
+    'cs_d', count_if(vendor_id IS NOT NULL AND move_type = 'intra_city' AND NOT labour)) FROM booked GROUP BY 1, 2
+  UNION ALL
+  SELECT to_date(completed), segment, map('ot_n', count_if(in_time), 'ot_d', count(*)) FROM moved
+  WHERE NOT labour GROUP BY 1, 2
+  UNION ALL
+  SELECT to_date(updated), segment, map('aov_n', sum(total_fare), 'aov_d', count(*)) FROM moved
+  WHERE NOT coalesce(labour, false) GROUP BY 1, 2)
+SELECT day, segment, p.key AS part, CAST(p.value AS double) AS v
+FROM (SELECT day, segment, explode(map_entries(transform_values(part, (k, v) -> CAST(v AS double)))) AS p FROM parts)
+WHERE day >= to_date({lo}) AND day < to_date({hi})
+"""
+
+
 def _daily_parts(leads: DataFrame, orders: DataFrame, actions: DataFrame, lo: dt.date, hi: dt.date
                  ) -> DataFrame:
-    """Per (day, segment) numerators and denominators of the reconciled metrics.
-
-    Written directly against the tables, not through the families, so it is
-    an independent path to the same numbers.
-    """
-    nano = starts_nano("package")
-    seg = F.explode(F.array_compact(F.array(
-        F.lit("all"), F.when(nano, "only").otherwise("without")))).alias("segment")
-    segs_all = F.explode(F.array(*[F.lit(s) for s in SEGMENTS])).alias("segment")
-
-    l = (mv.counted_leads(leads).filter(local_range("created", lo, hi, False))
-         .groupBy(F.to_date("created").alias("day")).agg(F.count("*").alias("n"))
-         .select("day", segs_all, F.lit("leads").alias("part"), F.col("n").cast("double").alias("v")))
-    o = (mv.counted_orders(orders).filter(local_range("created", lo, hi, False))
-         .select(F.to_date("created").alias("day"), seg)
-         .groupBy("day", "segment").agg(F.count("*").cast("double").alias("v"))
-         .withColumn("part", F.lit("orders")))
-    slot = orders.filter(local_range("slot", lo, hi, False)).select("*", seg)
-    alloc = slot.groupBy(F.to_date("slot").alias("day"), "segment").agg(
-        count_if(F.col("allocated") == 1).cast("double").alias("alloc_n"),
-        F.count("*").cast("double").alias("alloc_d"))
-    sat = slot.filter((F.col("move_type") == INTRA) & F.coalesce(~nano, F.lit(False))) \
-        .groupBy(F.to_date("slot").alias("day"), "segment").agg(
-            count_if(is_eq("status", "completed")).cast("double").alias("cs_n"),
-            count_if(F.col("vendor_id").isNotNull()).cast("double").alias("cs_d"))
-    ot = mv.on_time(orders.select("*", seg), actions, period=Daily(lo, hi), by=("segment",)) \
-        .select("day", "segment", F.col("on_time").cast("double").alias("ot_n"),
-                F.col("completed").cast("double").alias("ot_d"))
-    av = mv.order_value(orders.select("*", seg), period=Daily(lo, hi), by=("segment",)) \
-        .select("day", "segment", F.col("revenue").cast("double").alias("aov_n"),
-                F.col("orders").cast("double").alias("aov_d"))
-
-    def longify(df):
-        cols = [c for c in df.columns if c not in ("day", "segment")]
-        return df.unpivot(["day", "segment"], cols, "part", "v")
-
-    out = l.select("day", "segment", "part", "v").unionByName(o.select("day", "segment", "part", "v"))
-    for df in (alloc, sat, ot, av):
-        out = out.unionByName(longify(df))
-    return out
+    return orders.sparkSession.sql(_DAILY_PARTS_SQL, leads=leads, orders=orders, actions=actions, lo=str(lo), hi=str(hi))
 
 
 RECONCILED = {

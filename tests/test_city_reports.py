@@ -35,3 +35,16 @@ def test_grid_summary_counts_cells(spark):
         "city string, size string, metric string, mtd_orders bigint, d double")
     got = {r.metric: (r.cells, r.thin_cells, r.worse, r.better) for r in digest.grid_summary(grid).collect()}
     assert got == {"aov": (3, 1, 1, 1), "cancel_pct": (1, 0, 1, 0)}
+
+
+def test_reconciliation_finds_an_error_in_a_report_family(spark, sf01, monkeypatch):
+    s = Sources(spark, sf01)
+    right = digest.mv.on_time
+
+    def wrong(orders, actions, *args, **kwargs):
+        return right(orders, actions, *args, **kwargs, radius_km=0.2)
+
+    monkeypatch.setattr(digest.mv, "on_time", wrong)
+    rows = digest.report_reconcile(digest.daily_digest(s.move_leads, s.move_orders, s.crew_actions), s.move_leads, s.move_orders,
+                                   s.crew_actions)
+    assert {r.metric for r in rows.collect()} == {"on_time_pct"}
