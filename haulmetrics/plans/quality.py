@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -66,7 +67,9 @@ def source_schema_check(spark: SparkSession, data_dir: str,
     for name in tables:
         try:
             df = spark.read.parquet(table_location(data_dir, name))
-        except Exception:  # the table itself is absent
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             meta.append((name, None, "missing_table", None, None))
             continue
         meta += _schema_findings(name, df.schema)
@@ -82,7 +85,7 @@ def source_schema_check(spark: SparkSession, data_dir: str,
 def require_valid_sources(spark: SparkSession, data_dir: str,
                           tables: Iterable[str] = SOURCE_TABLES) -> None:
     """Stop dependent jobs when any source finding exists (raises ``SourceSchemaError``)."""
-    findings = source_schema_check(spark, data_dir, tables).limit(20).collect()
+    findings = source_schema_check(spark, data_dir, tables).collect()  # a few per declared column at most
     if findings:
         raise SourceSchemaError("; ".join(f"{r.table_name}.{r.column_name}: {r.problem}" for r in findings))
 

@@ -247,7 +247,7 @@ def monthly_report_job(spark: SparkSession, tables, store_path: str, log_path: s
     at = run_at or dt.datetime.now()
     audit = audit_row(written, alerts).select(
         F.lit(at).cast("timestamp_ntz").alias("run_at"), "rows_written", "alert_count",
-        "alerted_metrics", "status",
+        "alerted_metrics", (F.lit("incomplete") if failed else F.col("status")).alias("status"),
         F.array(*[F.lit(f) for f in failed]).cast("array<string>").alias("failed_families"))
     append_rows(audit, log_path)
     return read_store(spark, store_path)

@@ -21,7 +21,8 @@ def build_session(master: str | None = None, app_name: str = "haulmetrics",
 
     Adaptive execution coalesces small shuffles and splits skewed join
     partitions at run time, which matters because one business customer
-    places a large share of part-load orders.
+    places a large share of part-load orders. Streams that remember every id
+    keep them in RocksDB, on disk.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "haulmetrics",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
