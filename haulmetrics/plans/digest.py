@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulmetrics.functions.calendar import full_weeks, report_windows, window_days
-from haulmetrics.functions.text import is_eq, lead_channel, norm, starts_nano, title_case
-from haulmetrics.functions.time import as_date, local_range, to_local
-from haulmetrics.operators.periods import Daily, Windows
+from haulmetrics.functions.text import is_eq, lead_channel, norm, title_case
+from haulmetrics.functions.geo import haversine_km
+from haulmetrics.functions.time import as_date, epoch_seconds, local_range, to_local
+from haulmetrics.operators.periods import Windows
 from haulmetrics.operators.relational import SEGMENTS, count_if, pct, ratio, segments
 from haulmetrics.plans import moving as mv
 from haulmetrics.session import table_path
@@ -347,6 +348,43 @@ def city_size_grid(orders: DataFrame, leads: DataFrame, report_date=REPORT_DATE)
         F.when(F.col("base6") != 0, (F.col("mtd") - F.col("base6")) / F.col("base6")).alias("d"))
 
 
+#: Home sizes of the service grid and how their packages start, in lower case.
+SERVICE_SIZES = {"Nano/Micro": ("nano", "micro"), "1BHK": ("1 rk", "1 bhk"), "2BHK": ("2 bhk",), "3BHK": ("3 bhk",),
+                 "4+BHK": ("4 bhk", "5 bhk")}
+
+
+def city_service_grid(orders: DataFrame, actions: DataFrame, tickets: DataFrame, report_date=REPORT_DATE) -> DataFrame:
+    """On-time arrival and tickets per completed move for each region and home size.
+
+    The month to date stands against the plain mean over the same days of the
+    six months before, as far as they have orders.
+    """
+    wins = [w for w in report_windows(report_date) if w[0] in ("mtd_this", "m1", "m2", "m3", "m4", "m5", "m6")]
+    period = Windows(orders.sparkSession, wins)
+    package = F.lower(F.trim("package"))
+    size = F.coalesce(*[F.when(package.rlike(f"^({'|'.join(starts)})"), F.lit(name)) for name, starts in SERVICE_SIZES.items()])
+    moves = (period.within(orders, "completed").filter(is_eq("status", "completed") & (F.col("move_type") == INTRA))
+             .select("order_id", "order_ref", "region_id", size.alias("size"), "slot", "completed", "pickup_lat", "pickup_lon")
+             .filter(F.col("size").isNotNull()))
+    delay = (epoch_seconds("acted_at") - epoch_seconds("slot")) / 60.0
+    near = haversine_km("pickup_lat", "pickup_lon", "lat", "lon") < 2
+    in_time = (moves.join(mv.start_actions(actions), "order_id").groupBy("order_id")
+               .agg(F.max(F.coalesce((delay < 30) & near, F.lit(False))).alias("in_time")))
+    raised = period.within(tickets, "created", utc=True).filter(
+        F.col("category").isNull() | (norm("category") != "detractor"))
+    raised = raised.dropDuplicates(["ticket_id"]).groupBy("order_ref").agg(F.count("*").alias("tickets"))
+    each = period.assign(moves.join(in_time, "order_id", "left").join(raised, "order_ref", "left"), "completed")
+    g = each.groupBy("region_id", "size", "report_window").agg(
+        F.count("*").alias("orders"), count_if(F.col("in_time")).alias("ok"), F.coalesce(F.sum("tickets"), F.lit(0)).alias("tickets"))
+    now = F.col("report_window") == "mtd_this"
+    measures = {"on_time": pct("ok", "orders"), "tickets": ratio("tickets", "orders")}
+    of = lambda agg, when, m: agg(F.when(when, measures[m]))
+    return g.groupBy("region_id", "size").agg(
+        F.coalesce(F.sum(F.when(now, F.col("orders"))), F.lit(0)).alias("orders"),
+        of(F.max, now, "on_time").alias("on_time_pct"), of(F.avg, ~now, "on_time").alias("on_time_base"),
+        of(F.max, now, "tickets").alias("tickets_per_order"), of(F.avg, ~now, "tickets").alias("tickets_base"))
+
+
 def grid_summary(grid: DataFrame, thin: int = 30) -> DataFrame:
     """Per metric: grid cells, cells under ``thin`` orders, and cells worse or better than base.
 
@@ -499,6 +537,11 @@ def run_satisfaction_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction_by_tier(Sources(spark, data_dir).move_orders)
 
 
+def run_city_service_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return city_service_grid(s.move_orders, s.crew_actions, s.move_tickets)
+
+
 def run_city_size_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Sources(spark, data_dir)
     return city_size_grid(s.move_orders, s.move_leads)
@@ -744,3 +787,32 @@ SELECT month, count(*) AS requests, sum(leads) AS leads, count(*) FILTER (WHERE
   100.0 * count(*) FILTER (WHERE other AND conv) / nullif(count(*) FILTER (WHERE other), 0) AS conversion_other
 FROM j GROUP BY month
 """
+
+
+def city_service_grid_sql(report_date: str = REPORT_DATE) -> str:
+    spans = {w: (a, b) for w, a, b in report_windows(report_date) if w in ("mtd_this", "m1", "m2", "m3", "m4", "m5", "m6")}
+    windows = ", ".join(f"('{w}', DATE '{a}', DATE '{b}')" for w, (a, b) in spans.items())
+    return f"""
+WITH w AS (SELECT * FROM (VALUES {windows}) t(w, a, b)),
+o AS (SELECT *, CASE WHEN lower(trim(package)) LIKE 'nano%' OR lower(trim(package)) LIKE 'micro%' THEN 'Nano/Micro'
+        WHEN lower(trim(package)) LIKE '1 rk%' OR lower(trim(package)) LIKE '1 bhk%' THEN '1BHK'
+        WHEN lower(trim(package)) LIKE '2 bhk%' THEN '2BHK' WHEN lower(trim(package)) LIKE '3 bhk%' THEN '3BHK'
+        WHEN lower(trim(package)) LIKE '4 bhk%' OR lower(trim(package)) LIKE '5 bhk%' THEN '4+BHK' END AS size
+      FROM move_orders WHERE lower(trim(status)) = 'completed' AND move_type = 'intra_city'),
+a AS (SELECT * FROM crew_actions WHERE lower(trim(action)) = 'start_trip'
+      QUALIFY acted_at = max(acted_at) OVER (PARTITION BY order_id)),
+ok AS (SELECT DISTINCT o.order_id FROM o JOIN a USING (order_id)
+       WHERE floor(epoch_us(acted_at) / 1e6) - floor(epoch_us(slot) / 1e6) < 1800
+         AND 2 * 6371 * asin(sqrt(pow(sin(radians(lat - pickup_lat) / 2), 2)
+           + cos(radians(pickup_lat)) * cos(radians(lat)) * pow(sin(radians(lon - pickup_lon) / 2), 2))) < 2),
+t AS (SELECT order_ref, count(DISTINCT ticket_id) AS n FROM move_tickets
+      WHERE (category IS NULL OR lower(trim(category)) <> 'detractor')
+        AND (created + INTERVAL 330 MINUTE)::DATE BETWEEN (SELECT min(a) FROM w) AND (SELECT max(b) FROM w) GROUP BY 1),
+g AS (SELECT region_id, size, w.w, count(*) AS orders,
+        100.0 * count(*) FILTER (WHERE order_id IN (FROM ok)) / count(*) AS on_time, coalesce(sum(t.n), 0) / count(*) AS tickets
+      FROM o JOIN w ON completed::DATE BETWEEN w.a AND w.b LEFT JOIN t USING (order_ref) WHERE size IS NOT NULL GROUP BY 1, 2, 3)
+SELECT region_id, size, coalesce(sum(orders) FILTER (WHERE w = 'mtd_this'), 0) AS orders,
+  max(on_time) FILTER (WHERE w = 'mtd_this') AS on_time_pct, avg(on_time) FILTER (WHERE w <> 'mtd_this') AS on_time_base,
+  max(tickets) FILTER (WHERE w = 'mtd_this') AS tickets_per_order, avg(tickets) FILTER (WHERE w <> 'mtd_this') AS tickets_base
+FROM g GROUP BY 1, 2
+"""

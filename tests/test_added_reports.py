@@ -2,11 +2,12 @@
 
 import pytest
 
-from haulmetrics.plans import moving, partload, trucks
+from haulmetrics.plans import digest, moving, partload, trucks
 from tests.oracle import assert_matches
 
 CASES = {
     "cancel_attribution": (moving.run_cancel_attribution, moving.CANCEL_ATTRIBUTION_SQL, ["month", "bucket"]),
+    "city_service_grid": (digest.run_city_service_grid, digest.city_service_grid_sql(), ["region_id", "size"]),
     "active_partners": (trucks.run_active_partners, trucks.ACTIVE_PARTNERS_SQL, ["month"]),
     "partner_engagement": (trucks.run_partner_engagement, trucks.PARTNER_ENGAGEMENT_SQL, ["month"]),
     "batching_opportunity": (partload.run_batching_opportunity, partload.BATCHING_OPPORTUNITY_SQL, ["month"]),
