@@ -1,7 +1,7 @@
 """Pack tokenised documents into sequences with as little room left as possible.
 
 Documents become pieces of at most ``capacity`` tokens. Pieces are dealt to
-blocks of a few thousand, and each block is packed by a grouping genetic
+blocks of some thousands, and each block is packed by a grouping genetic
 algorithm whose genes are whole sequences: a child takes over well-filled
 sequences from one parent, keeps the other parent's sequences that share no
 piece with them, and places the displaced pieces by best fit. Several islands
@@ -35,7 +35,7 @@ CAPACITY = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 CLOSING_ID = 1
 
-BLOCK_PIECES = 4000
+BLOCK_PIECES = 16_000
 ISLANDS = 3
 EPOCHS = 2
 POPULATION = 6
