@@ -36,6 +36,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def rows_where(df: DataFrame, value: Column, test: Callable[[Column], Column]) -> DataFrame:
+    """``row`` (a struct of the columns of ``df``) and ``found``, the value, where the value passes the test.
+
+    The value is computed once a row; a filter on a computed column computes it again.
+    """
+    return df.select(F.struct("*").alias("row"), F.explode(F.filter(F.array(value), test)).alias("found"))
+
+
 def word_list(text: Column) -> Column:
     """The words of a text as an array; null and blank texts have none."""
     spaced = F.coalesce(text, F.lit(""))

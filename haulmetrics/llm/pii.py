@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmetrics.llm.common import let, stage, table
+from haulmetrics.llm.common import let, rows_where, stage, table
 
 KEY_SETTING = "spark.haulmetrics.surrogateKey"
 
@@ -151,9 +151,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Rows that share a ``doc_id`` are each treated by their own text.
     """
-    row = docs.select(F.struct("*").alias("row"), _mentions(F.col("text")).alias("mentions"))
-    clean = row.where("coalesce(size(mentions), 0) < 1").select("row.*")
-    private = row.where("size(mentions) > 0")
+    mentions = _mentions(F.col("text"))
+    clean = rows_where(docs, mentions, lambda found: F.size(found) == 0).select("row.*")
+    private = rows_where(docs, mentions, lambda found: F.size(found) > 0).withColumnRenamed("found", "mentions")
     held = stage(private.select(F.col("row.doc_id").alias("id"), F.explode(F.array_distinct(F.flatten(
         F.transform("mentions", _identities)))).alias("identity")).distinct(), "held-identities")
     known = (held.join(surrogates(held, key), "identity").groupBy("id")

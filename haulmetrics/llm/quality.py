@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmetrics.llm.common import WORD_SPACE, let, table, word_list
+from haulmetrics.llm.common import WORD_SPACE, let, rows_where, table, word_list
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -115,9 +115,9 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
     Extra columns stay as they are. ``n_chars``, where there is one, follows the new text.
     """
-    judged = docs.select(F.struct("*").alias("row"), assess(F.col("text")).alias("found")).where("found.kept")
+    good = rows_where(docs, assess(F.col("text")), lambda found: found["kept"])
     new = {"text": F.col("found.clean_text"), "n_chars": F.length("found.clean_text").cast("long")}
-    return judged.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return good.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
