@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import os
 import random
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ POPULATION = 6
 CHILDREN = 30
 
 #: Words whose ids a Python worker remembers, in each of two generations.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
 #: The tokenizer parts these from a letter before them.
 SENTENCE_MARKS = frozenset(".,;:!?")
 
@@ -60,7 +60,8 @@ class WordIds:
     def _encoded(self, word: str) -> bytes:
         if word[-1:] in SENTENCE_MARKS and word[-2:-1].isalpha():
             return self.ids[word[:-1]] + self.ids[word[-1]]
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.ids.__getitem__, (text or "").replace("\n", " ").split(" ")))
