@@ -44,6 +44,18 @@ NOTICES = {
 }
 CONTAINMENT = 0.8
 
+#: Short forms of the same licences, found like phrases: their words stand one after the other.
+SHORT_FORMS = {
+    "mit": ("mit license", "mit licence"),
+    "apache-2.0": ("apache license 2 0", "apache license version 2 0", "apache 2 0"),
+    "bsd": ("bsd license", "bsd licence", "bsd 2 clause", "bsd 3 clause"),
+    "cc-by-nc": ("cc by nc", "creative commons attribution noncommercial"),
+    "cc-by-sa": ("cc by sa", "creative commons attribution sharealike"),
+    "gpl-work": ("gnu general public license", "gnu gpl", "gpl license", "gplv2", "gplv3"),
+    "mpl-2.0": ("mozilla public license 2 0", "mozilla public license version 2 0", "mozilla public license v 2 0", "mpl 2 0"),
+    "public-domain": ("released into the public domain", "dedicated to the public domain", "placed in the public domain"),
+}
+
 LETTER = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 WORD = f"[{LETTER}]+"
 
@@ -62,7 +74,7 @@ def _words(text: Column) -> Column:
 
 
 def find_phrases(docs: DataFrame) -> DataFrame:
-    """Per document: ``n_words``, the number and the first and last place of phrases, and their labels."""
+    """Per document: ``n_words``, the number and the first and last place of phrases, and the labels of phrases and short forms."""
     anywhere = _phrase_pattern(list(PHRASES))
     text, found = F.col("text"), F.col("n_base") > 0
     last = F.element_at(F.regexp_extract_all(text, F.lit(anywhere), F.lit(0)), -1)
@@ -75,7 +87,15 @@ def find_phrases(docs: DataFrame) -> DataFrame:
                     F.when(found, _count(F.element_at(F.split(text, anywhere, 2), 1), WORD)).alias("first_word"),
                     F.when(found, F.col("n_words") - _count(after, WORD) - _count(last, WORD)).alias("last_word"),
                     F.when(found, F.array_compact(F.array(*labels))).otherwise(F.array().cast("array<string>"))
-                    .alias("phrase_labels")))
+                    .alias("phrase_labels"),
+                    find_short_forms(text).alias("short_labels")))
+
+
+def find_short_forms(text: Column) -> Column:
+    """The labels of the short forms that a text holds."""
+    every = _phrase_pattern([form for forms in SHORT_FORMS.values() for form in forms])
+    labels = [F.when(text.rlike(_phrase_pattern(list(forms))), F.lit(label)) for label, forms in SHORT_FORMS.items()]
+    return F.when(text.rlike(every), F.array_compact(F.array(*labels))).otherwise(F.array().cast("array<string>"))
 
 
 def word_order(docs: DataFrame, words: list[str]) -> list[str]:
@@ -116,8 +136,8 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, containment
 def scan(docs: DataFrame) -> DataFrame:
     """Phrases and notices of every document.
 
-    ``score`` is the largest share of a notice's words in one line; a phrase,
-    which is always found whole, gives 1 and a document without either 0.
+    ``score`` is the largest share of a notice's words in one line; a phrase
+    or short form, which is always found whole, gives 1 and a document without any 0.
     """
     notices = (find_notices(docs).groupBy("doc_id")
                .agg(F.collect_set("label").alias("notice_labels"), F.max("share").alias("share")))
@@ -126,8 +146,8 @@ def scan(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     return joined.select("doc_id", "n_words", F.col("n_base").cast("long").alias("n_base"), "first_word", "last_word",
                          names("phrase_labels").alias("base_labels"),
-                         names(F.concat("phrase_labels", F.coalesce("notice_labels", none))).alias("labels"),
-                         F.when(F.col("n_base") > 0, F.lit(1.0)).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
+                         names(F.concat("phrase_labels", "short_labels", F.coalesce("notice_labels", none))).alias("labels"),
+                         F.when((F.col("n_base") > 0) | (F.size("short_labels") > 0), F.lit(1.0)).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
 
 
 def run_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,22 @@ def test_phrases_and_notices_equal_a_plain_search(spark, docs):
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == want
         best = [(label, share) for line in (text or "").split("\n") for label, share in shares(line, licenses.NOTICES)
                 if share >= licenses.CONTAINMENT]
-        assert r.labels == ",".join(sorted({label for label, _ in best} | set(filter(None, want[4].split(",")))))
-        assert r.score == (1 if want[1] else max([s for _, s in best], default=0))
+        held = " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
+        short = {label for label, forms in licenses.SHORT_FORMS.items() if any(f" {form} " in f" {held} " for form in forms)}
+        assert r.labels == ",".join(sorted({label for label, _ in best} | short | set(filter(None, want[4].split(",")))))
+        assert r.score == (1 if want[1] or short else max([s for _, s in best], default=0))
+
+
+def test_short_forms_name_their_licence_only(spark):
+    # notices made up for this test
+    texts = {"Released under the MIT License.": "mit", "Released under the Apache License,\nVersion 2.0.": "apache-2.0",
+             "Available under the BSD 3-Clause License.": "bsd", "Licence: CC BY-SA 4.0": "cc-by,cc-by-sa",
+             "Distributed under the GNU GPL.": "gpl-work", "Covered by the MPL 2.0.": "mpl-2.0", "Photos: CC BY-NC": "cc-by,cc-by-nc",
+             "The photos were released into the public domain.": "public-domain", "Released under the usual license.": "",
+             "The summit licensed nothing.": ""}
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(texts.values())
+    assert [r.score for r in found] == [float(bool(label)) for label in texts.values()]
 
 
 def test_no_documents(no_docs):
