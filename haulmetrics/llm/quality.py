@@ -31,6 +31,8 @@ LOUD_MARKS = r"[#*$%&<>=~^{}\\@_+]+|[!?]{2,}"
 #: What stands between the entries of menus, breadcrumbs and tag lists.
 MENU_MARKS = r"[|»›•·]| [>/] "
 SENTENCE_END = r"""[.!?…:;。！？]["'”’»)\]*]*\s*$"""
+#: Letters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Phrases of page furniture, compared in lower case.
 BOILERPLATE = ("accept cookies", "accept all cookies", "use cookies", "uses cookies", "cookie policy", "cookie settings",
                "privacy policy", "terms of use", "terms of service", "enable javascript", "javascript is disabled",
@@ -44,10 +46,12 @@ def _has_boilerplate(text: Column) -> Column:
     return let(F.lower(text), lambda t: reduce(or_, [t.contains(phrase) for phrase in BOILERPLATE]))
 
 
-def _line_passes(line: Column, furnished: Column) -> Column:
+def _line_passes(line: Column, furnished: Column, unspaced: Column) -> Column:
     """Whether a line is kept. Blank lines are: they carry the paragraphs.
 
-    ``furnished`` says whether the document holds a boilerplate phrase at all.
+    ``furnished`` says whether the document holds a boilerplate phrase at all,
+    ``unspaced`` whether it holds letters of scripts without blanks; each of
+    these counts as a word.
     The first test is cheap and clears most lines of prose.
     """
     def judged(words: Column) -> Column:
@@ -57,7 +61,8 @@ def _line_passes(line: Column, furnished: Column) -> Column:
         furniture = furnished & (words < MAX_FURNITURE_WORDS) & _has_boilerplate(line)
         return ~(label | furniture | (line.rlike(f"{LOUD_MARKS}|{MENU_MARKS}") & (loud | menu)))
 
-    return let(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1, judged)
+    letters = F.when(unspaced, F.regexp_count(line, F.lit(UNSPACED))).otherwise(F.lit(0))
+    return let(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1 + letters, judged)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -96,8 +101,9 @@ def assess(text: Column) -> Column:
             let(F.filter(lines, lambda l: F.btrim(l, F.lit(WORD_SPACE)) != ""),
                 lambda l: F.size(l) - F.size(F.array_distinct(l))).alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
-            let(_has_boilerplate(text), lambda furnished: F.array_join(
-                F.filter(lines, lambda l: _line_passes(l, furnished)), "\n")).alias("clean_text")), verdict)
+            let(F.struct(_has_boilerplate(text).alias("furnished"), text.rlike(UNSPACED).alias("unspaced")),
+                lambda has: F.array_join(F.filter(lines, lambda l: _line_passes(l, has["furnished"], has["unspaced"])), "\n"))
+            .alias("clean_text")), verdict)
 
     def verdict(f: Column) -> Column:
         failed = (f["n_words"] < MIN_WORDS) | (f["n_repeat_words"] * 100 > f["n_words"] * MAX_REPEATED_PERCENT)

@@ -39,5 +39,13 @@ def test_failing_lines_go_and_documents_that_lose_too_much(spark):
     assert kept[0].text == f"{prose}\n\n{more}" and kept[1].text == prose
 
 
+def test_scripts_without_blanks_lose_no_clean_lines(spark):
+    # sentences made up for this test
+    chinese = "\n".join(f"第{i}年河边的磨坊产量增加了{i}%，村民们都很高兴。" for i in range(12))
+    thai = "\n".join(f"โรงสีริมแม่น้ำแห่งที่{i}ยังคงบดข้าวโพดให้ชาวบ้านทุกวัน" for i in range(12))
+    docs = spark.createDataFrame([(1, chinese), (2, thai)], "doc_id int, text string")
+    assert [r.text for r in quality.keep_good(docs).orderBy("doc_id").collect()] == [chinese, thai]
+
+
 def test_no_documents(no_docs):
     assert quality.keep_good(no_docs).columns == no_docs.columns and quality.keep_good(no_docs).count() == 0
