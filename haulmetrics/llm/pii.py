@@ -39,7 +39,7 @@ NAME = (rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE + NEUTRAL)})\.? "
         r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})")
 ANY = "|".join((EMAIL, SECRET, ADDRESS, PHONE, NUMBER, NAME))
 #: A text without any of these characters or words holds nothing to detect; much cheaper than ANY.
-HINT = rf"[0-9@]|{'|'.join(MALE + FEMALE + NEUTRAL)}"
+HINT = rf"[0-9@]|token|secret|password|api_key|[a-f]{{32}}|[A-F]{{32}}|{'|'.join(MALE + FEMALE + NEUTRAL)}"
 
 #: Syllables that surrogate names are made of, one for each hexadecimal digit.
 SYLLABLES = {"latin": "ba de fi go lu ma ne pi ro su ta ve wi ka li no",

@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from haulmetrics.llm import pii
 
 # personal data made up for this test
@@ -28,6 +30,15 @@ def test_surrogates_keep_form_and_belong_together(spark):
     assert replaced(spark, TEXTS, "another key")[0] != new[0]
 
 
+def test_secrets_are_found_in_texts_without_digits(spark):
+    # secrets made up for this test
+    texts = [f'{name} = "correct-horse-battery"' for name in ("token", "secret", "password", "api_key")]
+    texts += ["key " + "abcdef" * 6, "key " + "ABCDEF" * 6, "Mr Smith", "Госпожа Иванова", "a@b.org"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert df.where(F.col("text").rlike(pii.ANY)).count() == df.where(F.col("text").rlike(pii.HINT)).count() == len(texts)
+    assert not set(replaced(spark, texts)) & set(texts)
+
+
 def test_surrogates_are_distinct_even_where_few_exist(spark):
     names = [f"given-latin-f:n{i}" for i in range(3000)]  # more than half as many as there are names of three syllables
     known = spark.createDataFrame([(n,) for n in names], "identity string")
