@@ -2,11 +2,12 @@
 
 Fixed phrases are found where their words stand one after the other. Longer
 notices rarely stand word for word, so they are found by a set-similarity join:
-a line (the text block) carries a notice when it holds at least ``CONTAINMENT``
-of the notice's distinct words.
+a text block carries a notice when it holds at least ``CONTAINMENT`` of the
+notice's distinct words. Blocks are the lines and, as notices are often wrapped,
+overlapping runs of words across lines, so long that each notice lies whole in one.
 
 The join is exact and compares few pairs. All words of the notices are ordered
-by their count over the whole corpus, rarest first. A line that meets the
+by their count over the whole corpus, rarest first. A block that meets the
 threshold must hold one of the first few words of the notice in that order
 (prefix filter), must hold enough notice words at all (length filter), and must
 have enough of them left from the first shared word on (positional filter).
@@ -22,7 +23,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmetrics.llm.common import table
+from haulmetrics.llm.common import let, table
 
 #: Phrases and the labels they give.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -43,6 +44,9 @@ NOTICES = {
     "public-domain": "This is free and unencumbered software released into the public domain",
 }
 CONTAINMENT = 0.8
+#: Notices with fewer different words are not looked for across lines, where prose may hold their words by chance;
+#: SHORT_FORMS are found there.
+WRAPPED_WORDS = 12
 
 #: Short forms of the same licences, found like phrases: their words stand one after the other.
 SHORT_FORMS = {
@@ -106,11 +110,13 @@ def word_order(docs: DataFrame, words: list[str]) -> list[str]:
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """Every line that holds ``containment`` of a notice's words: ``doc_id``, ``line``, ``label``, ``share``."""
+    """Every block that holds ``containment`` of a notice's words: ``doc_id``, ``line``, ``label``, ``share``.
+
+    ``line`` is null where the block is a run of words across lines.
+    """
     spark = docs.sparkSession
-    wordings = {label: set(row) for label, row in
-                spark.range(1).select(*[_words(F.lit(text)).alias(label) for label, text in notices.items()])
-                .first().asDict().items()}
+    spelled = spark.range(1).select(*[_words(F.lit(text)).alias(label) for label, text in notices.items()]).first().asDict()
+    wordings = {label: set(words) for label, words in spelled.items()}
     order = word_order(docs, sorted(set().union(*wordings.values())))
     prefixes, least = [], len(order)
     for label, words in wordings.items():
@@ -122,11 +128,22 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, containment
                      for i, w in enumerate(ranked[:size - needed + 1])]
     prefixes = spark.range(1).select(F.inline(F.array(*prefixes)))
 
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-             .select("doc_id", "line", F.array_intersect(F.array(*map(F.lit, order)), _words(F.col("block"))).alias("held"))
-             .where(F.size("held") >= least))
-    placed = lines.select("doc_id", "line", "held", F.posexplode("held").alias("at", "word"))
+    held = lambda words: F.array_intersect(F.array(*map(F.lit, order)), words).alias("held")
+    blocks = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
+              .select("doc_id", "line", held(_words(F.col("block")))).where(F.size("held") >= least))
+    wrapped = [label for label, words in wordings.items() if len(words) >= WRAPPED_WORDS]
+    if wrapped:
+        longest = max(len(spelled[label]) for label in wrapped)
+        fewest = min(ceil(containment * len(wordings[label])) for label in wrapped)
+        runs = let(_words(F.col("text")), lambda words: F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(words) - longest - 1, F.lit(0)), F.lit(longest)),
+            lambda start: F.slice(words, start + 1, F.lit(2 * longest))))
+        blocks = blocks.unionByName(
+            docs.where(F.col("text").contains("\n")).select("doc_id", F.explode(runs).alias("run"))
+            .select("doc_id", F.lit(None).cast("int").alias("line"), held(F.col("run"))).where(F.size("held") >= fewest))
+    placed = blocks.select("doc_id", "line", "held", F.posexplode("held").alias("at", "word"))
     enough = F.least("left", F.size("held") - F.col("at")) >= F.col("needed")
+    enough &= F.col("line").isNotNull() | (F.size("notice") >= WRAPPED_WORDS)
     share = F.size(F.array_intersect("notice", "held")) / F.size("notice")
     return (placed.join(F.broadcast(prefixes), "word").where(enough).withColumn("share", share)
             .where(F.size(F.array_intersect("notice", "held")) >= F.col("needed"))
@@ -136,7 +153,7 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, containment
 def scan(docs: DataFrame) -> DataFrame:
     """Phrases and notices of every document.
 
-    ``score`` is the largest share of a notice's words in one line; a phrase
+    ``score`` is the largest share of a notice's words in one block; a phrase
     or short form, which is always found whole, gives 1 and a document without any 0.
     """
     notices = (find_notices(docs).groupBy("doc_id")

@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from haulmetrics.llm import licenses
 
@@ -53,5 +54,18 @@ def test_short_forms_name_their_licence_only(spark):
     assert [r.score for r in found] == [float(bool(label)) for label in texts.values()]
 
 
+def test_wrapped_notices_are_found_wherever_they_begin(spark):
+    long = ("bsd", "gpl-notice", "mit", "mpl-2.0")
+    rows = []
+    for before in range(0, 90, 7):
+        for label in long:
+            lines = textwrap.wrap("word " * before + licenses.NOTICES[label] + " word" * (before % 40), 70)
+            rows.append((len(rows), "\n".join(f" * {line}" for line in lines), label))
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id bigint, text string, label string")).orderBy("doc_id").collect()
+    for r, (_, text, label) in zip(found, rows, strict=True):
+        assert label in r.labels.split(",") and r.score == 1, text
+        assert not set(r.labels.split(",")) & set(long) - {label}
+
+
 def test_no_documents(no_docs):
     assert licenses.scan(no_docs).count() == 0
