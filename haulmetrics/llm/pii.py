@@ -2,7 +2,7 @@
 
 Detected are e-mail and IP addresses, phone and card numbers, keys and other
 secrets, and names after a form of address. Each gives one or two identities:
-a phone number is its last ten digits however it is written, a name is its
+a phone number is the last ten digits of its national part however it is written, a name is its
 given and its family name. An identity gets the same surrogate throughout the
 corpus, derived from a secret key, so mentions of one person or account still
 belong together.
@@ -33,7 +33,16 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p
 SECRET = (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])"
           r"""|(?<=(?:token|secret|password|api_key) ?[=:] ?["'])[^"'\s]{8,}+(?=["'])""")
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-PHONE = r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
+#: National numbers as written in North America, France, Germany (and Britain) and Spain.
+NATIONAL = (r"[2-9][0-9]{2}[2-9][0-9]{6}"
+            r"|0[1-9](?:[ .-]?[0-9]{2}){4}"
+            r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?:[ -]| ?/ ?))[0-9](?:[ -]?[0-9]){4,8}|01[5-7][0-9]{8,9}"
+            r"|(?![0-9]{3} [0-9]{3} 000)[6-9][0-9]{2}(?:[ -]?[0-9]{3}){2}|[6-9][0-9]{2}(?: [0-9]{2}){3}|[89][0-9] [0-9]{3} [0-9]{2} [0-9]{2}")
+PHONE = (r"(?<![0-9A-Za-z+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+         r"|\+[1-9](?:[ ./()-]{0,2}[0-9]){7,14}"
+         rf"|(?<![0-9][ .,/-])(?:{NATIONAL})(?![ .,/-]?[0-9]))(?![0-9A-Za-z])")
+#: What stands before a number's national part: the codes of countries that dial a 0 at home, and that 0.
+DIALLED_FIRST = {True: "^(?:33|34|41|43|44|49)0?", False: "^0"}
 NUMBER = r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9A-Za-z])"
 NAME = (rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE + NEUTRAL)})\.? "
         r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})")
@@ -70,10 +79,12 @@ def _name_identities(mention: Column) -> Column:
 
 def _identities(mention: Column) -> Column:
     plain = F.lower(F.regexp_replace(mention, "[^0-9A-Za-z]", ""))
+    national = (F.when(mention.startswith("+"), F.regexp_replace(plain, DIALLED_FIRST[True], ""))
+                .otherwise(F.regexp_replace(plain, DIALLED_FIRST[False], "")))
     one = lambda kind, value: F.array(F.concat(F.lit(f"{kind}:"), value))
     return (F.when(mention.contains("@") & mention.rlike(_whole(EMAIL)), one("email", F.lower(mention)))
             .when(mention.rlike(_whole(ADDRESS)), one("ip", mention))
-            .when(mention.rlike(_whole(PHONE)), one("phone", F.right(plain, F.lit(10))))
+            .when(mention.rlike(_whole(PHONE)), one("phone", F.right(national, F.lit(10))))
             .when(mention.rlike(_whole(NAME)), _name_identities(mention))
             .otherwise(one("code", plain)))
 

@@ -39,6 +39,21 @@ def test_secrets_are_found_in_texts_without_digits(spark):
     assert not set(replaced(spark, texts)) & set(texts)
 
 
+def test_phone_numbers_of_many_countries(spark):
+    # numbers made up for this test; those of one row are the same number
+    same = [("+14155550123", "4155550123", "(415) 555-0123"), ("+44 20 7946 0958", "020 7946 0958", "+44 (0)20 7946 0958"),
+            ("+49 30 901820", "030 901820", "030/901820", "(030) 901820"), ("+33 6 12 34 56 78", "06 12 34 56 78", "0612345678"),
+            ("+34 612 345 678", "612 345 678", "612 34 56 78", "612345678"), ("+4915123456789", "0151 23456789", "015123456789")]
+    new = replaced(spark, [f"Tel: {number}." for numbers in same for number in numbers])
+    for numbers in same:
+        found = [new.pop(0) for _ in numbers]
+        for number, text in zip(numbers, found):
+            assert re.sub("[0-9]", "0", text) == re.sub("[0-9]", "0", f"Tel: {number}.") and number not in text
+        assert len({re.sub("[^0-9]", "", text)[-8:] for text in found}) == 1
+    plain = ["On 01-02-2026 and 2026-01-02 at 10:30.", "It has 700 000 000 and 1 612 345 678 grains.", "Pages 100-200, 3.14159265"]
+    assert replaced(spark, plain) == plain
+
+
 def test_surrogates_are_distinct_even_where_few_exist(spark):
     names = [f"given-latin-f:n{i}" for i in range(3000)]  # more than half as many as there are names of three syllables
     known = spark.createDataFrame([(n,) for n in names], "identity string")
