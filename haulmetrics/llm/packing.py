@@ -12,6 +12,9 @@ The number of blocks follows the number of pieces, so no task ever holds more
 than one block. A search ends early once a packing needs no more sequences than
 the tokens fill.
 
+The search needs lengths only. Token ids wait in the shared work folder and are
+moved once, to the task that joins the sequences of their block.
+
 Null texts count as empty; like every document they end with the closing token.
 """
 
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -174,16 +177,24 @@ def _search(capacity: int):
     return run
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def count_blocks(pieces: DataFrame) -> int:
+    return -(-pieces.count() // BLOCK_PIECES) or 1
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY, block: Column | None = None) -> DataFrame:
     """``pieces`` (any rows with a ``length`` of 1 to ``capacity``) with ``sequence_id`` and ``offset``.
 
-    Offsets in a sequence start at 0 and leave no gap.
+    Offsets in a sequence start at 0 and leave no gap. ``block`` is the number
+    of each piece's block, where the caller deals them out; it stands in the
+    upper half of ``sequence_id``.
     """
-    blocks = -(-pieces.count() // BLOCK_PIECES) or 1
     columns = [F.col(c) for c in pieces.columns]
-    rows = stage(pieces.select(F.struct(F.col("length").cast("long").alias("n"), F.struct(*columns).alias("row")).alias("piece"))
-                 .groupBy(F.pmod(F.xxhash64("piece"), F.lit(blocks)).alias("block"))
+    piece = F.struct(F.col("length").cast("long").alias("n"), F.struct(*columns).alias("row"))
+    if block is None:
+        block = F.pmod(F.xxhash64(piece), F.lit(count_blocks(pieces)))
+    rows = stage(pieces.select(block.cast("long").alias("block"), piece.alias("piece")).groupBy("block")
                  .agg(F.sort_array(F.collect_list("piece")).alias("pieces")), "packing-blocks")
+    blocks = rows.count() or 1
     islands = rows.select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
                           F.col("pieces.n").alias("lengths"), F.array().cast("array<array<int>>").alias("guests"))
     for _ in range(EPOCHS):
@@ -202,20 +213,48 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                     offset.alias("offset")))
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """The token ids of each sequence, from packed pieces that carry their ``ids``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+def sequences(packed: DataFrame, *dealt_by: str) -> DataFrame:
+    """The token ids of each sequence, from packed pieces that carry their ``ids``.
+
+    ``pieces`` are the other columns of its pieces, in their order in the
+    sequence. Rows already dealt out by columns that follow from
+    ``sequence_id`` stay where they are if ``dealt_by`` names these columns.
+    """
+    others = [c for c in packed.columns if c not in ("sequence_id", "ids", *dealt_by)]
+    parts = F.sort_array(F.collect_list(F.struct("offset", F.struct(*others).alias("piece"), "ids")))
     whole = F.aggregate(F.col("parts.ids"), F.lit(b""), lambda a, ids: F.concat(a, ids))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", whole.alias("ids"))
+    return (packed.groupBy(*dealt_by, "sequence_id").agg(parts.alias("parts"))
+            .select("sequence_id", F.col("parts.piece").alias("pieces"), whole.alias("ids")))
 
 
 def pack_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids."""
+    """The packed sequences: ``sequence_id``, ``pieces`` and ``ids``.
+
+    ``ids`` are those of all its pieces, one after the other; ``pieces`` says
+    for each which part of which document it is and at which token it begins.
+    """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, path).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(stage(pieces, "pieces"))
+    # documents may share a doc_id, so pieces are told apart by a number of their own
+    pieces = stage(token_pieces(docs, path).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    blocks = count_blocks(pieces)
+    block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))
+    places = pack(pieces.select("doc_id", "piece", "row", "length"), block=block)
+    # both halves of a piece meet in its block's task, where its sequence is joined too, so ids are moved once
+    halves = (pieces.withColumn("block", block)
+              .unionByName(places.select(block.alias("block"), "row", "sequence_id", "offset"), allowMissingColumns=True))
+    columns = ["doc_id", "piece", "start", "length", "offset", "sequence_id", "ids"]
+    whole = (halves.repartition(blocks, "block").groupBy("block", "row")
+             .agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns]).drop("row"))
+    return sequences(whole, "block")
+
+
+def placements(packed: DataFrame) -> DataFrame:
+    """Where each piece of each document stands in packed sequences, with a checksum of the ids found there."""
+    ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return (packed.select("sequence_id", "ids", F.inline("pieces"))
+            .select("doc_id", "piece", "start", "length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "offset"))
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return pack_documents(table(spark, data_dir, "documents"))
+    """All documents packed into sequences of 4096 tokens, written, and where each piece stands in them."""
+    return placements(stage(pack_documents(table(spark, data_dir, "documents")), "sequences"))

@@ -1,3 +1,5 @@
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -47,5 +49,26 @@ def test_the_search_improves_on_best_fit():
     assert len(found) <= len(plain) and all(sum(lengths[i] for i in group) <= 100 for group in found)
 
 
+def test_packed_sequences_hold_the_tokens_of_all_documents(spark, docs, tokenizers, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 20)
+    twice = docs.union(docs.where("doc_id = 5").withColumn("text", F.lit("another text under the same number")))
+    packed = packing.pack_documents(twice).cache()
+    tokenizer = Tokenizer.from_file(f"{tokenizers}/{packing.TOKENIZER_FILE}")
+    found, places = {}, set()
+    for r in packed.collect():
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == sum(p.length for p in r.pieces) <= packing.CAPACITY
+        for p in r.pieces:
+            part = ids[p.offset:p.offset + p.length]
+            found.setdefault(p.doc_id, []).append((p.start, part))
+            places.add((p.doc_id, p.piece, p.start, p.length, zlib.crc32(np.array(part, "<u4").tobytes()), r.sequence_id, p.offset))
+    want = {}
+    for r in twice.collect():
+        ids = tokenizer.encode(r.text or "", add_special_tokens=False).ids + [packing.CLOSING_ID]
+        want.setdefault(r.doc_id, []).extend((at, ids[at:at + packing.CAPACITY]) for at in range(0, len(ids), packing.CAPACITY))
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in want.items()}
+    assert {tuple(r) for r in packing.placements(packed).collect()} == places
+
+
 def test_no_documents(no_docs, tokenizers):
     assert packing.pack_documents(no_docs).count() == 0

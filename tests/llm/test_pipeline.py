@@ -2,7 +2,7 @@ import corpus_pipeline
 from haulmetrics.llm.common import table
 
 
-def test_stages_keep_the_columns_of_documents_and_end_in_packed_pieces(spark, sf001, tokenizers):
+def test_stages_keep_the_columns_of_documents_and_end_in_packed_sequences(spark, sf001, tokenizers):
     docs = table(spark, sf001, "documents")
     before = docs.count()
     for name, function in corpus_pipeline.STAGES[:-1]:
@@ -12,4 +12,6 @@ def test_stages_keep_the_columns_of_documents_and_end_in_packed_pieces(spark, sf
     kept = {r.doc_id for r in docs.select("doc_id").collect()}
     assert 0 < len(kept) < before
     packed = corpus_pipeline.run(spark, sf001)
-    assert {r.doc_id for r in packed.select("doc_id").collect()} == kept
+    rows = packed.collect()
+    assert {p.doc_id for r in rows for p in r.pieces} == kept
+    assert all(len(r.ids) == 4 * sum(p.length for p in r.pieces) for r in rows)
