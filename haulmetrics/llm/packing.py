@@ -237,13 +237,13 @@ def pack_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     # documents may share a doc_id, so pieces are told apart by a number of their own
     pieces = stage(token_pieces(docs, path).withColumn("row", F.monotonically_increasing_id()), "pieces")
     blocks = count_blocks(pieces)
-    block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)).cast("int")
     places = pack(pieces.select("doc_id", "piece", "row", "length"), block=block)
     # both halves of a piece meet in its block's task, where its sequence is joined too, so ids are moved once
     halves = (pieces.withColumn("block", block)
               .unionByName(places.select(block.alias("block"), "row", "sequence_id", "offset"), allowMissingColumns=True))
     columns = ["doc_id", "piece", "start", "length", "offset", "sequence_id", "ids"]
-    whole = (halves.repartition(blocks, "block").groupBy("block", "row")
+    whole = (halves.repartitionById(blocks, F.col("block")).groupBy("block", "row")
              .agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns]).drop("row"))
     return sequences(whole, "block")
 
