@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,13 +64,16 @@ class Remembered(dict):
     """A dict that computes missing values and keeps those in use, ``2 * size`` at most.
 
     When ``size`` values have been added, they become the older generation;
-    those asked for again move on, the others go with the next change.
+    those asked for again move on, the others go with the next change. Keys longer
+    than ``longest`` are computed every time, which bounds the memory in bytes.
     """
 
-    def __init__(self, compute: Callable, size: int):
-        self.compute, self.size, self.older = compute, size, {}
+    def __init__(self, compute: Callable, size: int, longest: float = inf):
+        self.compute, self.size, self.longest, self.older = compute, size, longest, {}
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.compute(key)
         if len(self) >= self.size:
             self.older = dict(self)
             self.clear()

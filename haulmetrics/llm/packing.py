@@ -8,12 +8,14 @@ piece with them, and places the displaced pieces by best fit. Several islands
 search each block apart, each in its own task; between epochs every island's
 best packing moves on to the next island. The best packing of all islands wins.
 
-The number of blocks follows the number of pieces, so no task ever holds more
+The number of blocks follows the number of tokens, so no task ever holds more
 than one block. A search ends early once a packing needs no more sequences than
-the tokens fill.
+the tokens fill. What the emptiest sequence of each block holds is packed once
+more, across blocks.
 
 The search needs lengths only. Token ids wait in the shared work folder and are
-moved once, to the task that joins the sequences of their block.
+moved once, to the task that joins the sequences of their block. An id takes two
+bytes, so a tokenizer may have 65,536 of them.
 
 Null texts count as empty; like every document they end with the closing token.
 """
@@ -26,7 +28,9 @@ import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,17 +42,26 @@ CAPACITY = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 CLOSING_ID = 1
 
+#: Tokens in a block, 16 MB of ids, and how many pieces it may have at most on average.
+BLOCK_TOKENS = 8_000_000
 BLOCK_PIECES = 16_000
 ISLANDS = 3
 EPOCHS = 2
 POPULATION = 6
 CHILDREN = 30
 
-#: Words whose ids a Python worker remembers, in each of two generations.
-REMEMBERED = 600_000
+ID_BYTES = 2
+#: Words whose ids a Python worker remembers, in each of two generations, and their length at most.
+REMEMBERED = 300_000
+REMEMBERED_LETTERS = 40
+#: Bytes of ids that a worker passes on at a time.
+SENT_BYTES = 4_000_000
 #: The tokenizer parts these from a letter before them.
 SENTENCE_MARKS = frozenset(".,;:!?")
 
+PLACEMENT = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+                       ("ids_crc32", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
+
 Packing = list[list[int]]
 
 
@@ -58,13 +71,14 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.ids = Remembered(self._encoded, REMEMBERED)
+        self.ids = Remembered(self._encoded, REMEMBERED, REMEMBERED_LETTERS)
 
     def _encoded(self, word: str) -> bytes:
-        if word[-1:] in SENTENCE_MARKS and word[-2:-1].isalpha():
+        # a capital such as İ leaves a mark of its own when it is lower-cased, which the tokenizer joins with the next one
+        if word[-1:] in SENTENCE_MARKS and word[-2:-1].isalpha() and len(word[-2].lower()) == 1:
             return self.ids[word[:-1]] + self.ids[word[-1]]
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return struct.pack(f"<{len(ids)}H", *ids)
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.ids.__getitem__, (text or "").replace("\n", " ").split(" ")))
@@ -79,23 +93,31 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFr
     """The documents' token ids in pieces: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
     ``path`` names a tokenizer file that every executor has and that treats
-    words between blanks apart. ``ids`` are little-endian unsigned 32-bit
+    words between blanks apart. ``ids`` are little-endian unsigned 16-bit
     integers; each document ends with the closing token.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids", pa.binary())])
-    closing = CLOSING_ID.to_bytes(4, "little")
+    closing = CLOSING_ID.to_bytes(ID_BYTES, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(path)
         for rows in small_batches(batches):
-            out = []
+            out, size = [], 0
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 ids = words.encode(text) + closing
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    out.append((doc_id, piece, at // 4, len(part) // 4, part))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema=schema)
+                for piece, at in enumerate(range(0, len(ids), ID_BYTES * capacity)):
+                    part = ids[at:at + ID_BYTES * capacity]
+                    out.append((doc_id, piece, at // ID_BYTES, len(part) // ID_BYTES, part))
+                size += len(ids)
+                if size > SENT_BYTES:
+                    yield sent(out)
+                    out, size = [], 0
+            yield sent(out)
+
+    def sent(out: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*out) if out else [[]] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -178,7 +200,9 @@ def _search(capacity: int):
 
 
 def count_blocks(pieces: DataFrame) -> int:
-    return -(-pieces.count() // BLOCK_PIECES) or 1
+    """How many blocks keep to the size of a block, in tokens and in pieces."""
+    tokens, n = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("*")).first()
+    return max(-(-tokens // BLOCK_TOKENS), -(-n // BLOCK_PIECES), 1)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, block: Column | None = None) -> DataFrame:
@@ -227,11 +251,26 @@ def sequences(packed: DataFrame, *dealt_by: str) -> DataFrame:
             .select("sequence_id", F.col("parts.piece").alias("pieces"), whole.alias("ids")))
 
 
+def _pack_the_rest(places: DataFrame, capacity: int) -> DataFrame:
+    """``places`` with the pieces of each block's emptiest sequence packed again, all blocks together.
+
+    Those pieces are marked ``moved``.
+    """
+    filled = places.groupBy("sequence_id").agg(F.sum("length").alias("filled"))
+    emptiest = (filled.groupBy(F.shiftright("sequence_id", 32).alias("block"))
+                .agg(F.min(F.struct("filled", "sequence_id")).alias("least")).select("least.sequence_id"))
+    kept = places.join(emptiest, "sequence_id", "left_anti").withColumn("moved", F.lit(False))
+    rest = pack(places.join(emptiest, "sequence_id").drop("sequence_id", "offset"), capacity)
+    # numbers below 0 are free
+    return kept.unionByName(rest.withColumn("sequence_id", -1 - F.col("sequence_id")).withColumn("moved", F.lit(True)))
+
+
 def pack_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """The packed sequences: ``sequence_id``, ``pieces`` and ``ids``.
 
-    ``ids`` are those of all its pieces, one after the other; ``pieces`` says
-    for each which part of which document it is and at which token it begins.
+    ``ids`` are those of all its pieces, one after the other, as little-endian
+    unsigned 16-bit integers; ``pieces`` says for each which part of which
+    document it is and at which token it begins.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     # documents may share a doc_id, so pieces are told apart by a number of their own
@@ -239,20 +278,37 @@ def pack_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     blocks = count_blocks(pieces)
     block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)).cast("int")
     places = pack(pieces.select("doc_id", "piece", "row", "length"), block=block)
-    # both halves of a piece meet in its block's task, where its sequence is joined too, so ids are moved once
+    if blocks > 1:
+        places = _pack_the_rest(stage(places, "packing-places"), CAPACITY)
+    else:
+        places = places.withColumn("moved", F.lit(False))
+    # both halves of a piece meet in its block's task, where most sequences are joined too, so ids are moved once
     halves = (pieces.withColumn("block", block)
-              .unionByName(places.select(block.alias("block"), "row", "sequence_id", "offset"), allowMissingColumns=True))
-    columns = ["doc_id", "piece", "start", "length", "offset", "sequence_id", "ids"]
+              .unionByName(places.select(block.alias("block"), "row", "sequence_id", "offset", "moved"), allowMissingColumns=True))
+    columns = ["doc_id", "piece", "start", "length", "offset", "sequence_id", "moved", "ids"]
     whole = (halves.repartitionById(blocks, F.col("block")).groupBy("block", "row")
              .agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns]).drop("row"))
-    return sequences(whole, "block")
+    joined = sequences(whole.where("not moved").drop("moved"), "block")
+    return joined.unionByName(sequences(whole.where("moved").drop("moved", "block"))) if blocks > 1 else joined
 
 
 def placements(packed: DataFrame) -> DataFrame:
-    """Where each piece of each document stands in packed sequences, with a checksum of the ids found there."""
-    ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    return (packed.select("sequence_id", "ids", F.inline("pieces"))
-            .select("doc_id", "piece", "start", "length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "offset"))
+    """Where each piece of each document stands in packed sequences, with a checksum of the ids found there.
+
+    The checksum is that of the ids as little-endian unsigned 32-bit integers.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for sequence, pieces, ids in zip(*(batch[c].to_pylist() for c in ("sequence_id", "pieces", "ids"))):
+                wide = memoryview(np.frombuffer(ids, "<u2").astype("<u4"))
+                for p in pieces:
+                    part = wide[p["offset"]:p["offset"] + p["length"]]
+                    out.append((p["doc_id"], p["piece"], p["start"], p["length"], crc32(part), sequence, p["offset"]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), PLACEMENT.types)], schema=PLACEMENT)
+
+    return packed.select("sequence_id", "pieces", "ids").mapInArrow(
+        run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:

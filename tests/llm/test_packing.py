@@ -14,13 +14,20 @@ def test_pieces_hold_the_ids_of_the_public_library(docs, tokenizers):
     pieces = {}
     for r in packing.token_pieces(docs, path, 100).orderBy("doc_id", "piece").collect():
         held = pieces.setdefault(r.doc_id, [])
-        ids = np.frombuffer(r.ids, "<u4").tolist()
+        ids = np.frombuffer(r.ids, "<u2").tolist()
         assert (r.start, r.length) == (len(held), len(ids)) and r.length <= 100
         held += ids
     for r in docs.collect():
         assert pieces[r.doc_id] == tokenizer.encode(r.text or "", add_special_tokens=False).ids + [packing.CLOSING_ID]
 
 
+def test_capitals_that_lower_case_to_two_letters(tokenizers):
+    path = f"{tokenizers}/{packing.TOKENIZER_FILE}"
+    words, tokenizer = packing.WordIds(path), Tokenizer.from_file(path)
+    for text in ("BEYOĞLU İLÇESİ.", "İ. İ! aİ, Çİ.İ.", "ILÇESI. iİ?!", "x" * 41 + ". " + "y" * 41):
+        assert np.frombuffer(words.encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_every_piece_has_a_place_and_sequences_are_full(spark, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK_PIECES", 150)
     pieces = spark.range(600).select("id", (F.pmod(F.xxhash64("id"), F.lit(60)) + 1).alias("length"),
@@ -40,6 +47,18 @@ def test_every_piece_has_a_place_and_sequences_are_full(spark, monkeypatch):
     assert whole == {k: b"".join(p[2] for p in parts) for k, parts in held.items()}
 
 
+def test_what_blocks_leave_over_is_packed_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 150)
+    pieces = spark.range(600).select("id", (F.pmod(F.xxhash64("id"), F.lit(20)) + 1).alias("length"))
+    places = packing.pack(pieces, 1000).cache()
+    least = -(-places.agg(F.sum("length")).first()[0] // 1000)
+    whole = packing._pack_the_rest(places, 1000).cache()
+    assert whole.select("id").distinct().count() == whole.count() == 600
+    assert whole.select("sequence_id").distinct().count() == least < places.select("sequence_id").distinct().count()
+    filled = whole.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert filled.where("n <> end or n > 1000").count() == 0
+
+
 def test_the_search_improves_on_best_fit():
     lengths = [41, 41, 30, 30, 30, 29, 29, 28, 21, 21] * 3  # best fit in falling order needs one sequence more
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
@@ -50,13 +69,13 @@ def test_the_search_improves_on_best_fit():
 
 
 def test_packed_sequences_hold_the_tokens_of_all_documents(spark, docs, tokenizers, monkeypatch):
-    monkeypatch.setattr(packing, "BLOCK_PIECES", 20)
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 8)  # several blocks, so that their emptiest sequences are packed again
     twice = docs.union(docs.where("doc_id = 5").withColumn("text", F.lit("another text under the same number")))
     packed = packing.pack_documents(twice).cache()
     tokenizer = Tokenizer.from_file(f"{tokenizers}/{packing.TOKENIZER_FILE}")
     found, places = {}, set()
     for r in packed.collect():
-        ids = np.frombuffer(r.ids, "<u4").tolist()
+        ids = np.frombuffer(r.ids, "<u2").tolist()
         assert len(ids) == sum(p.length for p in r.pieces) <= packing.CAPACITY
         for p in r.pieces:
             part = ids[p.offset:p.offset + p.length]
