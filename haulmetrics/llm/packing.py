@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import os
 import random
-import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from haulmetrics.llm.common import Remembered, small_batches, stage, table
+from haulmetrics.llm.common import small_batches, stage, table
 
 CAPACITY = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -50,9 +49,11 @@ EPOCHS = 2
 POPULATION = 6
 CHILDREN = 30
 
-ID_BYTES = 2
+ID_TYPE, ID_BYTES = "<u2", 2
+#: Stands between words that are encoded together; a single id.
+BETWEEN = "~"
 #: Words whose ids a Python worker remembers, in each of two generations, and their length at most.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 REMEMBERED_LETTERS = 40
 #: Bytes of ids that a worker passes on at a time.
 SENT_BYTES = 4_000_000
@@ -66,22 +67,51 @@ Packing = list[list[int]]
 
 
 class WordIds:
-    """Ids of texts by a tokenizer that never joins words, so that each different word is encoded once."""
+    """Ids of texts by a tokenizer that never joins words, so that each different word is encoded once.
+
+    Words that are new in a batch of texts are encoded together. Known ones form
+    two generations: when the younger is full it becomes the older, whose words
+    are kept on only if they are asked for again.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.ids = Remembered(self._encoded, REMEMBERED, REMEMBERED_LETTERS)
-
-    def _encoded(self, word: str) -> bytes:
-        # a capital such as İ leaves a mark of its own when it is lower-cased, which the tokenizer joins with the next one
-        if word[-1:] in SENTENCE_MARKS and word[-2:-1].isalpha() and len(word[-2].lower()) == 1:
-            return self.ids[word[:-1]] + self.ids[word[-1]]
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}H", *ids)
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.ids.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        self.between, = self._ids(BETWEEN)
+        self.known, self.older = {}, {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _add(self, words: list[str]) -> None:
+        ids = self._ids(f" {BETWEEN} ".join(words))
+        cuts = np.flatnonzero(ids == self.between).tolist()
+        if len(cuts) == len(words) - 1:
+            ids = ids.tobytes()
+            self.known.update((word, ids[start * ID_BYTES:end * ID_BYTES])
+                              for word, start, end in zip(words, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)]))
+        else:  # some word holds the mark itself
+            self.known.update((word, self._ids(word).tobytes()) for word in words)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        new = set().union(*split) - self.known.keys()
+        self.known.update((word, self.older[word]) for word in new & self.older.keys())
+        new -= self.known.keys()
+        # A sentence mark after a letter is encoded apart. But a capital such as İ leaves a mark of its own when it is
+        # lower-cased, which the tokenizer joins with the next one.
+        ended = {word for word in new if word[-1:] in SENTENCE_MARKS and word[-2:-1].isalpha() and len(word[-2].lower()) == 1}
+        alone = list((new - ended | {part for word in ended for part in (word[:-1], word[-1])}) - self.known.keys())
+        for start in range(0, len(alone), 10_000):
+            self._add(alone[start:start + 10_000])
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in ended)
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in (*alone, *ended):
+            if len(word) > REMEMBERED_LETTERS:
+                del self.known[word]
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -104,8 +134,8 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFr
         words = _word_ids(path)
         for rows in small_batches(batches):
             out, size = [], 0
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                ids = words.encode(text) + closing
+            for doc_id, ids in zip(rows["doc_id"], words.encode(rows["text"])):
+                ids += closing
                 for piece, at in enumerate(range(0, len(ids), ID_BYTES * capacity)):
                     part = ids[at:at + ID_BYTES * capacity]
                     out.append((doc_id, piece, at // ID_BYTES, len(part) // ID_BYTES, part))
@@ -301,7 +331,7 @@ def placements(packed: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for sequence, pieces, ids in zip(*(batch[c].to_pylist() for c in ("sequence_id", "pieces", "ids"))):
-                wide = memoryview(np.frombuffer(ids, "<u2").astype("<u4"))
+                wide = memoryview(np.frombuffer(ids, ID_TYPE).astype("<u4"))
                 for p in pieces:
                     part = wide[p["offset"]:p["offset"] + p["length"]]
                     out.append((p["doc_id"], p["piece"], p["start"], p["length"], crc32(part), sequence, p["offset"]))

@@ -21,11 +21,16 @@ def test_pieces_hold_the_ids_of_the_public_library(docs, tokenizers):
         assert pieces[r.doc_id] == tokenizer.encode(r.text or "", add_special_tokens=False).ids + [packing.CLOSING_ID]
 
 
-def test_capitals_that_lower_case_to_two_letters(tokenizers):
+def test_words_that_need_care(tokenizers, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 8)
     path = f"{tokenizers}/{packing.TOKENIZER_FILE}"
     words, tokenizer = packing.WordIds(path), Tokenizer.from_file(path)
-    for text in ("BEYOĞLU İLÇESİ.", "İ. İ! aİ, Çİ.İ.", "ILÇESI. iİ?!", "x" * 41 + ". " + "y" * 41):
-        assert np.frombuffer(words.encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer.encode_special_tokens = True
+    texts = ["BEYOĞLU İLÇESİ.", "İ. İ! aİ, Çİ.İ.", "ILÇESI. iİ?!", "x" * 41 + ". " + "y" * 41 + " " + "x" * 41, "a ~ b~c. ~~", "  . ~.",
+             "don't 's ' s\tt\r\n12,5 <|endoftext|> ﹏～", None]
+    for some in (texts, texts[:4], texts[4:], texts[::-1]):
+        for text, ids in zip(some, words.encode(some)):
+            assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_every_piece_has_a_place_and_sequences_are_full(spark, monkeypatch):
