@@ -6,6 +6,7 @@ Each takes column names and returns a lazy DataFrame; none collects rows.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,13 +89,6 @@ def group_mode(df: DataFrame, key: Sequence[str], value: str, name: str = "mode"
     return best.select(*key, F.col(value).alias(name))
 
 
-def ordered_concat(value: str, order: str, sep: str = ",") -> Column:
-    """Values of a group joined in ``order`` (an aggregate expression)."""
-    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"),
-                                                                         F.col(value).alias("v")))),
-                                    lambda x: x["v"].cast("string")), sep)
-
-
 def share_of_total(df: DataFrame, value: str, by: Sequence[str], name: str = "share") -> DataFrame:
     """Percent of the per-``by`` total of ``value`` (NULL when the total is 0)."""
     total = F.sum(value).over(Window.partitionBy(*by)) if by else F.sum(value).over(Window.partitionBy())
@@ -126,14 +120,15 @@ def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataF
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), frames)
 
 
-def merge_on(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Outer-merge frames on ``keys``; the first copy of a repeated column wins."""
+def merge_on(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "full") -> DataFrame:
+    """Merge frames on ``keys``, null keys being equal; the first copy of a repeated column wins."""
     out = frames[0]
-    seen = set(out.columns)
-    for f in frames[1:]:
-        keep = [c for c in f.columns if c in keys or c not in seen]
-        seen.update(keep)
-        out = out.join(f.select(*keep), list(keys), "full")
+    for frame in frames[1:]:
+        added = [c for c in frame.columns if c not in out.columns]
+        other = frame.select(*[F.col(k).alias(f"__{k}") for k in keys], *added)
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+        kept = [F.coalesce(c, f"__{c}").alias(c) if c in keys else F.col(c) for c in out.columns]
+        out = out.join(other, same, how).select(*kept, *added)
     return out
 
 

@@ -23,7 +23,8 @@ from haulmetrics.functions.text import (CHANNELS, is_eq, lead_channel, norm, nor
                                         title_case)
 from haulmetrics.functions.time import epoch_seconds, minute_boundaries
 from haulmetrics.operators.periods import MONTH, MonthTrend, Period
-from haulmetrics.operators.relational import count_if, latest_with_ties, pct, ratio, union_all
+from haulmetrics.operators.ranks import exact_percentiles
+from haulmetrics.operators.relational import count_if, latest_with_ties, merge_on, pct, ratio, union_all
 from haulmetrics.sources.tables import Sources
 
 INTRA = "intra_city"
@@ -367,19 +368,21 @@ def allocation_timing(orders: DataFrame, period: Period = MONTH, by: Sequence[st
     done = clean & is_eq("status", "completed")
     within2 = F.datediff(F.to_date("slot"), F.to_date("created")) <= 2
 
-    def p(v, cond, q):
-        return _percentile(F.when(cond, F.col(v)), q, approx)
-
-    g = df.groupBy(*_keys(period, by)).agg(
-        p("dry_run_km", clean & spot, 0.75).alias("p75_dry_run_km_spot"),
-        p("allocation_minutes", alloc, 0.8).alias("p80_allocation_minutes"),
-        p("allocation_minutes", alloc & spot, 0.8).alias("p80_allocation_minutes_spot"),
-        p("allocation_minutes", alloc & within2, 0.8).alias("p80_allocation_minutes_within_2_days"),
-        p("pickup_deviation_km", done, 0.8).alias("p80_pickup_deviation_km"),
-        p("drop_deviation_km", done, 0.8).alias("p80_drop_deviation_km"),
+    keys = _keys(period, by)
+    values = {
+        "p75_dry_run_km_spot": (F.when(clean & spot, F.col("dry_run_km")), 0.75),
+        "p80_allocation_minutes": (F.when(alloc, F.col("allocation_minutes")), 0.8),
+        "p80_allocation_minutes_spot": (F.when(alloc & spot, F.col("allocation_minutes")), 0.8),
+        "p80_allocation_minutes_within_2_days": (F.when(alloc & within2, F.col("allocation_minutes")), 0.8),
+        "p80_pickup_deviation_km": (F.when(done, F.col("pickup_deviation_km")), 0.8),
+        "p80_drop_deviation_km": (F.when(done, F.col("drop_deviation_km")), 0.8)}
+    sketches = [_percentile(v, q, True).alias(name) for name, (v, q) in values.items()] if approx else []
+    g = df.groupBy(*keys).agg(
         count_if(done).alias("n_done"),
         count_if(done & (F.col("supervisor_changed") == 1)).alias("n_sup"),
-        count_if(done & (F.col("changed_post_trip") == 1)).alias("n_post"))
+        count_if(done & (F.col("changed_post_trip") == 1)).alias("n_post"), *sketches)
+    if not approx:
+        g = merge_on([g, exact_percentiles(df, keys, values)], keys)
     return g.select(*_keys(period, by), "p75_dry_run_km_spot", "p80_allocation_minutes",
                     "p80_allocation_minutes_spot", "p80_allocation_minutes_within_2_days",
                     "p80_pickup_deviation_km", "p80_drop_deviation_km",

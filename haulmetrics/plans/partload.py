@@ -20,8 +20,9 @@ from haulmetrics.functions.text import is_eq, norm, title_case
 from haulmetrics.functions.time import (LOCAL_OFFSET_MINUTES, as_date, day_of_hour_index, epoch_micros, fractional_minutes,
                                         fractional_seconds, local_day, local_hour_index, local_range,
                                         month_start, to_local, week_start)
+from haulmetrics.operators.ranks import exact_percentiles
 from haulmetrics.operators.relational import (count_if, group_mode, join_exists_flag, latest_per_key,
-                                              pct, ratio, top_k_with_other)
+                                              merge_on, pct, ratio, top_k_with_other)
 from haulmetrics.operators.sequence import chain_groups, neighbour
 from haulmetrics.operators.spatial import near_pairs
 from haulmetrics.sources.tables import Sources
@@ -462,8 +463,9 @@ def cancellation_profile(orders: DataFrame) -> DataFrame:
          .withColumn("delay", fractional_seconds("created", "cancelled_at"))
     g = c.groupBy("month", "reason").agg(
         F.count("*").alias("cancels"), count_if(F.col("delay") <= 60).alias("quick"),
-        F.avg("delay").alias("mean_delay"), F.percentile("delay", 0.5).alias("p50_delay"),
-        F.percentile("delay", 0.9).alias("p90_delay"))
+        F.avg("delay").alias("mean_delay"))
+    g = merge_on([g, exact_percentiles(c, ["month", "reason"], {
+        "p50_delay": (F.col("delay"), 0.5), "p90_delay": (F.col("delay"), 0.9)})], ["month", "reason"])
     g = g.withColumn("share", pct(F.col("cancels"), F.sum("cancels").over(Window.partitionBy("month"))))
     return g.select("month", "reason", "cancels", "share", "quick", "mean_delay", "p50_delay",
                     "p90_delay")
@@ -573,10 +575,11 @@ def allocation_latency(orders: DataFrame, batch_orders: DataFrame, clock: str =
                     .otherwise(F.greatest(from_anchor, F.lit(0.0))))
         j = j.filter(F.col("slot_start").isNotNull()) \
              .withColumn("first_m", anchored("first_at")).withColumn("final_m", anchored("final_at"))
-    return j.groupBy("month").agg(
-        F.count("*").alias("orders"),
-        F.percentile("first_m", 0.5).alias("p50_first"), F.percentile("first_m", 0.8).alias("p80_first"),
-        F.percentile("final_m", 0.5).alias("p50_final"), F.percentile("final_m", 0.8).alias("p80_final"))
+    minutes = exact_percentiles(j, ["month"], {
+        "p50_first": (F.col("first_m"), 0.5), "p80_first": (F.col("first_m"), 0.8),
+        "p50_final": (F.col("final_m"), 0.5), "p80_final": (F.col("final_m"), 0.8)})
+    return merge_on([j.groupBy("month").agg(F.count("*").alias("orders")), minutes], ["month"]).select(
+        "month", "orders", "p50_first", "p80_first", "p50_final", "p80_final")
 
 
 def route_utilisation(orders: DataFrame, batch_orders: DataFrame, batches: DataFrame,
