@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -90,9 +91,10 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows as a new attempt of that batch."""
-    df.write.mode("errorifexists").parquet(f"{base}/batch_id={batch_id}/attempt={_new_name()}")
+    writer = df.write.mode("errorifexists").partitionBy(*partition_by)
+    writer.parquet(f"{base}/batch_id={batch_id}/attempt={_new_name()}")
 
 
 def finished_batches(spark: SparkSession, base: str) -> list[int]:
@@ -105,12 +107,13 @@ def finished_batches(spark: SparkSession, base: str) -> list[int]:
 
 
 def read_batches(spark: SparkSession, base: str, up_to: int | None = None,
-                 schema: StructType | None = None, after: int | None = None) -> DataFrame | None:
-    """Rows of one finished attempt per batch (with ``batch_id``), for batches in (after, up_to]."""
+                 schema: StructType | None = None, after: int | None = None,
+                 only: Collection[int] | None = None) -> DataFrame | None:
+    """Rows of one finished attempt per batch (with ``batch_id``), for batches in (after, up_to], or for those in ``only``."""
     paths = []
     for batch in _children(spark, base, "batch_id="):
         n = int(batch.rsplit("batch_id=", 1)[1])
-        if (up_to is not None and n > up_to) or (after is not None and n <= after):
+        if (up_to is not None and n > up_to) or (after is not None and n <= after) or (only is not None and n not in only):
             continue
         done = [a for a in _children(spark, batch, "attempt=") if _finished(spark, a)]
         if done:

@@ -6,11 +6,11 @@ among actions tied at that time, whether any is on time, any is not, and
 whether it is 60+ minutes late. ``max`` over (time, flag) structs does this
 exactly and ignores retried copies, so no de-duplication state is needed.
 
-Each micro-batch receives the orders whose aggregate changed; their months
-are recomputed from all scored orders of those months and written as that
-batch's month rows. The current result holds, per month, the row of the
-newest batch that wrote it. The first batch computes every month, so months
-whose moves never got an action still appear (all unset).
+Each micro-batch receives the orders whose aggregate changed. Their earlier
+aggregates are kept by order (``streaming.keyed``), and the monthly counts move
+by the difference. The counts after batch n are written as that batch's result,
+so a replay writes the same result again. The first batch counts every completed
+move as one without an action, so months whose moves never get one still appear.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ from haulmetrics.functions.time import epoch_seconds, month_start
 from haulmetrics.operators.relational import count_if, latest_per_key, pct, ratio
 from haulmetrics.plans.moving import completed_moves
 from haulmetrics.sources.tables import Sources
-from haulmetrics.sources.sinks import finished_batches, read_batches, write_batch
+from haulmetrics.sources.sinks import read_batches, write_batch
 from haulmetrics.streaming.common import await_available, stream_table
+from haulmetrics.streaming.keyed import KeyedRows
 from haulmetrics.streaming.runs import fresh_run
 
+COUNTS = ("completed", "acted", "on_time", "delayed", "late_60")
 RESULT_COLUMNS = ("month", "completed", "on_time", "unset", "delayed", "late_60", "on_time_pct",
                   "late_60_fraction")
 
@@ -48,71 +50,53 @@ def per_order_latest(actions: DataFrame, scored: DataFrame, on_time_minutes: flo
                                                  < radius_km), F.lit(False))
     j = j.withColumn("ok", ok).withColumn("l60", F.coalesce(delay >= 60, F.lit(False)))
     return j.groupBy("order_id").agg(
-        F.max(F.struct("acted_at", "ok")).alias("a"), F.max(F.struct("acted_at", ~F.col("ok"))).alias("b"),
+        F.max(F.struct("acted_at", "ok")).alias("a"), F.max(F.struct("acted_at", (~F.col("ok")).alias("late"))).alias("b"),
         F.max(F.struct("acted_at", "l60")).alias("c"))
 
 
-def month_results(scored: DataFrame, latest: DataFrame) -> DataFrame:
-    j = scored.join(latest, "order_id", "left")
-    has = F.col("a").isNotNull()
-    g = j.groupBy("month").agg(
-        F.count("*").alias("completed"), count_if(F.col("a.ok")).alias("on_time"),
-        count_if(~has).alias("unset"), count_if(F.col("b.col2")).alias("delayed"),
-        count_if(F.col("c.l60")).alias("late_60"))
-    return g.withColumn("on_time_pct", pct("on_time", "completed")) \
-            .withColumn("late_60_fraction", ratio("late_60", "completed")).select(*RESULT_COLUMNS)
+def _counts(scored: DataFrame, latest: DataFrame, sign: int) -> DataFrame:
+    """Monthly counts of the orders that have actions, to be added (1) or taken away (-1)."""
+    return scored.join(latest, "order_id").groupBy("month").agg(*[(sign * n).alias(name) for name, n in (
+        ("acted", F.count("*")), ("on_time", count_if(F.col("a.ok"))), ("delayed", count_if(F.col("b.late"))),
+        ("late_60", count_if(F.col("c.l60"))))])
 
 
-def _apply(spark: SparkSession, scored: DataFrame, table: str, snapshot_every: int):
-    orders_path, result_path = f"{table}/_orders", f"{table}/result"
-    snap_path = f"{table}/_orders_snapshot"
+def _apply(spark: SparkSession, scored: DataFrame, table: str):
+    result_path = f"{table}/result"
 
     def apply(updated: DataFrame, batch_id: int) -> None:
-        write_batch(updated, orders_path, batch_id)
-        current = _current_orders(spark, orders_path, snap_path, batch_id, snapshot_every)
+        states = KeyedRows(spark, f"{table}/orders", "order_id", updated.schema).add(updated, batch_id)
+        new = states.filter(F.col("arrived") == batch_id)
+        old = latest_per_key(states.filter(F.col("arrived") < batch_id), ["order_id"], [F.col("arrived").desc()])
+        change = _counts(scored, new, 1).unionByName(_counts(scored, old, -1))
         if batch_id == 0:
-            months = scored.select("month").distinct()
+            before = scored.groupBy("month").agg(F.count("*").alias("completed"))
         else:
-            months = updated.join(scored, "order_id").select("month").distinct()
-        write_batch(month_results(scored.join(months, "month", "left_semi"), current), result_path, batch_id)
+            before = read_batches(spark, result_path, only=[batch_id - 1]).drop("batch_id")
+        whole = before.unionByName(change, allowMissingColumns=True)
+        write_batch(whole.groupBy("month").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS]), result_path, batch_id)
     return apply
 
 
-def _current_orders(spark: SparkSession, orders_path: str, snap_path: str, batch_id: int,
-                    snapshot_every: int) -> DataFrame:
-    """Newest aggregate per order after ``batch_id``: the newest snapshot plus later batches.
-
-    Every ``snapshot_every`` batches the result is written once as a
-    snapshot, so later batches never re-read the whole history.
-    """
-    snaps = [b for b in finished_batches(spark, snap_path) if b < batch_id]
-    start = snaps[-1] if snaps else None
-    rows = read_batches(spark, orders_path, batch_id, after=start)
-    if start is not None:
-        rows = rows.unionByName(read_batches(spark, snap_path, start, after=start - 1))
-    current = latest_per_key(rows, ["order_id"], [F.col("batch_id").desc()]).drop("batch_id")
-    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-        write_batch(current, snap_path, batch_id)
-        current = read_batches(spark, snap_path, batch_id, after=batch_id - 1).drop("batch_id")
-    return current
-
-
 def start_on_time(actions: DataFrame, orders: DataFrame, table: str, checkpoint: str,
-                  available_now: bool = True, snapshot_every: int = 20) -> StreamingQuery:
+                  available_now: bool = True) -> StreamingQuery:
     spark = orders.sparkSession
     scored = scored_moves(orders)
     latest = per_order_latest(actions, scored)
     writer = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_apply(spark, scored, table, snapshot_every)))
+              .foreachBatch(_apply(spark, scored, table)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_on_time(spark: SparkSession, table: str) -> DataFrame:
-    """Each month's row from the newest batch that recomputed it."""
+    """The monthly results after the latest completed batch."""
     rows = read_batches(spark, f"{table}/result")
-    return latest_per_key(rows, ["month"], [F.col("batch_id").desc()]).select(*RESULT_COLUMNS)
+    rows = rows.filter(F.col("batch_id") == rows.agg(F.max("batch_id")).first()[0])
+    return (rows.withColumn("unset", F.col("completed") - F.col("acted"))
+            .withColumn("on_time_pct", pct("on_time", "completed"))
+            .withColumn("late_60_fraction", ratio("late_60", "completed")).select(*RESULT_COLUMNS))
 
 
 def run_on_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:

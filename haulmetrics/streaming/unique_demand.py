@@ -1,19 +1,14 @@
 """Unique part-load demand maintained from the order stream.
 
 Rebooking chains need each customer's whole order sequence, and orders can
-arrive in any order of creation. The per-customer state is kept in tables
-rather than in one in-memory state object per customer, because a single
-business customer can hold a large share of all orders:
-
-* ``_orders/batch_id=n``  the surviving orders that arrived in batch n
-* ``_chains/batch_id=n``  the recomputed chains of every customer seen in batch n
-
-Each micro-batch recomputes the chains of the customers it touched from all
-their orders so far, with the day-bucketed (skew-safe) chain operators, and
-rebuilds the daily counts from each customer's most recent chains. A replay
-of batch n writes a new attempt of the batch-n outputs from batches up to n,
-and readers take one finished attempt per batch, so restarts never double
-count.
+arrive in any order of creation. The surviving orders are kept by customer
+(``streaming.keyed``), not in one in-memory state object each, because a single
+business customer can hold a large share of all orders.
+
+Each micro-batch finds the chains of the customers it touches twice, with and
+without its own orders, and moves the daily counts by the difference. The
+counts after batch n are written as that batch's result, so a replay writes the
+same result again and restarts never double count.
 """
 
 from __future__ import annotations
@@ -24,57 +19,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulmetrics.operators.relational import count_if
 from haulmetrics.plans.partload import rebooking_candidates, unique_demand_chains_from
+from haulmetrics.sources.sinks import read_batches, write_batch
 from haulmetrics.sources.tables import Sources
-from haulmetrics.sources.sinks import finished_batches, read_batches, write_batch
 from haulmetrics.streaming.common import await_available, stream_table
+from haulmetrics.streaming.keyed import KeyedRows
 from haulmetrics.streaming.runs import fresh_run
 
+COUNTS = ("unique_demand", "unique_fulfilled")
 
-def _with_snapshot(spark: SparkSession, path: str, batch_id: int, snapshot_every: int, reduce):
-    """All rows of ``path`` up to ``batch_id``, read as the newest snapshot plus later batches.
 
-    ``reduce`` turns those rows into the current state (with ``batch_id``);
-    every ``snapshot_every`` batches that state is written once as a snapshot.
-    """
-    snap_path = f"{path}_snapshot"
-    snaps = [b for b in finished_batches(spark, snap_path) if b < batch_id]
-    start = snaps[-1] if snaps else None
-    rows = read_batches(spark, path, batch_id, after=start)
-    if start is not None:
-        rows = rows.unionByName(read_batches(spark, snap_path, start, after=start - 1))
-    state = reduce(rows)
-    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-        write_batch(state.drop("batch_id"), snap_path, batch_id)
-        state = read_batches(spark, snap_path, batch_id, after=batch_id - 1)
-    return state
+def _daily(orders: DataFrame, sign: int) -> DataFrame:
+    """The daily counts of the chains of ``orders``, to be added (1) or taken away (-1)."""
+    return unique_demand_chains_from(orders).groupBy("day").agg(
+        (sign * F.count("*")).alias("unique_demand"), (sign * count_if(F.col("fulfilled"))).alias("unique_fulfilled"))
 
 
-def _newest_per_customer(chains: DataFrame) -> DataFrame:
-    newest = chains.groupBy("customer_id").agg(F.max("batch_id").alias("batch_id"))
-    return chains.join(newest, ["customer_id", "batch_id"])
-
-
-def _apply(spark: SparkSession, customers: DataFrame, table: str, snapshot_every: int):
-    orders_path, chains_path, result_path = f"{table}/_orders", f"{table}/_chains", f"{table}/result"
+def _apply(spark: SparkSession, customers: DataFrame, table: str):
+    result_path = f"{table}/result"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rebooking_candidates(batch, customers), orders_path, batch_id)
-        touched = read_batches(spark, orders_path, batch_id, after=batch_id - 1) \
-            .select("customer_id").distinct()
-        arrived = _with_snapshot(spark, orders_path, batch_id, snapshot_every, lambda rows: rows)
-        history = arrived.drop("batch_id").join(touched, "customer_id", "left_semi")
-        write_batch(unique_demand_chains_from(history), chains_path, batch_id)
-        current = _with_snapshot(spark, chains_path, batch_id, snapshot_every, _newest_per_customer)
-        daily = current.groupBy("day").agg(F.count("*").alias("unique_demand"),
-                                           count_if(F.col("fulfilled")).alias("unique_fulfilled"))
-        write_batch(daily, result_path, batch_id)
+        candidates = rebooking_candidates(batch, customers)
+        orders = KeyedRows(spark, f"{table}/orders", "customer_id", candidates.schema).add(candidates, batch_id)
+        change = _daily(orders.drop("arrived"), 1).unionByName(
+            _daily(orders.filter(F.col("arrived") < batch_id).drop("arrived"), -1))
+        before = read_batches(spark, result_path, only=[batch_id - 1])
+        if before is not None:
+            change = change.unionByName(before.select("day", *COUNTS))
+        write_batch(change.groupBy("day").agg(*[F.sum(c).alias(c) for c in COUNTS]).filter("unique_demand > 0"),
+                    result_path, batch_id)
     return apply
 
 
 def start_unique_demand(orders: DataFrame, customers: DataFrame, table: str, checkpoint: str,
-                        available_now: bool = True, snapshot_every: int = 20) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     writer = (orders.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_apply(orders.sparkSession, customers, table, snapshot_every)))
+              .foreachBatch(_apply(orders.sparkSession, customers, table)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -84,7 +63,7 @@ def read_unique_demand(spark: SparkSession, table: str) -> DataFrame:
     """The daily counts after the latest completed batch."""
     res = read_batches(spark, f"{table}/result")
     last = res.agg(F.max("batch_id")).first()[0]
-    return res.filter(F.col("batch_id") == last).select("day", "unique_demand", "unique_fulfilled")
+    return res.filter(F.col("batch_id") == last).select("day", *COUNTS)
 
 
 def run_unique_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from haulmetrics.plans import moving as mv
 from haulmetrics.plans import partload as pl
 from haulmetrics.sources import Sources
 from haulmetrics.streaming import crew_actions, demand, on_time, unique_demand
+from haulmetrics.streaming.keyed import KeyedRows, places
 from haulmetrics.streaming.common import await_available, stream_table
 
 
@@ -62,11 +64,10 @@ def test_crew_ingest_is_exactly_once(spark, sf01, stage):
     assert bad == 0 and out.filter("action <> lower(trim(action))").count() == 0
 
 
-@pytest.mark.parametrize("snapshot_every", [20, 2])
-def test_on_time_stream_ends_equal_to_batch(spark, sf01, stage, snapshot_every):
+def test_on_time_stream_ends_equal_to_batch(spark, sf01, stage):
     orders = Sources(spark, sf01).move_orders
     table = _in_two_runs(spark, stage, os.path.join(sf01, "crew_actions.parquet"), "crew_actions", 8,
-                         lambda s, t, c: on_time.start_on_time(s, orders, t, c, snapshot_every=snapshot_every))
+                         lambda s, t, c: on_time.start_on_time(s, orders, t, c))
     got = sorted(on_time.read_on_time(spark, table).collect())
     want = sorted(mv.on_time(orders, Sources(spark, sf01).crew_actions).collect())
     assert got == want
@@ -84,12 +85,10 @@ def test_daily_demand_stream_ends_equal_to_batch(spark, sf01, stage):
         assert a.est_revenue == pytest.approx(b.est_revenue)
 
 
-@pytest.mark.parametrize("snapshot_every", [20, 2])
-def test_unique_demand_stream_ends_equal_to_batch(spark, sf01, stage, snapshot_every):
+def test_unique_demand_stream_ends_equal_to_batch(spark, sf01, stage):
     customers = Sources(spark, sf01).load_customers
     table = _in_two_runs(spark, stage, os.path.join(sf01, "load_orders.parquet"), "load_orders", 6,
-                         lambda s, t, c: unique_demand.start_unique_demand(
-                             s, customers, t, c, snapshot_every=snapshot_every), shuffle=True)
+                         lambda s, t, c: unique_demand.start_unique_demand(s, customers, t, c), shuffle=True)
     got = sorted(unique_demand.read_unique_demand(spark, table).collect())
     want = sorted(pl.unique_demand(Sources(spark, sf01).load_orders, customers).collect())
     assert got == want
@@ -113,3 +112,17 @@ def test_registered_streams_read_tables_of_many_files(spark, sf001, stage):
         assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
     ids = crew_actions.run_crew_actions_ingest(spark, stage).select("action_id")
     assert ids.count() == Sources(spark, stage).crew_actions.select("action_id").distinct().count() > 0
+
+
+def test_keyed_rows_return_what_came_before_and_are_few_places(spark, stage):
+    schema, held = StructType().add("k", "long").add("v", "long"), {}
+    rows = KeyedRows(spark, f"{stage}/keyed", "k", schema)
+    for batch in range(9):
+        new = [(k, 100 * batch + k) for k in range(batch % 4)]
+        for _ in range(2 if batch == 5 else 1):  # a replay changes nothing
+            found = rows.add(spark.createDataFrame(new, schema), batch)
+            got = sorted((r.k, r.v, r.arrived) for r in found.collect())
+        for k, v in new:
+            held.setdefault(k, []).append((k, v, batch))
+        assert got == sorted(row for k, _ in new for row in held[k])
+    assert places(12) == [11, 7] and places(8) == [7] and places(0) == []
