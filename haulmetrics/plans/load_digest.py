@@ -234,15 +234,21 @@ def _metric_parts(history: DataFrame) -> DataFrame:
     return history.select("day", complete.alias("complete"), F.inline(F.array(*parts)))
 
 
+def _scale() -> Column:
+    """What a metric's numerator is multiplied by."""
+    scale = F.lit(1.0)
+    for m, (_, _, factor) in RATIOS.items():
+        scale = F.when(F.col("metric") == m, F.lit(factor)).otherwise(scale)
+    return scale
+
+
 def _window_values(sums: DataFrame, windows: Sequence[str], averaged: Sequence[str]) -> DataFrame:
     """One row per metric with the value of each window.
 
     ``sums``: ``w``, ``metric``, ``num``, ``den`` and ``n``, by which the sums
     of the ``averaged`` windows are divided. Ratios are pooled.
     """
-    is_sum, scale = F.col("metric").isin(*SUMS), F.lit(1.0)
-    for m, (_, _, sc) in RATIOS.items():
-        scale = F.when(F.col("metric") == m, F.lit(sc)).otherwise(scale)
+    is_sum, scale = F.col("metric").isin(*SUMS), _scale()
     value = (F.when(is_sum & F.col("w").isin(*averaged), F.col("num") / F.col("n")).when(is_sum, F.col("num"))
              .otherwise(F.try_divide(F.col("num") * scale, F.col("den"))))
     wide = sums.withColumn("v", value).groupBy("metric").pivot("w", list(windows)).agg(F.first("v"))
@@ -307,6 +313,15 @@ def period_comparison(history: DataFrame, report_day=REPORT_DAY) -> DataFrame:
         "metric", *plain, *baselines, _change("day", "day_4w").alias("delta_day_4w"), _change("wtd", "wtd_4w").alias("delta_wtd"))
 
 
+def headline_series(history: DataFrame, report_day=REPORT_DAY, days: int = 30) -> DataFrame:
+    """The ten headline metrics of each of the last ``days`` days, each from its own day alone."""
+    d = as_date(report_day)
+    spine = history.sparkSession.range(1).select(F.explode(F.sequence(F.lit(d - dt.timedelta(days=days - 1)), F.lit(d))).alias("day"))
+    grid = spine.select("day", F.explode(F.array(*[F.lit(m) for m in METRICS])).alias("metric"))
+    value = F.try_divide(F.col("num") * _scale(), F.col("den"))
+    return grid.join(_metric_parts(history), ["day", "metric"], "left").select("day", "metric", value.alias("value"))
+
+
 def change_bands(comparison: DataFrame, point_edge: float = 1.0, pct_edge: float = 2.0) -> DataFrame:
     """Band each change good, neutral or critical; points for rates, percent otherwise.
 
@@ -336,6 +351,10 @@ def run_pooled_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_comparison(full_history(Sources(spark, data_dir)))
 
 
+def run_headline_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headline_series(full_history(Sources(spark, data_dir)))
+
+
 def run_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_comparison(full_history(Sources(spark, data_dir)))
 
@@ -413,6 +432,20 @@ FROM p
 """
 
 
+def headline_series_sql(report_day=REPORT_DAY) -> str:
+    d = f"DATE '{as_date(report_day)}'"
+    return f"""
+WITH h AS ({daily_history_sql(report_day)}),
+g AS (SELECT unnest(generate_series({d} - 29, {d}, INTERVAL 1 DAY))::DATE AS day),
+v AS (SELECT g.day, orders::DOUBLE AS orders, net::DOUBLE AS netrev, coalesce(gross, net)::DOUBLE AS grossrev,
+        unique_demand::DOUBLE AS udem, 100.0 * completed / nullif(placed, 0) AS ff,
+        100.0 * unique_fulfilled / nullif(unique_demand, 0) AS uff, (est_revenue / nullif(completed, 0))::DOUBLE AS aov,
+        100.0 * weight_kg / nullif(capacity_kg, 0) AS util, trip_orders / nullif(trips, 0) AS opt,
+        100.0 * returns / nullif(batches, 0) AS ret FROM g LEFT JOIN h ON h.day = g.day)
+SELECT day, metric, value FROM v UNPIVOT INCLUDE NULLS (value FOR metric IN (orders, netrev, grossrev, udem, ff, uff, aov, util, opt, ret))
+"""
+
+
 def period_comparison_sql(report_day=REPORT_DAY) -> str:
     windows = ", ".join(f"('{n}', {k}, DATE '{a}', DATE '{b}', {str(w).lower()})" for n, k, a, b, w in period_windows(report_day))
     complete = " AND ".join(f"{f} IS NOT NULL" for f in REQUIRED)

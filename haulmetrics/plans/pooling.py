@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmetrics.functions.time import as_date, fractional_minutes, local_day, local_range, month_start, to_local
-from haulmetrics.operators.relational import count_if, pct
+from haulmetrics.operators.relational import count_if, pct, ratio
 from haulmetrics.plans.partload import (CANCELLED, REPORT_DAY, done, external_orders, latest_batch_row,
                                         route_labels)
 from haulmetrics.sources.tables import Sources
@@ -53,6 +53,29 @@ def batch_economics(orders: DataFrame, fares: DataFrame, batch_orders: DataFrame
     return g.withColumn("margin_pct", pct(F.col("revenue") - F.col("cost"), F.col("revenue")))
 
 
+def fleet_earnings(orders: DataFrame, batch_orders: DataFrame, batches: DataFrame, trip_log: DataFrame,
+                   customers: DataFrame) -> DataFrame:
+    """Monthly active vehicles, their trips, and what they earned per trip and per vehicle.
+
+    A trip is a batch with completed orders of known vehicles, in the month of
+    its earliest order. It earns its largest payout, since a correction repeats
+    the payout; vehicles without one count too.
+    """
+    kept = latest_batch_row(batch_orders).filter(F.col("status") == 3).select("order_id", "batch_id")
+    o = external_orders(orders.filter(done()).select("order_id", "customer_id", "created"), customers)
+    trips = o.join(kept, "order_id").groupBy("batch_id").agg(month_start(F.min(local_day("created"))).alias("month"))
+    driven = batches.filter(F.col("vehicle_id").isNotNull()).select("batch_id", "vehicle_id")
+    pay = trip_log.filter(F.col("kind") == "payout").groupBy("batch_id").agg(F.max("trip_cost").alias("pay"))
+    per_vehicle = (trips.join(driven, "batch_id").join(pay, "batch_id", "left").groupBy("month", "vehicle_id")
+                   .agg(F.count("*").alias("trips"), F.count("pay").alias("paid_trips"), F.sum("pay").alias("pay")))
+    g = per_vehicle.groupBy("month").agg(
+        F.count("*").alias("vehicles"), F.sum("trips").alias("trips"), F.sum("paid_trips").alias("paid_trips"),
+        (F.coalesce(F.sum("pay"), F.lit(0)) / 100.0).alias("earnings"))
+    return g.select("month", "vehicles", "trips", ratio("trips", "vehicles").alias("trips_per_vehicle"), "paid_trips", "earnings",
+                    ratio("earnings", "paid_trips").alias("earnings_per_trip"),
+                    ratio("earnings", "vehicles").alias("earnings_per_vehicle"))
+
+
 def cancellation_timing(orders: DataFrame, batch_orders: DataFrame) -> DataFrame:
     """Monthly cancellations by source, delay since booking and phase of the pickup slot.
 
@@ -103,6 +126,11 @@ def corridor_revenue(orders: DataFrame, fares: DataFrame, routes: DataFrame, cus
         pct(F.col("forward") + F.col("backward"), F.col("placed")).alias("fulfilment"))
 
 
+def run_fleet_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return fleet_earnings(s.load_orders, s.batch_orders, s.load_batches, s.load_trip_log, s.load_customers)
+
+
 def run_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Sources(spark, data_dir)
     return batch_sizes(s.load_orders, s.batch_orders)
@@ -152,6 +180,17 @@ g AS (SELECT month, size, count(*) AS batches, count(cost) AS paid_batches,
 SELECT *, 100 * (revenue - cost) / nullif(revenue, 0) AS margin_pct FROM g
 """
 
+FLEET_EARNINGS_SQL = f"""
+WITH t AS (SELECT lb.batch_id, date_trunc('month', min(o.created + INTERVAL 330 MINUTE))::DATE AS month
+      FROM load_orders o JOIN ({_LATEST_BATCH}) lb ON lb.order_id = o.order_id AND lb.status = 3
+      WHERE o.state = 3 AND o.{_EXTERNAL} GROUP BY 1),
+p AS (SELECT batch_id, max(trip_cost) / 100.0 AS pay FROM load_trip_log WHERE kind = 'payout' GROUP BY 1)
+SELECT month, count(DISTINCT vehicle_id) AS vehicles, count(*) AS trips, trips / vehicles AS trips_per_vehicle,
+  count(pay) AS paid_trips, coalesce(sum(pay), 0) AS earnings, earnings / nullif(paid_trips, 0) AS earnings_per_trip,
+  earnings / vehicles AS earnings_per_vehicle
+FROM t JOIN load_batches b USING (batch_id) LEFT JOIN p USING (batch_id) WHERE vehicle_id IS NOT NULL GROUP BY 1
+"""
+
 CANCELLATION_TIMING_SQL = """
 WITH o AS (SELECT *, date_trunc('month', created + INTERVAL 330 MINUTE)::DATE AS month,
              epoch_us(cancelled_at) - epoch_us(created) AS us FROM load_orders),

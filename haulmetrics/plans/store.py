@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from haulmetrics.functions.time import as_date
+from haulmetrics.operators.periods import MONTH
 from haulmetrics.plans import moving as mv
 from haulmetrics.plans.quality import require_valid_sources
 from haulmetrics.session import table_path
@@ -33,24 +34,24 @@ STORE_SCHEMA = StructType([StructField("month", DateType()), StructField("metric
                            StructField("value", DoubleType())])
 
 # Family name -> builder over an object exposing move_leads, move_orders,
-# move_tickets and crew_actions DataFrames.
+# move_tickets and crew_actions DataFrames, and the period, all months by default.
 FAMILIES: Mapping[str, Callable] = {
-    "move_leads_by_channel": lambda t: mv.leads_by_channel(t.move_leads),
-    "move_orders_by_channel": lambda t: mv.orders_by_channel(t.move_orders, t.move_leads),
-    "move_conversion": lambda t: mv.conversion(t.move_leads, t.move_orders),
-    "move_callback_rate": lambda t: mv.callback_rate(t.move_leads),
-    "move_weekend_share": lambda t: mv.weekend_share(t.move_orders),
-    "move_late_cancel": lambda t: mv.late_cancel(t.move_orders),
-    "move_addons": lambda t: mv.addons(t.move_orders),
-    "move_satisfaction": lambda t: mv.satisfaction(t.move_orders),
-    "move_stage_durations": lambda t: mv.stage_durations(t.move_orders),
-    "move_order_edits": lambda t: mv.order_edits(t.move_orders),
-    "move_on_time": lambda t: mv.on_time(t.move_orders, t.crew_actions),
-    "move_allocation_rates": lambda t: mv.allocation_rates(t.move_orders),
-    "move_allocation_timing": lambda t: mv.allocation_timing(t.move_orders),
-    "move_vendor_earnings": lambda t: mv.vendor_earnings(t.move_orders),
-    "move_tickets_per_order": lambda t: mv.tickets_per_order(t.move_orders, t.move_tickets),
-    "move_order_value": lambda t: mv.order_value(t.move_orders),
+    "move_leads_by_channel": lambda t, period=MONTH: mv.leads_by_channel(t.move_leads, period=period),
+    "move_orders_by_channel": lambda t, period=MONTH: mv.orders_by_channel(t.move_orders, t.move_leads, period=period),
+    "move_conversion": lambda t, period=MONTH: mv.conversion(t.move_leads, t.move_orders, period=period),
+    "move_callback_rate": lambda t, period=MONTH: mv.callback_rate(t.move_leads, period=period),
+    "move_weekend_share": lambda t, period=MONTH: mv.weekend_share(t.move_orders, period=period),
+    "move_late_cancel": lambda t, period=MONTH: mv.late_cancel(t.move_orders, period=period),
+    "move_addons": lambda t, period=MONTH: mv.addons(t.move_orders, period=period),
+    "move_satisfaction": lambda t, period=MONTH: mv.satisfaction(t.move_orders, period=period),
+    "move_stage_durations": lambda t, period=MONTH: mv.stage_durations(t.move_orders, period=period),
+    "move_order_edits": lambda t, period=MONTH: mv.order_edits(t.move_orders, period=period),
+    "move_on_time": lambda t, period=MONTH: mv.on_time(t.move_orders, t.crew_actions, period=period),
+    "move_allocation_rates": lambda t, period=MONTH: mv.allocation_rates(t.move_orders, period=period),
+    "move_allocation_timing": lambda t, period=MONTH: mv.allocation_timing(t.move_orders, period=period),
+    "move_vendor_earnings": lambda t, period=MONTH: mv.vendor_earnings(t.move_orders, period=period),
+    "move_tickets_per_order": lambda t, period=MONTH: mv.tickets_per_order(t.move_orders, t.move_tickets, period=period),
+    "move_order_value": lambda t, period=MONTH: mv.order_value(t.move_orders, period=period),
 }
 
 

@@ -201,8 +201,40 @@ def partner_engagement(partner_days: DataFrame, demand: DataFrame) -> DataFrame:
     return both.withColumn("idle", idle).withColumn("idle_pct", pct("idle", "logged_in"))
 
 
+def supply_demand(partner_days: DataFrame, demand: DataFrame, min_hours: float = 0.5) -> DataFrame:
+    """Drivers logged in for more than ``min_hours``, bookings and completed orders per day and region, with their ratios."""
+    keys = ["day", "region_id"]
+    scope = F.col("region_id").between(*TOP_REGIONS) & F.col("size").isin(*SIZES)
+    supply = (partner_days.filter(scope).groupBy(*keys, "driver_id").agg(F.sum("login_hours").alias("hours"))
+              .filter(F.col("hours") > min_hours).groupBy(*keys).agg(F.count("driver_id").alias("drivers")))
+    booked = (demand.filter(scope & ~F.col("is_test_customer")).groupBy(F.to_date("ordered").alias("day"), "region_id")
+              .agg(F.count("*").alias("demand"), count_if(F.col("status") == 4).alias("completed")))
+    counts = ["drivers", "demand", "completed"]
+    return supply.join(booked, keys, "full").na.fill(0, counts).select(
+        "day", F.col("region_id").cast("long").alias("region_id"), *counts,
+        ratio("drivers", "demand").alias("drivers_per_demand"), ratio("completed", "drivers").alias("completed_per_driver"))
+
+
+SUPPLY_DEMAND_SQL = """
+WITH a AS (SELECT day, region_id, driver_id FROM partner_days
+      WHERE region_id BETWEEN 1 AND 6 AND size IN ('9ft', '10ft', '14ft', '17ft', '19ft')
+      GROUP BY ALL HAVING sum(login_hours) > 0.5),
+s AS (SELECT day, region_id, count(*) AS drivers FROM a GROUP BY ALL),
+d AS (SELECT ordered::DATE AS day, region_id, count(*) AS demand, count(*) FILTER (WHERE status = 4) AS completed FROM truck_demand
+      WHERE region_id BETWEEN 1 AND 6 AND size IN ('9ft', '10ft', '14ft', '17ft', '19ft') AND NOT is_test_customer GROUP BY ALL)
+SELECT day, region_id, coalesce(drivers, 0) AS drivers, coalesce(demand, 0) AS demand, coalesce(completed, 0) AS completed,
+  coalesce(drivers, 0) / demand AS drivers_per_demand, coalesce(completed, 0) / drivers AS completed_per_driver
+FROM s FULL JOIN d USING (day, region_id)
+"""
+
+
 # ---------------------------------------------------------------- runners
 
+def run_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return supply_demand(s.partner_days, s.truck_demand)
+
+
 def run_active_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_partners(Sources(spark, data_dir).partner_days)
 

@@ -1,11 +1,18 @@
-"""Cancellation, driver, wallet and suggestion reports over whole tables."""
+"""Pricing, series, supply, cancellation, driver, wallet and suggestion reports over whole tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from haulmetrics.plans import digest, moving, partload, trucks
+from haulmetrics.plans import agreement, digest, load_digest, moving, partload, pooling, pricing, trucks
+from haulmetrics.sources import Sources
 from tests.oracle import assert_matches
 
 CASES = {
+    "pricing_digest": (pricing.run_pricing_digest, pricing.pricing_digest_sql(), ["report_window", "segment"]),
+    "city_network_check": (agreement.run_city_network_check, agreement.city_network_check_sql(), ["week", "segment"]),
+    "headline_series": (load_digest.run_headline_series, load_digest.headline_series_sql(), ["day", "metric"]),
+    "fleet_earnings": (pooling.run_fleet_earnings, pooling.FLEET_EARNINGS_SQL, ["month"]),
+    "supply_demand": (trucks.run_supply_demand, trucks.SUPPLY_DEMAND_SQL, ["day", "region_id"]),
     "cancel_attribution": (moving.run_cancel_attribution, moving.CANCEL_ATTRIBUTION_SQL, ["month", "bucket"]),
     "city_service_grid": (digest.run_city_service_grid, digest.city_service_grid_sql(), ["region_id", "size"]),
     "active_partners": (trucks.run_active_partners, trucks.ACTIVE_PARTNERS_SQL, ["month"]),
@@ -28,3 +35,16 @@ def test_log_reports_cover_every_month(spark, sf01):
         assert all(0 <= r[c] <= 100 for r in rows for c in r.asDict() if c.endswith("_pct") and r[c] is not None)
     for r in partload.run_batch_match(spark, sf01).collect():
         assert sum(r[c] for c in partload.MATCH_CLASSES) == r.completed
+
+
+def test_a_month_alone_agrees_with_the_series(spark, sf01):
+    rows = agreement.run_period_agreement(spark, sf01).collect()
+    assert len(rows) > 80 and [r for r in rows if not r.agrees] == []
+    assert sum(r.alone is not None for r in rows) > 0.9 * len(rows)
+
+
+def test_a_lead_in_two_cities_is_found(spark, sf01):
+    s = Sources(spark, sf01)
+    twice = s.move_leads.unionByName(s.move_leads.filter("region_id = 1").withColumn("region_id", F.lit(2).cast("int")))
+    found = agreement.city_network_check(twice.withColumn("region_id", F.col("region_id").cast("int")), s.move_orders)
+    assert found.count() == 39 and found.filter("exceeds").count() > 0
