@@ -1,4 +1,5 @@
 import corpus_pipeline
+from haulmetrics.llm import packing
 from haulmetrics.llm.common import table
 
 
@@ -14,4 +15,4 @@ def test_stages_keep_the_columns_of_documents_and_end_in_packed_sequences(spark,
     packed = corpus_pipeline.run(spark, sf001)
     rows = packed.collect()
     assert {p.doc_id for r in rows for p in r.pieces} == kept
-    assert all(len(r.ids) == 4 * sum(p.length for p in r.pieces) for r in rows)
+    assert all(len(r.ids) == packing.ID_BYTES * sum(p.length for p in r.pieces) for r in rows)
