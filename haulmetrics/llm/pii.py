@@ -18,6 +18,8 @@ shuffled. Null texts stay null; extra columns stay as they are.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,7 +180,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return clean.unionByName(replaced)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key of the session's setting; without one a new random key, so that nobody can compute the surrogates."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def run_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, spark.conf.get(KEY_SETTING, "example key"))
+    return replace_personal_data(docs, surrogate_key(spark))

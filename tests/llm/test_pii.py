@@ -64,3 +64,12 @@ def test_surrogates_are_distinct_even_where_few_exist(spark):
 
 def test_no_documents(no_docs):
     assert pii.replace_personal_data(no_docs, "k").count() == 0
+
+
+def test_without_a_setting_the_key_is_new_each_time(spark):
+    assert pii.surrogate_key(spark) != pii.surrogate_key(spark)
+    spark.conf.set(pii.KEY_SETTING, "made up for this test")
+    try:
+        assert pii.surrogate_key(spark) == "made up for this test"
+    finally:
+        spark.conf.unset(pii.KEY_SETTING)
