@@ -485,6 +485,13 @@ def clustered_demand(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return g.withColumn("cluster_fulfilment", pct("fulfilled_clusters", "clusters"))
 
 
+def service_class() -> Column:
+    """How soon after booking an order is to be picked up."""
+    gap = F.datediff(local_day("slot_start"), local_day("created"))
+    return (F.when(F.col("slot_start").isNull(), "unknown").when(gap == 0, "same_day")
+            .when(gap == 1, "next_day").otherwise("later"))
+
+
 def fulfilment_cuts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Fulfilment by route-volume tier and by same-day or next-day service."""
     o = external_orders(orders.select("order_id", "customer_id", "route_id", "state", "created",
@@ -495,12 +502,8 @@ def fulfilment_cuts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     tier = (F.when(F.col("r") <= F.ceil(0.1 * F.col("N")), "top")
             .when(F.col("r") <= F.ceil(0.5 * F.col("N")), "middle").otherwise("tail"))
     tiers = ranked.select("route_id", tier.alias("tier"))
-    created_day = local_day("created")
-    gap = F.datediff(local_day("slot_start"), created_day)
-    service = (F.when(F.col("slot_start").isNull(), "unknown").when(gap == 0, "same_day")
-               .when(gap == 1, "next_day").otherwise("later"))
-    j = o.join(tiers, "route_id").withColumn("service", service) \
-         .withColumn("month", month_start(created_day))
+    j = o.join(tiers, "route_id").withColumn("service", service_class()) \
+         .withColumn("month", month_start(local_day("created")))
     g = j.groupBy("month", "tier", "service").agg(F.count("*").alias("placed"),
                                                    count_if(done()).alias("completed"))
     return g.withColumn("fulfilment", pct("completed", "placed"))

@@ -29,6 +29,12 @@ def batch_sizes(orders: DataFrame, batch_orders: DataFrame) -> DataFrame:
                                               pct("trips", "all").alias("share"))
 
 
+def current_fares(fares: DataFrame) -> DataFrame:
+    """``order_id`` and its current ``fare``, the newest where several are marked as current."""
+    return (fares.filter(F.col("is_current")).groupBy("order_id")
+            .agg(F.max_by("total_fare", F.struct("created", "fare_id")).alias("fare")))
+
+
 def batch_economics(orders: DataFrame, fares: DataFrame, batch_orders: DataFrame, trip_log: DataFrame,
                     customers: DataFrame) -> DataFrame:
     """Monthly revenue, vehicle payout and margin by the number of orders a batch carried.
@@ -37,11 +43,9 @@ def batch_economics(orders: DataFrame, fares: DataFrame, batch_orders: DataFrame
     largest payout, since a correction repeats the payout; revenue and cost
     cover the batches that were paid.
     """
-    current = (fares.filter(F.col("is_current")).groupBy("order_id")
-               .agg(F.max_by("total_fare", F.struct("created", "fare_id")).alias("fare")))
     kept = latest_batch_row(batch_orders).filter(F.col("status") == 3).select("order_id", "batch_id")
     o = external_orders(orders.filter(done()).select("order_id", "customer_id", "created", "quoted_fare"), customers)
-    batches = (o.join(kept, "order_id").join(current, "order_id", "left").groupBy("batch_id").agg(
+    batches = (o.join(kept, "order_id").join(current_fares(fares), "order_id", "left").groupBy("batch_id").agg(
         month_start(F.min(local_day("created"))).alias("month"), F.count("*").alias("size"),
         F.coalesce(F.sum(F.coalesce("fare", "quoted_fare")), F.lit(0)).alias("revenue")))
     cost = trip_log.filter(F.col("kind") == "payout").groupBy("batch_id").agg(F.max("trip_cost").alias("cost"))

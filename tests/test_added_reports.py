@@ -3,11 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from haulmetrics.plans import agreement, digest, load_digest, moving, partload, pooling, pricing, trucks
+from haulmetrics.plans import (agreement, digest, load_digest, monthly_review, moving, order_details, partload, pooling, pricing,
+                               trucks)
+from haulmetrics.plans.daily_reports import report_folder
 from haulmetrics.sources import Sources
+from haulmetrics.sources.sinks import read_latest
 from tests.oracle import assert_matches
 
 CASES = {
+    "order_details": (order_details.run_order_details, order_details.ORDER_DETAILS_SQL, ["order_id"]),
+    "monthly_review": (monthly_review.run_monthly_review, monthly_review.monthly_review_sql(), ["month", "metric"]),
     "pricing_digest": (pricing.run_pricing_digest, pricing.pricing_digest_sql(), ["report_window", "segment"]),
     "city_network_check": (agreement.run_city_network_check, agreement.city_network_check_sql(), ["week", "segment"]),
     "headline_series": (load_digest.run_headline_series, load_digest.headline_series_sql(), ["day", "metric"]),
@@ -48,3 +53,11 @@ def test_a_lead_in_two_cities_is_found(spark, sf01):
     twice = s.move_leads.unionByName(s.move_leads.filter("region_id = 1").withColumn("region_id", F.lit(2).cast("int")))
     found = agreement.city_network_check(twice.withColumn("region_id", F.col("region_id").cast("int")), s.move_orders)
     assert found.count() == 39 and found.filter("exceeds").count() > 0
+
+
+def test_a_rerun_replaces_the_stored_tables(spark, sf001):
+    for run, name in ((order_details.run_order_details, "load_order_details"), (monthly_review.run_monthly_review, "load_monthly_review")):
+        first = run(spark, sf001)
+        run(spark, sf001)
+        stored = read_latest(spark, report_folder(spark, sf001, name)).select(first.columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, first.collect()))
