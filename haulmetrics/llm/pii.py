@@ -1,9 +1,11 @@
 """Personal data: replace what is detected by surrogates of the same kind and form.
 
 Detected are e-mail and IP addresses, phone and card numbers, keys and other
-secrets, and names after a form of address. Each gives one or two identities:
-a phone number is the last ten digits of its national part however it is written, a name is its
-given and its family name. An identity gets the same surrogate throughout the
+secrets, and names. A name is detected after a form of address; from there on
+its parts are replaced wherever the document holds them, with or without one.
+Each detection gives one or more identities: a phone number is the last ten
+digits of its national part however it is written, a name is its given names
+and its family name. Initials and particles such as "van" stay. An identity gets the same surrogate throughout the
 corpus, derived from a secret key, so mentions of one person or account still
 belong together.
 
@@ -46,9 +48,19 @@ PHONE = (r"(?<![0-9A-Za-z+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}
 #: What stands before a number's national part: the codes of countries that dial a 0 at home, and that 0.
 DIALLED_FIRST = {True: "^(?:33|34|41|43|44|49)0?", False: "^0"}
 NUMBER = r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9A-Za-z])"
-NAME = (rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE + NEUTRAL)})\.? "
-        r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})")
-ANY = "|".join((EMAIL, SECRET, ADDRESS, PHONE, NUMBER, NAME))
+#: International bank account numbers; most of their characters are digits.
+ACCOUNT = (r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?=(?:[A-Z ]{0,6}[0-9]){8})(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])")
+#: Long internet addresses: eight groups, or fewer around a double colon.
+LONG_ADDRESS = (r"(?<![0-9A-Za-z:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+                r"|(?=[A-Fa-f:]*[0-9])(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])")
+#: One part of a name: Smith, McDonald, O'Neill, Anne-Marie.
+NAME_PART = r"\p{Lu}(?:\p{L}++|(?=['’]\p{L}{3}))(?:['’]\p{L}{3,}+|-\p{Lu}\p{L}++)*+"
+PARTICLE = "(?:van|von|der|den|de|del|la|di|da|du) "
+#: A form of address, academic titles after it included.
+ADDRESSED = rf"(?:{'|'.join(MALE + FEMALE + NEUTRAL)})(?!\p{{L}})\.?(?:[ \n](?:{'|'.join(NEUTRAL)})\.?(?= ))*+"
+NAME = (rf"(?<!\p{{L}}){ADDRESSED}[ \n](?:\p{{Lu}}\. ?){{0,3}}"
+        rf"(?:{PARTICLE}){{0,2}}{NAME_PART}(?: (?:\p{{Lu}}\. )?(?:{PARTICLE}){{0,2}}{NAME_PART}){{0,2}}")
+ANY = "|".join((EMAIL, SECRET, ADDRESS, LONG_ADDRESS, ACCOUNT, PHONE, NUMBER, NAME))
 #: A text without any of these characters or words holds nothing to detect; much cheaper than ANY.
 HINT = rf"[0-9@]|token|secret|password|api_key|[a-f]{{32}}|[A-F]{{32}}|{'|'.join(MALE + FEMALE + NEUTRAL)}"
 
@@ -68,15 +80,25 @@ def _whole(pattern: str) -> str:
     return f"^(?:{pattern})$"
 
 
+def _title(mention: Column) -> Column:
+    return F.regexp_extract(mention, f"^{ADDRESSED}", 0)
+
+
+def _untitled(mention: Column) -> Column:
+    return F.regexp_replace(mention, f"^{ADDRESSED}", "")
+
+
+def _script(name: Column) -> Column:
+    return F.when(name.rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
+
+
 def _name_identities(mention: Column) -> Column:
-    """``given-<script>-<gender>:<name>``, where there are two names, and ``family-<script>-n:<name>``."""
-    words = F.split(mention, " ")
-    title = F.replace(F.element_at(words, 1), F.lit("."), F.lit(""))
+    """``given-<script>-<gender>:<name>`` for all parts but the last, which is ``family-<script>-n:<name>``."""
+    title = F.regexp_extract(mention, r"^\p{L}+", 0)
     gender = F.when(title.isin(*MALE), "m").when(title.isin(*FEMALE), "f").otherwise("n")
-    script = F.when(mention.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
-    given = F.concat(F.lit("given-"), script, F.lit("-"), gender, F.lit(":"), F.lower(F.element_at(words, 2)))
-    family = F.concat(F.lit("family-"), script, F.lit("-n:"), F.lower(F.element_at(words, -1)))
-    return F.when(F.size(words) > 2, F.array(given, family)).otherwise(F.array(family))
+    return let(F.regexp_extract_all(_untitled(mention), F.lit(NAME_PART), F.lit(0)), lambda parts: F.transform(
+        parts, lambda part, i: F.concat(F.when(i < F.size(parts) - 1, F.concat(F.lit("given-"), _script(part), F.lit("-"), gender))
+                                        .otherwise(F.concat(F.lit("family-"), _script(part), F.lit("-n"))), F.lit(":"), F.lower(part))))
 
 
 def _identities(mention: Column) -> Column:
@@ -137,6 +159,33 @@ def surrogates(identities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def _rejoined(between: Column, new: Column) -> Column:
+    """The pieces of a text with ``new`` in the gaps between them."""
+    return F.array_join(F.zip_with(between, new, lambda plain, value: F.concat(plain, F.coalesce(value, F.lit("")))), "")
+
+
+def _name(surrogate: Column) -> Column:
+    return F.initcap(F.substring_index(surrogate, ":", -1))
+
+
+def _later_mentions(known: Column) -> Column:
+    """A pattern for the parts of a document's names where they stand without a form of address; null without names."""
+    names = F.filter(F.map_keys(known), lambda i: i.rlike("^(?:given|family)-"))
+    spelled = F.array_join(F.array_distinct(F.transform(names, lambda i: F.substring_index(i, ":", -1))), "|")
+    return F.when(F.size(names) > 0, F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?iu:"), spelled, F.lit(r")(?!\p{L}|['’-]\p{Lu})")))
+
+
+def _renamed(plain: Column, pattern: Column, known: Column) -> Column:
+    """Text between detections with the document's names replaced, as a family name where a word is both."""
+    def surrogate(word: Column) -> Column:
+        kinds = [("family-", "-n:"), ("given-", "-m:"), ("given-", "-f:"), ("given-", "-n:")]
+        return _name(F.coalesce(*[F.try_element_at(known, F.concat(F.lit(kind), _script(word), F.lit(gender), F.lower(word)))
+                                  for kind, gender in kinds], F.concat(F.lit(":"), word)))
+
+    found = F.regexp_extract_all(plain, pattern, F.lit(0))
+    return F.when(pattern.isNull(), plain).otherwise(_rejoined(F.split(plain, pattern), F.transform(found, surrogate)))
+
+
 def _dressed(mention: Column, known: Column) -> Column:
     """The mention with its surrogate in place, written as the mention was."""
     def spelled(ids: Column) -> Column:
@@ -151,10 +200,10 @@ def _dressed(mention: Column, known: Column) -> Column:
                           ).otherwise(F.struct(F.concat(a["out"], c).alias("out"), a["at"].alias("at")))
 
         kind = F.substring_index(F.element_at(ids, 1), ":", 1)
-        names = F.array_join(F.transform(ids, lambda i: F.initcap(F.substring_index(F.element_at(known, i), ":", -1))), " ")
+        names = _rejoined(F.split(_untitled(mention), NAME_PART), F.transform(ids, lambda i: _name(F.element_at(known, i))))
         return (F.when(kind.isin("email", "ip"), value(1))
                 .when(kind.isin("phone", "code"), F.aggregate(F.split(mention, ""), start, step)["out"])
-                .otherwise(F.concat_ws(" ", F.substring_index(mention, " ", 1), names)))
+                .otherwise(F.concat(_title(mention), names)))
 
     return let(_identities(mention), spelled)
 
@@ -166,14 +215,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     mentions = _mentions(F.col("text"))
     clean = rows_where(docs, mentions, lambda found: F.size(found) == 0).select("row.*")
-    private = rows_where(docs, mentions, lambda found: F.size(found) > 0).withColumnRenamed("found", "mentions")
+    private = stage(rows_where(docs, mentions, lambda found: F.size(found) > 0).withColumnRenamed("found", "mentions"),
+                    "private-documents")
     held = stage(private.select(F.col("row.doc_id").alias("id"), F.explode(F.array_distinct(F.flatten(
         F.transform("mentions", _identities)))).alias("identity")).distinct(), "held-identities")
     known = (held.join(surrogates(held, key), "identity").groupBy("id")
              .agg(F.map_from_entries(F.collect_list(F.struct("identity", "surrogate"))).alias("known")))
-    between = F.split("row.text", ANY)
-    text = F.array_join(F.zip_with(between, "mentions", lambda plain, mention: F.concat(
-        plain, F.when(mention.isNull(), "").otherwise(_dressed(mention, F.col("known"))))), "")
+    text = let(_later_mentions(F.col("known")), lambda pattern: _rejoined(
+        F.transform(F.split("row.text", ANY), lambda plain: _renamed(plain, pattern, F.col("known"))),
+        F.transform("mentions", lambda mention: _dressed(mention, F.col("known")))))
     new = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}
     replaced = (private.join(known, F.col("row.doc_id").eqNullSafe(F.col("id"))).select("row", text.alias("new"))
                 .select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]))

@@ -54,6 +54,32 @@ def test_phone_numbers_of_many_countries(spark):
     assert replaced(spark, plain) == plain
 
 
+def test_every_mention_of_a_name_is_replaced(spark):
+    # people made up for this test
+    texts = ["Mr. John Smith came. Smith left. John Smith paid, and SMITH's smithy closed.", "Mr McDonald met Mrs O'Neill; O'Neill left McDonald.",
+             "Dr Anne-Marie Smith. Anne-Marie wrote.", "Herr von Braun und Frau Dr. Eva Maria Klein; Eva Klein", "Mr. J. R. Miller, Miller & Sons",
+             "Smith is no name here.", "Mr Smith\nThe mill stands."]
+    new = replaced(spark, texts)
+    real = "John|Smith|SMITH|McDonald|O'Neill|Neill|Anne|Marie|Braun|Eva|Maria|Klein|Miller"
+    for text, old in zip(new[:5], texts):
+        assert not re.search(rf"\b(?:{real})\b", text), text
+        frame = lambda t: re.sub(r"\b[A-Z][a-z]{3,}\b", "_", t)
+        assert frame(text) == frame(re.sub(rf"\b(?:Anne-Marie|O'Neill|{real})\b", "Name", old))
+    john, smith = re.match(r"Mr\. (\w+) (\w+) came", new[0]).groups()
+    assert new[0] == f"Mr. {john} {smith} came. {smith} left. {john} {smith} paid, and {smith}'s smithy closed."
+    assert new[5] == texts[5] and new[6] == f"Mr {smith}\nThe mill stands."
+
+
+def test_bank_accounts_and_long_addresses_are_replaced_whole(spark):
+    # numbers made up for this test
+    texts = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "2001:db8::8a2e:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"]
+    for old, text in zip(texts, replaced(spark, [f"See {t}." for t in texts])):
+        form = lambda t: re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", t)))
+        assert form(text) == form(f"See {old}.") and not set(re.findall(r"\w{3,}", old)) & set(re.findall(r"\w{3,}", text))
+    plain = ["At 10:30:45 std::add(a::b) ran on 00:1a:2b:3c:4d:5e.", "THE 50 STATES AND ROUTE US50 WEST"]
+    assert replaced(spark, plain) == plain
+
+
 def test_surrogates_are_distinct_even_where_few_exist(spark):
     names = [f"given-latin-f:n{i}" for i in range(3000)]  # more than half as many as there are names of three syllables
     known = spark.createDataFrame([(n,) for n in names], "identity string")
