@@ -33,11 +33,22 @@ MENU_MARKS = r"[|»›•·]| [>/] "
 SENTENCE_END = r"""[.!?…:;。！？]["'”’»)\]*]*\s*$"""
 #: Letters of scripts that put no blanks between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-#: Phrases of page furniture, compared in lower case.
+#: Phrases of page furniture in English, German, French and Spanish, compared in lower case.
 BOILERPLATE = ("accept cookies", "accept all cookies", "use cookies", "uses cookies", "cookie policy", "cookie settings",
                "privacy policy", "terms of use", "terms of service", "enable javascript", "javascript is disabled",
                "subscribe to our newsletter", "click here", "read more", "skip to content", "skip to main content",
-               "back to top", "lorem ipsum")
+               "back to top", "lorem ipsum",
+               "verwendet cookies", "verwenden cookies", "cookies akzeptieren", "alle cookies", "cookie-einstellungen",
+               "datenschutzerklärung", "nutzungsbedingungen", "javascript aktivieren", "newsletter abonnieren",
+               "newsletter anmelden", "hier klicken", "klicken sie hier", "weiterlesen", "zum inhalt springen", "zurück nach oben",
+               "utilise des cookies", "utilisons des cookies", "accepter les cookies", "accepter tous les cookies",
+               "paramètres des cookies", "politique de confidentialité", "conditions d'utilisation", "activer javascript",
+               "abonnez-vous à notre newsletter", "inscrivez-vous à notre newsletter", "cliquez ici", "lire la suite",
+               "aller au contenu", "retour en haut",
+               "utiliza cookies", "utilizamos cookies", "usamos cookies", "aceptar cookies", "aceptar las cookies",
+               "aceptar todas las cookies", "política de cookies", "política de privacidad", "términos de uso",
+               "condiciones de uso", "active javascript", "suscríbete a nuestro boletín", "suscríbase a nuestro boletín",
+               "haz clic aquí", "haga clic aquí", "leer más", "saltar al contenido", "volver arriba")
 #: Longer lines are prose that mentions such a phrase.
 MAX_FURNITURE_WORDS = 40
 

@@ -39,6 +39,21 @@ def test_failing_lines_go_and_documents_that_lose_too_much(spark):
     assert kept[0].text == f"{prose}\n\n{more}" and kept[1].text == prose
 
 
+def test_page_furniture_goes_in_each_language(spark):
+    # lines made up for this test
+    pages = [("Die Mühle am Fluss wurde aus Stein gebaut und mahlt noch immer das Korn von sieben Höfen weiter oben im Tal.",
+              "Diese Website verwendet Cookies, um Ihnen den besten Service zu bieten."),
+             ("Le moulin au bord de la rivière est en pierre et moud encore le grain de sept fermes de la haute vallée.",
+              "Nous utilisons des cookies pour améliorer votre visite sur ce site."),
+             ("El molino junto al río es de piedra y todavía muele el grano de siete granjas de la parte alta del valle.",
+              "Suscríbete a nuestro boletín para recibir las últimas noticias."),
+             ("The mill by the river was built of stone and still grinds the corn of seven farms further up the valley.",
+              "This site uses cookies to give you the best service.")]
+    docs = spark.createDataFrame([(i, f"{prose}\n{prose[::-1]}.\n{furniture}") for i, (prose, furniture) in enumerate(pages)],
+                                 "doc_id int, text string")
+    assert [r.text for r in quality.keep_good(docs).orderBy("doc_id").collect()] == [f"{p}\n{p[::-1]}." for p, _ in pages]
+
+
 def test_scripts_without_blanks_lose_no_clean_lines(spark):
     # sentences made up for this test
     chinese = "\n".join(f"第{i}年河边的磨坊产量增加了{i}%，村民们都很高兴。" for i in range(12))
