@@ -2,9 +2,11 @@
 
 Fixed phrases are found where their words stand one after the other. Longer
 notices rarely stand word for word, so they are found by a set-similarity join:
-a text block carries a notice when it holds at least ``CONTAINMENT`` of the
-notice's distinct words. Blocks are the lines and, as notices are often wrapped,
-overlapping runs of words across lines, so long that each notice lies whole in one.
+a text block carries a notice when at least ``CONTAINMENT`` of the notice's
+distinct words stand within a stretch of twice the notice's length. Blocks are
+overlapping runs of words across all lines, so long that every such stretch
+lies whole in one; wrapped notices are found like others, and words strewn
+over a long text make no notice.
 
 The join is exact and compares few pairs. All words of the notices are ordered
 by their count over the whole corpus, rarest first. A block that meets the
@@ -23,7 +25,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmetrics.llm.common import let, table
+from haulmetrics.llm.common import let, rows_where, table
 
 #: Phrases and the labels they give.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -44,10 +46,6 @@ NOTICES = {
     "public-domain": "This is free and unencumbered software released into the public domain",
 }
 CONTAINMENT = 0.8
-#: Notices with fewer different words are not looked for across lines, where prose may hold their words by chance;
-#: SHORT_FORMS are found there.
-WRAPPED_WORDS = 12
-
 #: Short forms of the same licences, found like phrases: their words stand one after the other.
 SHORT_FORMS = {
     "mit": ("mit license", "mit licence"),
@@ -110,44 +108,37 @@ def word_order(docs: DataFrame, words: list[str]) -> list[str]:
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """Every block that holds ``containment`` of a notice's words: ``doc_id``, ``line``, ``label``, ``share``.
-
-    ``line`` is null where the block is a run of words across lines.
-    """
+    """Every block that carries a notice: ``doc_id``, ``run`` (the block's number), ``label`` and the ``share`` of its words."""
     spark = docs.sparkSession
     spelled = spark.range(1).select(*[_words(F.lit(text)).alias(label) for label, text in notices.items()]).first().asDict()
     wordings = {label: set(words) for label, words in spelled.items()}
     order = word_order(docs, sorted(set().union(*wordings.values())))
-    prefixes, least = [], len(order)
+    prefixes, rare, least = [], set(), len(order)
     for label, words in wordings.items():
         size, needed = len(words), ceil(containment * len(words))
         least = min(least, needed)
         ranked = [w for w in order if w in words]
+        rare.update(ranked[:size - needed + 1])
         prefixes += [F.struct(F.lit(w).alias("word"), F.lit(label).alias("label"), F.lit(size - i).alias("left"),
-                              F.lit(needed).alias("needed"), F.array(*map(F.lit, ranked)).alias("notice"))
+                              F.lit(needed).alias("needed"), F.lit(2 * len(spelled[label])).alias("stretch"),
+                              F.array(*map(F.lit, ranked)).alias("notice"))
                      for i, w in enumerate(ranked[:size - needed + 1])]
     prefixes = spark.range(1).select(F.inline(F.array(*prefixes)))
 
-    held = lambda words: F.array_intersect(F.array(*map(F.lit, order)), words).alias("held")
-    blocks = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-              .select("doc_id", "line", held(_words(F.col("block")))).where(F.size("held") >= least))
-    wrapped = [label for label, words in wordings.items() if len(words) >= WRAPPED_WORDS]
-    if wrapped:
-        longest = max(len(spelled[label]) for label in wrapped)
-        fewest = min(ceil(containment * len(wordings[label])) for label in wrapped)
-        runs = let(_words(F.col("text")), lambda words: F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size(words) - longest - 1, F.lit(0)), F.lit(longest)),
-            lambda start: F.slice(words, start + 1, F.lit(2 * longest))))
-        blocks = blocks.unionByName(
-            docs.where(F.col("text").contains("\n")).select("doc_id", F.explode(runs).alias("run"))
-            .select("doc_id", F.lit(None).cast("int").alias("line"), held(F.col("run"))).where(F.size("held") >= fewest))
-    placed = blocks.select("doc_id", "line", "held", F.posexplode("held").alias("at", "word"))
-    enough = F.least("left", F.size("held") - F.col("at")) >= F.col("needed")
-    enough &= F.col("line").isNotNull() | (F.size("notice") >= WRAPPED_WORDS)
-    share = F.size(F.array_intersect("notice", "held")) / F.size("notice")
-    return (placed.join(F.broadcast(prefixes), "word").where(enough).withColumn("share", share)
-            .where(F.size(F.array_intersect("notice", "held")) >= F.col("needed"))
-            .groupBy("doc_id", "line", "label").agg(F.max("share").alias("share")))
+    longest = max(map(len, spelled.values()))
+    runs = let(_words(F.col("text")), lambda words: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(words) - 2 * longest - 1, F.lit(0)), F.lit(longest)),
+        lambda start: F.slice(words, start + 1, F.lit(3 * longest))))
+    held = F.array_intersect(F.array(*map(F.lit, order)), F.col("words"))
+    blocks = rows_where(docs.select("doc_id", F.posexplode(runs).alias("run", "words")), held, lambda found: F.size(found) >= least)
+    starts = F.filter(F.transform("found", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda s: s["word"].isin(rare))
+    placed = blocks.select("row.*", F.col("found").alias("held"), F.inline(starts))
+    enough = (F.least("left", F.size("held") - F.col("at")) >= F.col("needed")) & (
+        F.size(F.array_intersect("notice", "held")) >= F.col("needed"))
+    within = F.array_max(F.transform("words", lambda _, i: F.size(F.array_intersect("notice", F.slice("words", i + 1, F.col("stretch"))))))
+    found = rows_where(placed.join(F.broadcast(prefixes), "word").where(enough).dropDuplicates(["doc_id", "run", "label"]),
+                       within, lambda most: most >= F.col("needed"))
+    return found.select("row.doc_id", "row.run", "row.label", (F.col("found") / F.size("row.notice")).alias("share"))
 
 
 def scan(docs: DataFrame) -> DataFrame:

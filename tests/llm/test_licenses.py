@@ -20,11 +20,13 @@ def plain(text):
     return len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(sorted({l for _, l in found}))
 
 
-def shares(line, notices):
-    held = set(re.findall(r"[^\W_]+", line.lower()))
+def shares(text, notices):
+    """The largest share of each notice's words within a stretch of twice its length."""
+    held = re.findall(r"[^\W_]+", text.lower())
     for label, notice in notices.items():
-        words = set(re.findall(r"[^\W_]+", notice.lower()))
-        yield label, len(words & held) / len(words)
+        words = re.findall(r"[^\W_]+", notice.lower())
+        stretches = (set(held[i:i + 2 * len(words)]) for i in range(len(held)))
+        yield label, max((len(set(words) & s) / len(set(words)) for s in stretches), default=0)
 
 
 def test_phrases_and_notices_equal_a_plain_search(spark, docs):
@@ -34,8 +36,7 @@ def test_phrases_and_notices_equal_a_plain_search(spark, docs):
     for i, text, _ in rows:
         r, want = found[i], plain(text)
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == want
-        best = [(label, share) for line in (text or "").split("\n") for label, share in shares(line, licenses.NOTICES)
-                if share >= licenses.CONTAINMENT]
+        best = [(label, share) for label, share in shares(text or "", licenses.NOTICES) if share >= licenses.CONTAINMENT]
         held = " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
         short = {label for label, forms in licenses.SHORT_FORMS.items() if any(f" {form} " in f" {held} " for form in forms)}
         assert r.labels == ",".join(sorted({label for label, _ in best} | short | set(filter(None, want[4].split(",")))))
@@ -67,5 +68,15 @@ def test_wrapped_notices_are_found_wherever_they_begin(spark):
         assert not set(r.labels.split(",")) & set(long) - {label}
 
 
+def test_words_strewn_over_a_long_line_make_no_notice(spark):
+    # prose made up for this test
+    line = ("this report is free for all who want to read it at home or at work and the new software was released last year "
+            "after many months of tests in which people from several towns took part so that most faults were found and mended "
+            "before it went into a public test where the domain name is new and easy to remember")
+    rows = [(1, line), (2, f"{line} {licenses.NOTICES['public-domain']} {line}")]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in found] == [("", 0), ("public-domain", 1)]
+
+
 def test_no_documents(no_docs):
     assert licenses.scan(no_docs).count() == 0
