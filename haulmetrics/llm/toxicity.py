@@ -85,15 +85,11 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield counted()
 
 
-def learn_weights(labelled: DataFrame) -> dict[str, float]:
-    """Log-odds of the features that speak for toxic text, and of longer ones that differ; at most ``LEXICON``.
+def weigh_features(labelled: DataFrame, share: float) -> DataFrame:
+    """Every ``feature`` with its log-odds, ``weight``, those it would have ``without`` its own counts, and its ``toxic`` documents.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1). A word has the weight of its longest known feature.
+    ``share`` is that of toxic documents among the ``labelled``.
     """
-    n_toxic, n_all = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    if not 0 < n_toxic < n_all:
-        return {}
-    share = n_toxic / n_all
     counts = stage(labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
                    .mapInArrow(_feature_counts, "feature string, toxic long, other long")
                    .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "toxic-words")
@@ -101,17 +97,36 @@ def learn_weights(labelled: DataFrame) -> dict[str, float]:
     stems = F.transform(F.filter(F.array(*map(F.lit, STEMS)), lambda n: n <= F.length(word)),
                         lambda n: F.substring(word, F.lit(1), n))
     stems = F.array_distinct(F.concat(stems, F.array("feature")))
+    # a merge join: the counts are small as files, but many times as large in the memory of a broadcast
     known = (counts.select("feature", F.explode(stems).alias("stem"))
-             .join(counts.withColumnRenamed("feature", "stem"), "stem")
+             .join(counts.withColumnRenamed("feature", "stem").hint("merge"), "stem")
              .groupBy("feature").agg(F.sort_array(F.collect_list(F.struct(F.length("stem").alias("n"), "toxic", "other"))).alias("stems")))
     shrunk = lambda prior, stem: (stem["toxic"] + PRIOR * prior) / (stem["toxic"] + stem["other"] + PRIOR)
     estimate = lambda stems: F.aggregate(stems, F.lit(share), shrunk)
     weigh = lambda part: F.log(part / (1 - part)) - math.log(share / (1 - share))
-    weights = known.select("feature", F.element_at("stems", -1)["toxic"].alias("toxic"), weigh(estimate(F.col("stems"))).alias("weight"),
-                           weigh(estimate(F.slice("stems", 1, F.size("stems") - 1))).alias("without"))
-    kept = (weights.where(F.greatest("weight", "without") > DRIFT)
-            .orderBy(F.desc("toxic"), "feature").limit(LEXICON))
-    return {r.feature: r.weight for r in kept.select("feature", "weight").collect()}
+    return known.select("feature", F.element_at("stems", -1)["toxic"].alias("toxic"), weigh(estimate(F.col("stems"))).alias("weight"),
+                        weigh(estimate(F.slice("stems", 1, F.size("stems") - 1))).alias("without"))
+
+
+def first_rows(df: DataFrame, n: int, *order: str | Column) -> DataFrame:
+    """The first ``n`` rows in this order, for ``collect``.
+
+    Partitions follow the order and are asked one after the other, so the
+    driver gets few rows more than ``n``; a sorted limit sends it ``n`` from each.
+    """
+    return df.repartitionByRange(*order).sortWithinPartitions(*order).limit(n)
+
+
+def learn_weights(labelled: DataFrame) -> dict[str, float]:
+    """Log-odds of the features that speak for toxic text, and of longer ones that differ; at most ``LEXICON``.
+
+    ``labelled`` has ``text`` and ``toxic`` (0 or 1). A word has the weight of its longest known feature.
+    """
+    n_toxic, n_all = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    if not 0 < n_toxic < n_all:
+        return {}
+    kept = weigh_features(labelled, n_toxic / n_all).where(F.greatest("weight", "without") > DRIFT)
+    return {r.feature: r.weight for r in first_rows(kept.select("feature", "toxic", "weight"), LEXICON, F.desc("toxic"), "feature").collect()}
 
 
 class Scores(dict):

@@ -69,3 +69,19 @@ def test_weights_follow_counts_and_stems(spark):
     learnt = toxicity.learn_weights(spark.createDataFrame(rows, "text string, toxic int"))
     known = toxicity.Scores(learnt)
     assert known["insulting"] > 0 and known["insultingly"] > 0 and known["plain"] == known["words"] == known["insulate"] == 0
+
+
+def test_only_the_lexicon_reaches_the_driver(spark, monkeypatch, capsys):
+    slurs = ["slur" + a + b for a in "abcdefghij" for b in "klmnopqrst"]  # made up for this test
+    rows = [(f"{s} common", 1) for s in slurs + slurs[50:53] * 2] + [("plain common", 0)] * 2000
+    labelled = spark.createDataFrame(rows, "text string, toxic int").repartition(8)
+    weighed = toxicity.weigh_features(labelled, 106 / 2106)
+    weighed.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    order = F.desc("toxic"), "feature"
+    toxicity.first_rows(weighed, 12, *order).explain()
+    assert "TakeOrdered" not in capsys.readouterr().out
+    assert toxicity.first_rows(weighed, 12, *order).collect() == weighed.orderBy(*order).limit(12).collect()
+    monkeypatch.setattr(toxicity, "LEXICON", 30)
+    kept = weighed.where(F.greatest("weight", "without") > toxicity.DRIFT).orderBy(*order).limit(30)
+    assert toxicity.learn_weights(labelled) == {r.feature: r.weight for r in kept.collect()} and kept.count() == 30
