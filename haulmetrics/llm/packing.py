@@ -24,9 +24,12 @@ from __future__ import annotations
 
 import os
 import random
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import ascii_letters
 from zlib import crc32
 
 import numpy as np
@@ -35,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from haulmetrics.llm.common import small_batches, stage, table
+from haulmetrics.llm.common import Remembered, small_batches, stage, table
 
 CAPACITY = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -50,15 +53,16 @@ POPULATION = 6
 CHILDREN = 30
 
 ID_TYPE, ID_BYTES = "<u2", 2
-#: Stands between words that are encoded together; a single id.
-BETWEEN = "~"
 #: Words whose ids a Python worker remembers, in each of two generations, and their length at most.
 REMEMBERED = 600_000
 REMEMBERED_LETTERS = 40
 #: Bytes of ids that a worker passes on at a time.
 SENT_BYTES = 4_000_000
-#: The tokenizer parts these from a letter before them.
-SENTENCE_MARKS = frozenset(".,;:!?")
+#: For each byte, whether it is one of A-Z and a-z, and whether it is another ASCII character.
+PLAIN_LETTER = np.array([chr(byte) in ascii_letters for byte in range(256)])
+PLAIN_OTHER = ~PLAIN_LETTER & (np.arange(256) < 128)
+#: Latin letters stand below this character. None of them combines with a letter next to it.
+LATIN_END = 0x250
 
 PLACEMENT = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                        ("ids_crc32", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -69,49 +73,45 @@ Packing = list[list[int]]
 class WordIds:
     """Ids of texts by a tokenizer that never joins words, so that each different word is encoded once.
 
-    Words that are new in a batch of texts are encoded together. Known ones form
-    two generations: when the younger is full it becomes the older, whose words
-    are kept on only if they are asked for again.
+    Texts are cut before blanks, and where another ASCII character follows a
+    plain letter, as the tokenizer parts these too. The steps of the tokenizer
+    are called one by one. Words of Latin letters alone need only the last: the
+    first two give for them what they give for each letter.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.between, = self._ids(BETWEEN)
-        self.known, self.older = {}, {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _add(self, words: list[str]) -> None:
-        ids = self._ids(f" {BETWEEN} ".join(words))
-        cuts = np.flatnonzero(ids == self.between).tolist()
-        if len(cuts) == len(words) - 1:
-            ids = ids.tobytes()
-            self.known.update((word, ids[start * ID_BYTES:end * ID_BYTES])
-                              for word, start, end in zip(words, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)]))
-        else:  # some word holds the mark itself
-            self.known.update((word, self._ids(word).tobytes()) for word in words)
+        self.tokenize = self.tokenizer.model.tokenize
+        parts = {letter: self._parts(letter) for letter in map(chr, range(LATIN_END)) if letter.isalpha()}
+        # İ becomes a letter and a mark, which are parted
+        self.letters = frozenset(letter for letter, found in parts.items() if len(found) == 1)
+        self.forms = {ord(letter): parts[letter][0] for letter in self.letters}
+        self.known = Remembered(self._ids, REMEMBERED)
+
+    def _parts(self, word: str) -> list[str]:
+        normal = self.tokenizer.normalizer.normalize_str(word)
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _ids(self, word: str) -> bytes:
+        word = word.lstrip(" ")
+        parts = [word.translate(self.forms)] if self.letters.issuperset(word) else self._parts(word)
+        ids = [token.id for part in parts for token in self.tokenize(part)]
+        return struct.pack(f"<{len(ids)}H", *ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        new = set().union(*split) - self.known.keys()
-        self.known.update((word, self.older[word]) for word in new & self.older.keys())
-        new -= self.known.keys()
-        # A sentence mark after a letter is encoded apart. But a capital such as İ leaves a mark of its own when it is
-        # lower-cased, which the tokenizer joins with the next one.
-        ended = {word for word in new if word[-1:] in SENTENCE_MARKS and word[-2:-1].isalpha() and len(word[-2].lower()) == 1}
-        alone = list((new - ended | {part for word in ended for part in (word[:-1], word[-1])}) - self.known.keys())
-        for start in range(0, len(alone), 10_000):
-            self._add(alone[start:start + 10_000])
-        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in ended)
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in (*alone, *ended):
-            if len(word) > REMEMBERED_LETTERS:
-                del self.known[word]
-        return ids
+        encoded = [b" " + (text or "").encode() for text in texts]  # each text begins with a cut
+        data = np.frombuffer(b"".join(encoded).replace(b"\n", b" "), np.uint8)
+        cut = data == ord(" ")
+        cut[1:] |= PLAIN_LETTER[data[:-1]] & PLAIN_OTHER[data[1:]]
+        cuts = np.append(np.flatnonzero(cut), len(data))
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array([self.known[word] if len(word) <= REMEMBERED_LETTERS else self._ids(word) for word in different],
+                       pa.large_binary()).take(words.indices)
+        _, ends, joined = ids.buffers()
+        first_words = np.searchsorted(cuts, np.cumsum([0, *map(len, encoded)]))
+        bounds = np.frombuffer(ends, np.int64)[first_words].tolist()
+        return [joined[start:end].to_pybytes() for start, end in pairwise(bounds)]
 
 
 @lru_cache(maxsize=2)
@@ -123,8 +123,9 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFr
     """The documents' token ids in pieces: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
     ``path`` names a tokenizer file that every executor has and that treats
-    words between blanks apart. ``ids`` are little-endian unsigned 16-bit
-    integers; each document ends with the closing token.
+    words between blanks apart, and letters and the signs after them. ``ids`` are
+    little-endian unsigned 16-bit integers; each document ends with the closing
+    token.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids", pa.binary())])

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -33,6 +34,27 @@ def test_words_that_need_care(tokenizers, monkeypatch):
             assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_latin_words_are_neither_normalised_nor_split(tokenizers):
+    path = f"{tokenizers}/{packing.TOKENIZER_FILE}"
+    words, tokenizer = packing.WordIds(path), Tokenizer.from_file(path)
+    words.tokenizer = None  # normalises and splits; costs more than the ids themselves
+    text = "Every Straße leads ÉLAN to the młyn\nand DŽUNGLA"
+    ids, = words.encode([text])
+    assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_any_mix_of_characters_gets_the_ids_of_the_public_library(tokenizers):
+    path = f"{tokenizers}/{packing.TOKENIZER_FILE}"
+    words, tokenizer = packing.WordIds(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    # made-up strings of Latin letters, combining marks, sigmas, Hangul parts, blanks and signs
+    rng, latin = random.Random(3), "".join(map(chr, range(packing.LATIN_END)))
+    pools = [latin, latin + "\u0300\u0307\u030c\u0338ΣσςKÅ\u1100\u1161가\u2028\u3000٣ﬁ😀", "aJsStTrReEİß12'’ \n\t.,!=<\u030c\u0338"]
+    texts = ["".join(rng.choices(rng.choice(pools), k=rng.randint(0, 14))) for _ in range(5000)]
+    for text, ids in zip(texts, words.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_every_piece_has_a_place_and_sequences_are_full(spark, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK_PIECES", 150)
     pieces = spark.range(600).select("id", (F.pmod(F.xxhash64("id"), F.lit(60)) + 1).alias("length"),
