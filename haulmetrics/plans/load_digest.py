@@ -242,6 +242,11 @@ def _scale() -> Column:
     return scale
 
 
+def _total(amounts: str) -> Column:
+    """The sum of counts or of money, summed as decimals so that the order of the rows doesn't show in it."""
+    return F.sum(F.col(amounts).cast("decimal(28,6)")).cast("double").alias(amounts)
+
+
 def _window_values(sums: DataFrame, windows: Sequence[str], averaged: Sequence[str]) -> DataFrame:
     """One row per metric with the value of each window.
 
@@ -274,7 +279,7 @@ def pooled_comparison(history: DataFrame, report_day=REPORT_DAY) -> DataFrame:
     cal = history.sparkSession.createDataFrame(wins, "w string, a date, b date, complete_only boolean") \
         .select("w", "complete_only", F.explode(F.sequence("a", "b")).alias("day"))
     j = _metric_parts(history).join(F.broadcast(cal), "day").filter(~F.col("complete_only") | F.col("complete"))
-    sums = j.groupBy("w", "metric").agg(F.sum("num").alias("num"), F.sum("den").alias("den"), F.count("*").alias("n"))
+    sums = j.groupBy("w", "metric").agg(_total("num"), F.sum("den").alias("den"), F.count("*").alias("n"))
     return _window_values(sums, [w[0] for w in wins], ("day_avg3", "day_avg6")).select(
         "metric", "day", "day_lw", "day_avg3", "day_avg6", "mtd", "mtd_lm",
         _change("day", "day_lw").alias("delta_day"), _change("mtd", "mtd_lm").alias("delta_mtd"))
@@ -303,10 +308,10 @@ def period_comparison(history: DataFrame, report_day=REPORT_DAY) -> DataFrame:
     cal = history.sparkSession.createDataFrame(wins, "w string, k int, a date, b date, whole boolean") \
         .select("w", "k", "whole", (F.datediff("b", "a") + 1).alias("days"), F.explode(F.sequence("a", "b")).alias("day"))
     each = _metric_parts(history).join(F.broadcast(cal), "day").groupBy("w", "k", "metric").agg(
-        F.sum("num").alias("num"), F.sum("den").alias("den"),
+        _total("num"), F.sum("den").alias("den"),
         F.first(~F.col("whole")).alias("any"), (count_if(F.col("complete")) == F.first("days")).alias("full"))
     sums = each.filter(F.col("any") | F.col("full")).groupBy("w", "metric").agg(
-        F.sum("num").alias("num"), F.sum("den").alias("den"), F.count("*").alias("n"))
+        _total("num"), F.sum("den").alias("den"), F.count("*").alias("n"))
     baselines = [f"{w}_{n}" for w in ("wtd", "mtd") for n in ("avg3", "avg6")]
     plain = ["day", "day_4w", "wtd", "wtd_4w"]
     return _window_values(sums, plain + baselines, baselines).select(

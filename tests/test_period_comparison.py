@@ -1,3 +1,5 @@
+import datetime as dt
+
 from haulmetrics.plans import load_digest
 from haulmetrics.sources import Sources
 from tests.oracle import assert_matches
@@ -24,3 +26,15 @@ def test_a_rerun_limits_the_order_scan_of_dated_feeds(spark, sf01):
     for feed, column in (("revenue", "updated"), ("demand", "created")):
         text = feeds[feed]._jdf.queryExecution().executedPlan().toString()
         assert f"GreaterThanOrEqual({column},2026-03-11T18:30" in text
+
+
+def test_the_order_of_days_does_not_show_in_sums(spark):
+    first = dt.date(2026, 3, 1)
+    # made-up amounts whose sum as doubles depends on their order
+    days = [{"day": first + dt.timedelta(days=i), "net": amount, "est_revenue": amount, "completed": 1}
+            for i, amount in enumerate([0.1, 0.2, 0.3, 1e9 + 0.07, 0.6, 0.7] * 3)]
+    rows = [tuple(day.get(f) for f in load_digest.HISTORY_SCHEMA.names) for day in days]
+    for compare in (load_digest.pooled_comparison, load_digest.period_comparison):
+        one, other = (sorted(map(str, compare(spark.createDataFrame(given, load_digest.HISTORY_SCHEMA).coalesce(1)).collect()))
+                      for given in (rows, rows[::-1]))
+        assert one == other
